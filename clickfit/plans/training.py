@@ -36,7 +36,7 @@ from clickfit.operators.gradients import check_penalty, gradient_partials
 from clickfit.operators.model import BIAS, DEFAULT_MAX_FEATURES, ModelTooLarge, WeightVector
 from clickfit.operators.sampling import engine_batch, with_draws
 from clickfit.operators.scoring import check_labels
-from clickfit.operators.shape import collect_shape, distinct_features
+from clickfit.operators.shape import distinct_features
 from clickfit.session import durable, ship_package
 
 OPTIMIZERS = ("gd", "momentum", "adam")
@@ -99,7 +99,10 @@ class TrainState:
 
     def widen(self, features: np.ndarray) -> "TrainState":
         """The same state over the union of its features and ``features`` (new ones at 0)."""
-        union = np.union1d(self.features, np.asarray(features, dtype=np.int64))
+        features = np.asarray(features, dtype=np.int64)
+        if features.size and self.features.size and np.isin(features, self.features).all():
+            return self
+        union = np.union1d(self.features, features)
         if union.size == self.features.size:
             return self
         pos = np.searchsorted(union, self.features)
@@ -141,16 +144,40 @@ HISTORY_SCHEMA = T.StructType([
 
 @dataclass
 class FitResult:
+    """A trained state, its learning curve, and the features of its data."""
+
     state: TrainState
     n_rows: int
     max_index: int | None
-    data_features: np.ndarray
+    data_features: DataFrame
     history: list[dict] = field(default_factory=list)
+    cached: DataFrame | None = None
 
     def weights(self, spark: SparkSession, include: np.ndarray | None = None) -> DataFrame:
-        """``(feature, weight)``: features with a stored entry (plus ``include``) and the bias."""
-        only = self.data_features if include is None else np.union1d(self.data_features, include)
-        return self.state.frame(spark, only).select("feature", "weight")
+        """``(feature, weight)``: every feature with a stored entry, plus ``include``, and the bias.
+
+        Built by a join of the data's distinct features with the model
+        table, so features never updated show their weight (0 from a
+        zero start) without collecting the feature list.
+        """
+        model = self.state.frame(spark).select("feature", "weight")
+        feats = self.data_features.select(F.col("feature").cast("int").alias("feature"))
+        if include is not None and len(include):
+            extra = spark.createDataFrame(
+                pd.DataFrame({"feature": np.asarray(include, dtype=np.int32)}),
+                schema="feature int",
+            )
+            feats = feats.unionByName(extra).distinct()
+        listed = feats.join(model, "feature", "left").select(
+            "feature", F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight")
+        )
+        return listed.unionByName(model.filter(F.col("feature") == BIAS))
+
+    def release(self) -> None:
+        """Free the cached training rows."""
+        if self.cached is not None:
+            self.cached.unpersist()
+            self.cached = None
 
     def history_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(int(h["iteration"]), h.get("loss"), float(h["step_ms"])) for h in self.history]
@@ -169,25 +196,30 @@ def _collect_partials(partials: DataFrame):
 
 
 def step_gradient(state: TrainState, batch: DataFrame, cfg: FitConfig, denominator: float,
-                  n_rows: int, max_index: int | None, with_loss: bool = False):
-    """Gradient of one step over ``batch``: arrays over ``state.features`` plus the bias.
-
-    Returns ``(g, g_b, loss_sum, rows)``.
+                  max_index: int | None, with_loss: bool = False):
+    """Gradient of one step over ``batch``, as arrays over ``state.features``.
+
+    Features met for the first time are added to ``state`` (at weight 0)
+    before the gradient is laid out, so the model only ever holds
+    features that occur.  Returns ``(state, g, g_b, loss_sum, rows)``;
+    ``loss_sum`` is the loss under the weights before the step when
+    ``with_loss``.
     """
     spark = batch.sparkSession
     bc = spark.sparkContext.broadcast(state.vector())
+    top = int(state.features[-1]) if state.features.size else None
     try:
-        partials = gradient_partials(batch, None, cfg.l2, cfg.penalty, max_index, with_loss, broadcast=bc)
+        partials = gradient_partials(batch, None, cfg.l2, cfg.penalty, top, with_loss, broadcast=bc)
         feat, val, ent = _collect_partials(partials)
     finally:
         bc.destroy()
-    g = np.zeros(state.features.size)
     is_f = feat >= 0
+    state = state.widen(feat[is_f])
+    if state.features.size > cfg.max_features:
+        raise ModelTooLarge(f"model has {state.features.size} weights, limit {cfg.max_features}")
+    g = np.zeros(state.features.size)
     if is_f.any():
-        pos = np.searchsorted(state.features, feat[is_f])
-        if np.any(pos >= state.features.size) or np.any(state.features[np.minimum(pos, state.features.size - 1)] != feat[is_f]):
-            raise RuntimeError("gradient has a feature outside the model's feature space")
-        g[pos] = val[is_f]
+        g[np.searchsorted(state.features, feat[is_f])] = val[is_f]
     g_b = float(val[feat == BIAS].sum())
     loss_sum = float(val[feat == kernels.ROWS_KEY].sum())
     rows = int(ent[feat == kernels.ROWS_KEY].sum())
@@ -195,7 +227,7 @@ def step_gradient(state: TrainState, batch: DataFrame, cfg: FitConfig, denominat
         # Once per feature 0..D; weights beyond D are left out of the penalty.
         limit = max_index if max_index is not None else -1
         g = g + np.where(state.features <= limit, cfg.l2 * state.w, 0.0)
-    return g / denominator, g_b / denominator, loss_sum, rows
+    return state, g / denominator, g_b / denominator, loss_sum, rows
 
 
 def apply_update(state: TrainState, g: np.ndarray, g_b: float, cfg: FitConfig) -> None:
@@ -237,52 +269,56 @@ def mean_loss_of(state: TrainState, examples: DataFrame) -> tuple[float, int]:
 
 
 def prepare(examples: DataFrame, cache: bool = True) -> DataFrame:
-    """Checked, cached training rows ``(row_id, label, indices, vals)``."""
+    """Checked training rows ``(row_id, label, indices, vals)``, checkpointed and cached."""
     rows = check_labels(examples.select("row_id", "label", "indices", "vals"))
     return durable(rows) if cache else rows
 
 
-def data_feature_array(examples: DataFrame, max_features: int) -> np.ndarray:
-    """Sorted distinct features with a stored entry, after a size check."""
-    feats = distinct_features(examples)
-    n = feats.count()
-    if n > max_features:
-        raise ModelTooLarge(f"{n} distinct features, more than the limit {max_features}")
-    arr = feats.toArrow().column("feature").to_numpy(zero_copy_only=False).astype(np.int64)
-    return np.sort(arr)
-
-
 def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
         cache: bool = True, eval_examples: DataFrame | None = None,
         on_step: Callable[[TrainState, dict], None] | None = None,
-        extra_eval: Callable[[TrainState], dict] | None = None) -> FitResult:
+        extra_eval: Callable[[TrainState], dict] | None = None,
+        fuse_loss: bool = False, max_tasks: int | None = None) -> FitResult:
     """Train logistic regression on ``examples`` and return the model and its curve.
 
     ``examples`` has ``row_id, label, indices, vals``.  With ``cache``
-    they are checkpointed and cached once; pass ``cache=False`` for a
-    plan that must be re-run each step (such as a join of two laid-out
-    keyed tables).  ``eval_examples`` (default: the training rows) are
-    scored after each ``eval_every``-th step for the learning curve.
+    they are checkpointed (lineage cut, recoverable after executor loss)
+    and cached once; pass ``cache=False`` for a plan that must re-run
+    each step, such as a join of two laid-out keyed tables, or for rows
+    the caller already prepared.  ``eval_examples`` (default: the
+    training rows) are scored after each ``eval_every``-th step.
     ``init`` resumes from a saved state; step numbers continue from it.
-    ``on_step`` is called after every update with the state and the
+    ``on_step`` is called after every update with the state and its
     history row, for saving state.
+
+    ``fuse_loss`` (full batch only) computes the loss of the model after
+    step ``t`` inside the gradient pass of step ``t + 1``, so a curve
+    costs one pass per step plus one at the end instead of two per step.
+    ``max_tasks`` merges input partitions (without a shuffle) so that no
+    more Python tasks than that run per pass.
     """
     cfg = cfg.checked()
     data = prepare(examples, cache)
-    n, max_index = collect_shape(data)
-    feats = data_feature_array(data, cfg.max_features)
-    state = TrainState.zeros(feats, cfg.init_bias) if init is None else init.widen(feats)
-    if state.features.size > cfg.max_features:
-        raise ModelTooLarge(f"model has {state.features.size} weights, limit {cfg.max_features}")
-    full = cfg.batch_size is None and cfg.fraction is None
-    if not full:
-        requested = float(cfg.batch_size) if cfg.batch_size is not None else float(cfg.fraction) * n
-        rate = float(cfg.fraction) if cfg.fraction is not None else requested / n
-        if cfg.batch_size is not None and requested == n:
-            full = True       # the whole table, each row once
-    evaluate_on = eval_examples if eval_examples is not None else data
-    history: list[dict] = []
+    if max_tasks:
+        data = data.coalesce(max_tasks)
     try:
+        n = data.count()
+        if n == 0:
+            raise ValueError("no valid example: the training input has no usable row")
+        max_index = None
+        if cfg.penalty == "ridge":
+            max_index = data.agg(F.max(F.array_max("indices"))).first()[0]
+        state = TrainState.zeros([], cfg.init_bias) if init is None else init
+        full = cfg.batch_size is None and cfg.fraction is None
+        requested = rate = None
+        if not full:
+            requested = float(cfg.batch_size) if cfg.batch_size is not None else float(cfg.fraction) * n
+            rate = float(cfg.fraction) if cfg.fraction is not None else requested / n
+            if cfg.batch_size is not None and requested == n:
+                full = True       # the whole table, each row once
+        evaluate_on = eval_examples if eval_examples is not None else data
+        fused = fuse_loss and full and eval_examples is None and cfg.eval_every == 1
+        history: list[dict] = []
         for _ in range(cfg.steps):
             t = state.t + 1
             start = time.perf_counter()
@@ -292,18 +328,26 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
                 batch, denom = with_draws(data, cfg.seed, t, rate), requested
             else:
                 batch, denom = engine_batch(data, rate), requested
-            g, g_b, _, _ = step_gradient(state, batch, cfg, denom, n, max_index)
+            state, g, g_b, loss_sum, rows = step_gradient(
+                state, batch, cfg, denom, max_index, with_loss=fused and bool(history)
+            )
+            if fused and history:
+                history[-1]["loss"] = loss_sum / rows
             apply_update(state, g, g_b, cfg)
             step_ms = (time.perf_counter() - start) * 1000.0
             row = {"iteration": state.t, "step_ms": step_ms, "loss": None}
-            if cfg.eval_every and state.t % cfg.eval_every == 0:
+            if not fused and cfg.eval_every and state.t % cfg.eval_every == 0:
                 row["loss"] = mean_loss_of(state, evaluate_on)[0]
             if extra_eval is not None:
                 row.update(extra_eval(state))
             history.append(row)
             if on_step is not None:
                 on_step(state, row)
-    finally:
+        if fused and history:
+            history[-1]["loss"] = mean_loss_of(state, evaluate_on)[0]
+        features = distinct_features(data)
+    except BaseException:
         if cache:
             data.unpersist()
-    return FitResult(state, n, max_index, feats, history)
+        raise
+    return FitResult(state, n, max_index, features, history, data if cache else None)

@@ -144,23 +144,25 @@ def distinct_records(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
-def examples_from_parsed(parsed: DataFrame) -> DataFrame:
-    """The example table (row_id = line_id) from parsed, de-duplicated lines."""
+def examples_from_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The example table (row_id = line_id) from parsed lines, plus ``extra`` columns."""
     return parsed.filter(F.col("status") == VALID).select(
         F.col("line_id").alias("row_id"),
         "label",
         "indices",
         "vals",
+        *extra,
     )
 
 
-def libsvm_examples(lines: DataFrame) -> DataFrame:
+def libsvm_examples(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid lines as examples: row_id, label, indices, vals (one per line_id).
 
     Lines are parsed before copies are removed, so blank and invalid
     lines are filtered out before the one shuffle on ``line_id``.
+    ``extra`` line columns (such as ``file_name``) are carried along.
     """
-    return examples_from_parsed(parse_lines(lines)).dropDuplicates(["row_id"])
+    return examples_from_parsed(parse_lines(lines), extra).dropDuplicates(["row_id"])
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
