@@ -41,10 +41,8 @@ def numbered_examples(lines: DataFrame) -> DataFrame:
 
     Columns: ``line_id, row_id, label, indices, vals``.
     """
-    valid = (
-        L.examples_from_parsed(L.parse_lines(lines), ("file_name", "line_no"))
-        .withColumnRenamed("row_id", "line_id")
-        .dropDuplicates(["line_id"])
+    valid = L.examples_from_parsed(L.distinct_parsed(lines), ("file_name", "line_no")).withColumnRenamed(
+        "row_id", "line_id"
     )
     return ordinals.number_rows(valid, FILE_ORDER, "row_id").select(
         "line_id", "row_id", "label", "indices", "vals"

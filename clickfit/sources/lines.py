@@ -48,91 +48,96 @@ EXAMPLE_SCHEMA = T.StructType(
 
 # ASCII whitespace: Java's \s without Unicode classes is exactly [ \t\n\x0B\f\r].
 _WS = r"[ \t\n\x0B\f\r]"
+_NWS = r"[^ \t\n\x0B\f\r]"
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _PAIR = r"[0-9]+:" + _NUMBER
 _NUMBER_TOKEN = rf"^{_NUMBER}$"
-_PAIR_TOKEN = rf"^{_PAIR}$"
 _MAX_INDEX = 2147483647
 
 BLANK, VALID, INVALID = "blank", "valid", "invalid"
 
+_TMP = ("_text", "_label_tok", "_rest", "_leftover", "_idx", "_vals", "_label_num",
+        "_shape_ok", "_label_ok", "_index_ok", "_vals_ok")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet line table with a fixed schema (no inference)."""
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
-def _stripped(value: Column) -> Column:
-    return F.regexp_replace(value, rf"^{_WS}+|{_WS}+$", "")
-
+def _with_parse(lines: DataFrame) -> DataFrame:
+    """Add the parse columns in stages, each computed once per line.
 
-def _parse_columns(value: Column) -> dict[str, Column]:
-    """Expressions for status, reason, label, indices and vals of a line."""
-    text = _stripped(value)
-    tokens = F.split(text, rf"{_WS}+")
-    n_tokens = F.size(tokens)
-    label_tok = F.element_at(tokens, 1)
-    pairs = F.slice(tokens, 2, F.greatest(n_tokens - 1, F.lit(0)))
-    idx_big = F.transform(
-        pairs, lambda t: F.substring_index(t, ":", 1).try_cast("bigint")
-    )
-    vals = F.transform(pairs, lambda t: F.substring_index(t, ":", -1).try_cast("double"))
-    label_num = label_tok.try_cast("double")
-
-    blank = text == F.lit("")
-    # Tokens are checked one by one: a whole-line pattern with a repeated
-    # group recurses once per token in Java's regex engine and overflows
-    # the stack on lines with thousands of entries.
-    shape_ok = label_tok.rlike(_NUMBER_TOKEN) & F.forall(pairs, lambda t: t.rlike(_PAIR_TOKEN))
-    label_ok = label_num.isin(0.0, 1.0)
-    index_ok = F.forall(
-        idx_big, lambda i: i.isNotNull() & (i <= F.lit(_MAX_INDEX))
+    No lambda functions: tokens are checked by removing every valid
+    ``index:value`` token with one ``regexp_replace`` (whatever is left
+    is malformed), and indices and values are pulled out with
+    ``regexp_extract_all`` and cast as whole arrays, so every step stays
+    in generated code.  (A single whole-line pattern with a repeated
+    group would recurse once per token in Java's regex engine and
+    overflow the stack on long lines.)
+    """
+    inf = F.lit(float("inf"))
+    staged = (
+        lines.withColumn("_text", F.regexp_replace("value", rf"^{_WS}+|{_WS}+$", ""))
+        .withColumn("_label_tok", F.regexp_extract("_text", rf"^({_NWS}*)", 1))
+        .withColumn("_rest", F.expr("substring(_text, length(_label_tok) + 1)"))
+        .withColumn("_leftover", F.regexp_replace("_rest", rf"{_WS}+{_PAIR}(?={_WS}|$)", ""))
+        .withColumn("_idx", F.regexp_extract_all("_rest", F.lit(rf"(?:^|{_WS})([0-9]+):"), F.lit(1))
+                    .try_cast("array<bigint>"))
+        .withColumn("_vals", F.regexp_extract_all("_rest", F.lit(rf":({_NUMBER})(?={_WS}|$)"), F.lit(1))
+                    .try_cast("array<double>"))
+        .withColumn("_label_num", F.col("_label_tok").try_cast("double"))
     )
-    vals_ok = F.forall(
-        vals, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    checks = staged.select(
+        "*",
+        (F.col("_label_tok").rlike(_NUMBER_TOKEN) & (F.col("_leftover") == "")).alias("_shape_ok"),
+        F.coalesce(F.col("_label_num").isin(0.0, 1.0), F.lit(False)).alias("_label_ok"),
+        ((F.size(F.array_compact("_idx")) == F.size("_idx"))
+         & (F.coalesce(F.array_max("_idx"), F.lit(0)) <= F.lit(_MAX_INDEX))).alias("_index_ok"),
+        ((F.size(F.array_compact("_vals")) == F.size("_vals"))
+         & ~F.array_contains("_vals", inf) & ~F.array_contains("_vals", -inf)).alias("_vals_ok"),
     )
-    valid = ~blank & shape_ok & label_ok & index_ok & vals_ok
-    status = (
-        F.when(value.isNull() | blank, F.lit(BLANK))
-        .when(valid, F.lit(VALID))
-        .otherwise(F.lit(INVALID))
+    blank = F.col("value").isNull() | (F.col("_text") == "")
+    valid = F.col("_shape_ok") & F.col("_label_ok") & F.col("_index_ok") & F.col("_vals_ok")
+    status = F.when(blank, F.lit(BLANK)).when(valid, F.lit(VALID)).otherwise(F.lit(INVALID))
+    is_valid = ~blank & valid
+    return checks.select(
+        *lines.columns,
+        status.alias("status"),
+        F.when(~blank & ~valid, _reason()).alias("reason"),
+        F.when(is_valid, F.when(F.col("_label_num") == 1.0, 1.0).otherwise(0.0)).alias("label"),
+        F.when(is_valid, F.col("_idx").cast("array<int>")).alias("indices"),
+        F.when(is_valid, F.col("_vals")).alias("vals"),
     )
-    reason = _reason(text, tokens, label_tok, label_num, pairs, idx_big, vals, shape_ok, label_ok, index_ok)
-    return {
-        "status": status,
-        "reason": F.when(status == F.lit(INVALID), reason),
-        "label": F.when(status == F.lit(VALID), F.when(label_num == 1.0, 1.0).otherwise(0.0)),
-        "indices": F.when(
-            status == F.lit(VALID), F.transform(idx_big, lambda i: i.cast("int"))
-        ),
-        "vals": F.when(status == F.lit(VALID), vals),
-    }
-
-
-def _reason(text, tokens, label_tok, label_num, pairs, idx_big, vals, shape_ok, label_ok, index_ok) -> Column:
+
+
+def _reason() -> Column:
     """A short text naming the first problem of an invalid line."""
-    bad_pair = F.filter(pairs, lambda t: ~t.rlike(_PAIR_TOKEN))
-    first_bad = F.element_at(bad_pair, 1)
+    first_bad = F.regexp_extract("_leftover", rf"^{_WS}*({_NWS}+)", 1)
     return (
-        F.when(text.startswith("#"), F.lit("comment line"))
-        .when(text.rlike(r"[^\x00-\x7F]"), F.lit("non-ASCII character in line"))
-        .when(~label_tok.rlike(_NUMBER_TOKEN), F.concat(F.lit("label is not a number: "), label_tok))
-        .when(~label_ok, F.concat(F.lit("label is not 0 or 1: "), label_tok))
-        .when(F.size(bad_pair) > 0, F.concat(F.lit("malformed index:value token: "), first_bad))
-        .when(~shape_ok, F.lit("malformed line"))
-        .when(~index_ok, F.lit("index outside 0..2147483647"))
+        F.when(F.col("_text").startswith("#"), F.lit("comment line"))
+        .when(F.col("_text").rlike(r"[^\x00-\x7F]"), F.lit("non-ASCII character in line"))
+        .when(~F.col("_label_tok").rlike(_NUMBER_TOKEN),
+              F.concat(F.lit("label is not a number: "), F.col("_label_tok")))
+        .when(~F.col("_label_ok"), F.concat(F.lit("label is not 0 or 1: "), F.col("_label_tok")))
+        .when(F.col("_leftover") != "", F.concat(F.lit("malformed index:value token: "), first_bad))
+        .when(~F.col("_index_ok"), F.lit("index outside 0..2147483647"))
         .otherwise(F.lit("value is not a finite number"))
     )
 
 
+def line_status(lines: DataFrame) -> DataFrame:
+    """The line table with ``status`` (blank, valid or invalid) added."""
+    return parse_lines(lines).drop("reason", "label", "indices", "vals")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``reason``, ``label``, ``indices`` and ``vals`` to a line table.
 
     Nothing is filtered here: blank, valid and invalid lines all stay, so
     callers can route each set where it belongs.
     """
-    cols = _parse_columns(F.col("value"))
-    return lines.select("*", *[c.alias(name) for name, c in cols.items()])
+    return _with_parse(lines)
 
 
 def distinct_records(lines: DataFrame) -> DataFrame:
@@ -155,23 +160,37 @@ def examples_from_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> Data
     )
 
 
+def distinct_parsed(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed lines, one per ``line_id``: status, reason, label, arrays and ``extra``.
+
+    Lines are parsed where they are read and the copies removed with one
+    shuffle on ``line_id``.  Filters on ``status`` belong above this
+    step: there the optimizer cannot push them under the parse (which
+    would parse each line a second time inside the filter).  The text is
+    kept for invalid lines only, so the shuffle carries arrays, not text.
+    """
+    parsed = parse_lines(lines).select(
+        "line_id", "status", "reason", "label", "indices", "vals",
+        F.when(F.col("status") == INVALID, F.col("value")).alias("value"),
+        *[c for c in dict.fromkeys(("file_name", "line_no", *extra)) if c != "value"],
+    )
+    return parsed.dropDuplicates(["line_id"])
+
+
 def libsvm_examples(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid lines as examples: row_id, label, indices, vals (one per line_id).
 
-    Lines are parsed before copies are removed, so blank and invalid
-    lines are filtered out before the one shuffle on ``line_id``.
     ``extra`` line columns (such as ``file_name``) are carried along.
     """
-    return examples_from_parsed(parse_lines(lines), extra).dropDuplicates(["row_id"])
+    return examples_from_parsed(distinct_parsed(lines, extra), extra)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every distinct line that is neither blank nor valid, with a reason."""
     return (
-        parse_lines(lines)
+        distinct_parsed(lines)
         .filter(F.col("status") == INVALID)
         .select("line_id", "file_name", "line_no", "value", "reason")
-        .dropDuplicates(["line_id"])
     )
 
 
@@ -183,9 +202,7 @@ def validation_report(lines: DataFrame) -> DataFrame:
     the per-file aggregate.  Both aggregates combine map-side, so a hot
     file adds rows to partial aggregates, never one task's state.
     """
-    classified = lines.select(
-        "line_id", "file_name", _parse_columns(F.col("value"))["status"].alias("status")
-    )
+    classified = line_status(lines).select("line_id", "file_name", "status")
     per_line = classified.groupBy("line_id", "file_name", "status").agg(
         F.count(F.lit(1)).alias("copies")
     )

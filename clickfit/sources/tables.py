@@ -53,6 +53,24 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry the parsing and scoring work.
+ROW_TABLES = ("svm_lines", "holdout_lines", "sparse_rows")
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """Read table ``name`` from ``base_dir`` with its fixed schema.
+
+    A table stored in fewer splits than there are task slots (one small
+    file, say) is spread over the slots first, so parsing and scoring use
+    every core; a large table already has more splits and is read as is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df) if name in ROW_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the task slots when it has fewer partitions than slots."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
