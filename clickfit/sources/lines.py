@@ -92,10 +92,12 @@ def _with_parse(lines: DataFrame) -> DataFrame:
         "*",
         (F.col("_label_tok").rlike(_NUMBER_TOKEN) & (F.col("_leftover") == "")).alias("_shape_ok"),
         F.coalesce(F.col("_label_num").isin(0.0, 1.0), F.lit(False)).alias("_label_ok"),
-        ((F.size(F.array_compact("_idx")) == F.size("_idx"))
+        # An index of 11 or more significant digits is out of range (and would
+        # not fit the cast); shorter ones are compared as numbers.
+        (~F.col("_rest").rlike(rf"(?:^|{_WS})0*[1-9][0-9]{{10,}}:")
          & (F.coalesce(F.array_max("_idx"), F.lit(0)) <= F.lit(_MAX_INDEX))).alias("_index_ok"),
-        ((F.size(F.array_compact("_vals")) == F.size("_vals"))
-         & ~F.array_contains("_vals", inf) & ~F.array_contains("_vals", -inf)).alias("_vals_ok"),
+        # Values that match the number grammar parse; only overflow (1e400) is not finite.
+        (~F.array_contains("_vals", inf) & ~F.array_contains("_vals", -inf)).alias("_vals_ok"),
     )
     blank = F.col("value").isNull() | (F.col("_text") == "")
     valid = F.col("_shape_ok") & F.col("_label_ok") & F.col("_index_ok") & F.col("_vals_ok")
