@@ -390,7 +390,9 @@ def preset_benchmark(spark: SparkSession, base_dir: str, steps: int = 3) -> Data
 
 # ------------------------------------------------------------- learned models
 
-LEARN_CONFIG = FitConfig(optimizer="adam", learning_rate=0.05, l2=0.0001, steps=40, eval_every=0)
+# Adam with a firm per-entry penalty: held-out loss well under a constant click
+# rate on both the line tables and the keyed tables, small ones included.
+LEARN_CONFIG = FitConfig(optimizer="adam", learning_rate=0.02, l2=0.1, steps=40, eval_every=0)
 
 
 def learned_click_model(spark: SparkSession, base_dir: str) -> DataFrame:
