@@ -56,17 +56,26 @@ def close(a, b):
     return a == b
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_dir):
+    """The stored sf0.01 tables, and a small copy with nulls, repeats and repeated keys."""
+    import os
+
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables not found")
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/sf0.01/{t}.parquet'")
-    return con
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{path}/{t}.parquet'")
+    return path, con
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, duck, job, sql, key):
-    got_df = job(spark, f"{data_dir}/sf0.01")
+def test_job_matches_reference_sql(spark, dataset, job, sql, key):
+    path, duck = dataset
+    got_df = job(spark, path)
     cols = got_df.columns
     got = [tuple(r[c] for c in cols) for r in got_df.collect()]
     rel = duck.sql(sql)
