@@ -6,11 +6,16 @@ and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+
 from clickfit.operators import keyed, ordinals, shape
 from clickfit.sources import lines as L
 from clickfit.sources.tables import read
 
+log = logging.getLogger("clickfit.ingest")
+
 # Total order of line records for numbering: file (UTF-8 bytes), line, id.
 FILE_ORDER = ["file_name", "line_no", "line_id"]
 
@@ -87,9 +92,22 @@ def feature_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return shape.feature_counts(training_examples(spark, base_dir))
 
 
-def keyed_examples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usable keyed rows: labels and matrix rows joined on ``row_id``."""
-    return keyed.keyed_examples(read(spark, base_dir, "targets"), read(spark, base_dir, "sparse_rows"))
+def keyed_examples(spark: SparkSession, base_dir: str, report: bool = False) -> DataFrame:
+    """Usable keyed rows: labels and matrix rows joined on ``row_id``.
+
+    With ``report`` the counts of unusable target ids, unusable matrix
+    rows and unmatched ids are computed and logged first.
+    """
+    targets, sparse = read(spark, base_dir, "targets"), read(spark, base_dir, "sparse_rows")
+    if report:
+        counts = keyed.keyed_report(targets, sparse).first().asDict()
+        log.info("keyed tables in %s: %s", base_dir, counts)
+    return keyed.keyed_examples(targets, sparse)
+
+
+def keyed_examples_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed rows, after logging what was left out and why."""
+    return keyed_examples(spark, base_dir, report=True)
 
 
 def keyed_report(spark: SparkSession, base_dir: str) -> DataFrame:
