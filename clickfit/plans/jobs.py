@@ -73,7 +73,7 @@ def load_training_lines(lines: DataFrame, quarantine_dir: str | None = None) ->
         (parsed.filter(F.col("status") == L.INVALID)
          .select("line_id", "file_name", "line_no", "value", "reason")
          .dropDuplicates(["line_id"])
-         .write.mode("overwrite").parquet(quarantine_dir))
+         .write.parquet(quarantine_dir))
     return L.examples_from_parsed(parsed).dropDuplicates(["row_id"])
 
 
@@ -247,8 +247,20 @@ def _run_row(spark: SparkSession, base_dir: str, run_id: int) -> dict:
 
 
 def save_state(spark: SparkSession, state: TrainState, path: str) -> None:
-    """Write weights, moments and step count as a Parquet table."""
-    state.frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+    """Write weights, moments and step count as a new Parquet table at ``path``."""
+    state.frame(spark).coalesce(1).write.parquet(path)
+
+
+def save_step(spark: SparkSession, state: TrainState, state_dir: str) -> None:
+    """Save the state of step ``state.t`` in a folder of its own under ``state_dir``.
+
+    Each save gets a fresh folder, so nothing is ever overwritten; a save
+    cut short leaves a folder without data, which :func:`latest_state`
+    does not see.
+    """
+    import uuid
+
+    save_state(spark, state, f"{state_dir}/step-{state.t:06d}-{uuid.uuid4().hex[:8]}")
 
 
 def fit_resume(spark: SparkSession, base_dir: str, run_id: int = 106, more_steps: int = 3) -> DataFrame:
@@ -322,7 +334,7 @@ def latest_state(spark: SparkSession, state_dir: str) -> TrainState | None:
         return None
     if top is None:
         return None
-    model = spark.read.schema(STATE_COLUMNS).parquet(f"{state_dir}/step-{int(top):06d}")
+    model = saved.filter(F.col("step") == int(top)).dropDuplicates(["feature"])
     return state_from_stored(model)
 
 
@@ -343,7 +355,7 @@ def resumable_fit(examples: DataFrame, cfg: FitConfig, state_dir: str,
         todo = min(todo, max_new_steps)
 
     def save(state: TrainState, _row: dict) -> None:
-        save_state(spark, state, f"{state_dir}/step-{state.t:06d}")
+        save_step(spark, state, state_dir)
 
     return fit(examples, replace(cfg, steps=todo), init=init, on_step=save)
 

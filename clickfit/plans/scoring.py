@@ -83,8 +83,9 @@ def evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_lines(lines: DataFrame, model, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate lines, score the valid ones and set the invalid ones aside.
 
-    Returns ``(scores, quarantine)``; with ``out_dir`` both are written
-    there as Parquet tables (``scores/`` and ``quarantine/``) and read back.
+    Returns ``(scores, quarantine)``; with ``out_dir`` (a folder that does
+    not exist yet) both are written there as Parquet tables (``scores/``
+    and ``quarantine/``) and read back.
     """
     parsed = L.parse_lines(lines).persist()
     quarantine = parsed.filter(F.col("status") == L.INVALID).select(
@@ -94,8 +95,8 @@ def score_lines(lines: DataFrame, model, out_dir: str | None = None) -> tuple[Da
     scores = scoring.predict(examples, model, keep=["row_id", "label"]).select("row_id", "label", "probability")
     if out_dir is None:
         return scores, quarantine
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    scores.write.mode("overwrite").parquet(f"{out_dir}/scores")
+    quarantine.write.parquet(f"{out_dir}/quarantine")
+    scores.write.parquet(f"{out_dir}/scores")
     parsed.unpersist()
     spark = lines.sparkSession
     return spark.read.parquet(f"{out_dir}/scores"), spark.read.parquet(f"{out_dir}/quarantine")
