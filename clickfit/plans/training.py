@@ -146,12 +146,13 @@ HISTORY_SCHEMA = T.StructType([
 class FitResult:
     """A trained state, its learning curve, and the features of its data."""
 
-    state: TrainState
+    state: TrainState | None
     n_rows: int
     max_index: int | None
     data_features: DataFrame
     history: list[dict] = field(default_factory=list)
     cached: DataFrame | None = None
+    table: DataFrame | None = None   # the model as a table, when it outgrew the broadcast limit
 
     def weights(self, spark: SparkSession, include: np.ndarray | None = None) -> DataFrame:
         """``(feature, weight)``: every feature with a stored entry, plus ``include``, and the bias.
@@ -160,6 +161,8 @@ class FitResult:
         table, so features never updated show their weight (0 from a
         zero start) without collecting the feature list.
         """
+        if self.table is not None:
+            return self.table.select("feature", "weight")
         model = self.state.frame(spark).select("feature", "weight")
         feats = self.data_features.select(F.col("feature").cast("int").alias("feature"))
         if include is not None and len(include):
@@ -268,6 +271,23 @@ def mean_loss_of(state: TrainState, examples: DataFrame) -> tuple[float, int]:
     return (float(parts["s"]) / n if n else float("nan")), n
 
 
+def _continue_as_table(data, cfg, state, n, max_index, last_step, eval_examples, requested, rate,
+                       full, history, fused, cached) -> FitResult:
+    """Finish a run with the model as a table once it no longer fits the broadcast limit."""
+    from clickfit.plans.table_training import fit_table
+
+    spark = data.sparkSession
+    if cfg.penalty == "ridge" and max_index is None:
+        max_index = data.agg(F.max(F.array_max("indices"))).first()[0]
+    if fused and history and history[-1]["loss"] is None:
+        history[-1]["loss"] = mean_loss_of(state, eval_examples if eval_examples is not None else data)[0]
+    start = state.frame(spark)   # under the limit still: the step before it was passed
+    table, history = fit_table(data, replace(cfg, steps=last_step), n=n, max_index=max_index,
+                               t0=state.t, start=start, eval_examples=eval_examples,
+                               requested=requested, rate=rate, full=full, history=history)
+    return FitResult(None, n, max_index, distinct_features(data), history, cached, table)
+
+
 def prepare(examples: DataFrame, cache: bool = True) -> DataFrame:
     """Checked training rows ``(row_id, label, indices, vals)``, checkpointed and cached."""
     rows = check_labels(examples.select("row_id", "label", "indices", "vals"))
@@ -319,6 +339,7 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
         evaluate_on = eval_examples if eval_examples is not None else data
         fused = fuse_loss and full and eval_examples is None and cfg.eval_every == 1
         history: list[dict] = []
+        last_step = state.t + cfg.steps
         for _ in range(cfg.steps):
             t = state.t + 1
             start = time.perf_counter()
@@ -328,9 +349,16 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
                 batch, denom = with_draws(data, cfg.seed, t, rate), requested
             else:
                 batch, denom = engine_batch(data, rate), requested
-            state, g, g_b, loss_sum, rows = step_gradient(
-                state, batch, cfg, denom, max_index, with_loss=fused and bool(history)
-            )
+            try:
+                state, g, g_b, loss_sum, rows = step_gradient(
+                    state, batch, cfg, denom, max_index, with_loss=fused and bool(history)
+                )
+            except ModelTooLarge:
+                if on_step is not None or extra_eval is not None:
+                    raise
+                return _continue_as_table(data, cfg, state, n, max_index, last_step, eval_examples,
+                                          requested, rate, full, history, fused,
+                                          data if cache else None)
             if fused and history:
                 history[-1]["loss"] = loss_sum / rows
             apply_update(state, g, g_b, cfg)

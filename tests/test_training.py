@@ -108,3 +108,28 @@ def test_empty_input_fails_clearly(spark):
     df = spark.createDataFrame([], "row_id long, label double, indices array<int>, vals array<double>")
     with pytest.raises(ValueError, match="no valid example"):
         fit(df, FitConfig(steps=1))
+
+
+@pytest.mark.parametrize("cfg,w,b,losses", RUNS)
+def test_model_over_the_broadcast_limit_trains_as_a_table(spark, golden, cfg, w, b, losses):
+    from dataclasses import replace
+
+    result = fit(golden, replace(cfg, max_features=2))
+    assert result.table is not None and result.state is None
+    got = {r["feature"]: r["weight"] for r in result.weights(spark).collect()}
+    assert [got[f] for f in (1, 2, 3, 4)] == pytest.approx(w, abs=1e-9)
+    assert got[-1] == pytest.approx(b, abs=1e-9)
+    assert [h["loss"] for h in result.history] == pytest.approx(losses, abs=1e-9)
+
+
+def test_switch_to_table_in_the_middle_of_a_run(spark, golden):
+    from dataclasses import replace
+
+    cfg, w, b, losses = RUNS[4]
+    # The first batches hold three features; the third step brings a fourth.
+    result = fit(golden, replace(cfg, max_features=3))
+    assert result.table is not None
+    got = {r["feature"]: r["weight"] for r in result.weights(spark).collect()}
+    assert [got[f] for f in (1, 2, 3, 4)] == pytest.approx(w, abs=1e-9)
+    assert got[-1] == pytest.approx(b, abs=1e-9)
+    assert [h["loss"] for h in result.history] == pytest.approx(losses, abs=1e-9)
