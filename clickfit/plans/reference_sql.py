@@ -10,6 +10,8 @@ softplus so it stays finite.
 
 from __future__ import annotations
 
+import math
+
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
@@ -210,3 +212,78 @@ SELECT e.feature, sum(e.draws * (e.r * e.x + 0.1 * coalesce(m.weight, 0.0))) / (
 FROM e LEFT JOIN model m ON m.feature = e.feature GROUP BY e.feature
 UNION ALL
 SELECT -1 AS feature, sum(draws * r) / (SELECT b FROM b) AS gradient FROM r"""
+
+
+def _training(rows_cte: str, rows: str, *, steps: int = 5, lr: float = 0.1, l2: float = 0.0001,
+              penalty: str = "occurrence", optimizer: str = "gd", batch: int | None = None,
+              bias: float = 0.0, seed: int = 42, beta1: float = 0.9, beta2: float = 0.999,
+              eps: float = 1e-8) -> str:
+    """Unrolled training: one group of CTEs per step, ending in the weights table.
+
+    ``rows`` names a CTE with ``row_id, label, indices, vals``.  With
+    ``batch``, step ``t`` draws each row ``k`` times from
+    ``md5('seed:t:row_id')`` against Poisson thresholds at rate batch/n.
+    """
+    parts = [rows_cte, f"""
+n AS (SELECT count(*) AS n FROM {rows}),
+ent AS (SELECT row_id, UNNEST(indices) AS feature, UNNEST(vals) AS x FROM {rows}),
+w0 AS (SELECT DISTINCT feature, 0.0 AS w, 0.0 AS m, 0.0 AS v FROM ent
+       UNION ALL SELECT -1, {bias!r}, 0.0, 0.0)"""]
+    if batch:
+        parts.append(f"""
+thr AS (
+  SELECT t FROM (
+    SELECT floor(4294967296 * sum(exp(-r + k * ln(r) - lgamma(k + 1))) OVER (ORDER BY k)) AS t
+    FROM (SELECT range AS k, {batch}.0 / (SELECT n FROM n) AS r FROM range(0, 200)))
+  WHERE t < 4294967295)""")
+    denom = f"{float(batch)!r}" if batch else "(SELECT n FROM n)"
+    d_limit = f"(SELECT max(list_max(indices)) FROM {rows})"
+    for t in range(1, steps + 1):
+        p = f"w{t - 1}"
+        if batch:
+            k = (f"(SELECT count(*) FROM thr WHERE thr.t <= CAST(('0x' || substr(md5('{seed}:{t}:' || x.row_id), 1, 8)) "
+                 f"AS UBIGINT))")
+        else:
+            k = "1"
+        per_entry = f" + {l2!r} * coalesce(w.w, 0.0)" if penalty == "occurrence" else ""
+        ridge = (f" + CASE WHEN p.feature BETWEEN 0 AND {d_limit} THEN {l2!r} * p.w ELSE 0 END"
+                 if penalty == "ridge" else "")
+        if optimizer == "gd":
+            upd = f"p.w - {lr!r} * g.g AS w, p.m, p.v"
+        elif optimizer == "momentum":
+            upd = f"p.w - {lr!r} * ({beta1!r} * p.m + g.g) AS w, {beta1!r} * p.m + g.g AS m, p.v"
+        else:
+            m = f"({beta1!r} * p.m + {1 - beta1!r} * g.g)"
+            v = f"({beta2!r} * p.v + {1 - beta2!r} * g.g * g.g)"
+            u = f"(({m}) / {1 - beta1**t!r}) / sqrt(({v}) / {1 - beta2**t!r} + {eps!r})"
+            upd = f"p.w - {lr!r} * {u} AS w, {m} AS m, {v} AS v"
+        parts.append(f"""
+k{t} AS (SELECT x.row_id, x.label, {k} AS k FROM {rows} x),
+z{t} AS (
+  SELECT k.row_id, k.label, k.k,
+         (SELECT w FROM {p} WHERE feature = -1) + coalesce(sum(e.x * w.w), 0.0) AS z
+  FROM k{t} k LEFT JOIN ent e USING (row_id) LEFT JOIN {p} w ON w.feature = e.feature
+  WHERE k.k > 0 GROUP BY k.row_id, k.label, k.k),
+r{t} AS (SELECT row_id, k, 1 / (1 + exp(-z)) - label AS r FROM z{t}),
+s{t} AS (
+  SELECT e.feature, sum(r.k * (r.r * e.x{per_entry})) AS s
+  FROM ent e JOIN r{t} r USING (row_id) LEFT JOIN {p} w ON w.feature = e.feature GROUP BY e.feature
+  UNION ALL SELECT -1, coalesce(sum(k * r), 0.0) FROM r{t}),
+w{t} AS (
+  SELECT p.feature, {upd}
+  FROM {p} p LEFT JOIN (SELECT p.feature, (coalesce(s.s, 0.0){ridge}) / {denom} AS g
+                        FROM {p} p LEFT JOIN s{t} s USING (feature)) g USING (feature))""")
+    body = ",".join(parts)
+    return "WITH" + body + f"""
+SELECT feature, w AS weight FROM w{steps}"""
+
+
+_LINE_ROWS = _examples_cte("svm_lines")
+_PRIOR = math.log(0.2) - math.log(0.8)
+
+GD_WEIGHTS = _training(_LINE_ROWS, "examples")
+MOMENTUM_WEIGHTS = _training(_LINE_ROWS, "examples", optimizer="momentum")
+RIDGE_WEIGHTS = _training(_LINE_ROWS, "examples", penalty="ridge")
+MINIBATCH_WEIGHTS = _training(_LINE_ROWS, "examples", batch=1024, bias=_PRIOR)
+ADAM_WEIGHTS = _training(_LINE_ROWS, "examples", optimizer="adam", batch=1024, bias=_PRIOR)
+KEYED_RIDGE_WEIGHTS = _training(_KEYED_CTE, "keyed", penalty="ridge")

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from clickfit.plans import gradients, ingest, reference_sql as R, scoring
+from clickfit.plans import gradients, ingest, jobs, reference_sql as R, scoring
 
 TABLES = ["svm_lines", "holdout_lines", "targets", "sparse_rows", "fit_runs", "model_weights"]
 
@@ -35,6 +35,15 @@ CASES = [
     (gradients.gradient_ridge, R.RIDGE_GRADIENT, ["feature"]),
     (gradients.minibatch_sample, R.REPEATABLE_DRAWS, ["step", "row_id"]),
     (gradients.minibatch_gradient, R.BATCH_GRADIENT, ["feature"]),
+    (jobs.train_gd_job, R.GD_WEIGHTS, ["feature"]),
+    (jobs.train_aggregate_gd_job, R.GD_WEIGHTS, ["feature"]),
+    (jobs.train_momentum_job, R.MOMENTUM_WEIGHTS, ["feature"]),
+    (jobs.train_minibatch_job, R.MINIBATCH_WEIGHTS, ["feature"]),
+    (jobs.train_adam_job, R.ADAM_WEIGHTS, ["feature"]),
+    (jobs.resume_training_job, R.ADAM_WEIGHTS, ["feature"]),
+    (jobs.train_keyed_gd_job, R.RIDGE_WEIGHTS, ["feature"]),
+    (jobs.train_keyed_gd_copartitioned_job, R.RIDGE_WEIGHTS, ["feature"]),
+    (jobs.fit_keyed_gd, R.KEYED_RIDGE_WEIGHTS, ["feature"]),
 ]
 
 
