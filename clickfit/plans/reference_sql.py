@@ -217,18 +217,27 @@ SELECT -1 AS feature, sum(draws * r) / (SELECT b FROM b) AS gradient FROM r"""
 def _training(rows_cte: str, rows: str, *, steps: int = 5, lr: float = 0.1, l2: float = 0.0001,
               penalty: str = "occurrence", optimizer: str = "gd", batch: int | None = None,
               bias: float = 0.0, seed: int = 42, beta1: float = 0.9, beta2: float = 0.999,
-              eps: float = 1e-8) -> str:
+              eps: float = 1e-8, start_run: int | None = None, curve_on: str | None = None) -> str:
     """Unrolled training: one group of CTEs per step, ending in the weights table.
 
     ``rows`` names a CTE with ``row_id, label, indices, vals``.  With
     ``batch``, step ``t`` draws each row ``k`` times from
     ``md5('seed:t:row_id')`` against Poisson thresholds at rate batch/n.
     """
+    if start_run is None:
+        w0 = f"""w0 AS (SELECT DISTINCT feature, 0.0 AS w, 0.0 AS m, 0.0 AS v FROM ent
+       UNION ALL SELECT -1, {bias!r}, 0.0, 0.0)"""
+        t0 = 0
+    else:
+        w0 = f"""stored AS (SELECT DISTINCT feature, weight AS w, coalesce(m, 0.0) AS m, coalesce(v, 0.0) AS v, step
+           FROM model_weights WHERE run_id = {start_run}),
+w0 AS (SELECT feature, w, m, v FROM stored
+       UNION ALL SELECT DISTINCT feature, 0.0, 0.0, 0.0 FROM ent WHERE feature NOT IN (SELECT feature FROM stored))"""
+        t0 = None
     parts = [rows_cte, f"""
 n AS (SELECT count(*) AS n FROM {rows}),
 ent AS (SELECT row_id, UNNEST(indices) AS feature, UNNEST(vals) AS x FROM {rows}),
-w0 AS (SELECT DISTINCT feature, 0.0 AS w, 0.0 AS m, 0.0 AS v FROM ent
-       UNION ALL SELECT -1, {bias!r}, 0.0, 0.0)"""]
+{w0}"""]
     if batch:
         parts.append(f"""
 thr AS (
@@ -238,10 +247,12 @@ thr AS (
   WHERE t < 4294967295)""")
     denom = f"{float(batch)!r}" if batch else "(SELECT n FROM n)"
     d_limit = f"(SELECT max(list_max(indices)) FROM {rows})"
-    for t in range(1, steps + 1):
-        p = f"w{t - 1}"
+    for i in range(1, steps + 1):
+        p = f"w{i - 1}"
+        t = i if t0 is not None else None
+        step_no = str(t) if t is not None else f"' || ((SELECT max(step) FROM stored) + {i}) || '"
         if batch:
-            k = (f"(SELECT count(*) FROM thr WHERE thr.t <= CAST(('0x' || substr(md5('{seed}:{t}:' || x.row_id), 1, 8)) "
+            k = (f"(SELECT count(*) FROM thr WHERE thr.t <= CAST(('0x' || substr(md5('{seed}:{step_no}:' || x.row_id), 1, 8)) "
                  f"AS UBIGINT))")
         else:
             k = "1"
@@ -255,27 +266,47 @@ thr AS (
         else:
             m = f"({beta1!r} * p.m + {1 - beta1!r} * g.g)"
             v = f"({beta2!r} * p.v + {1 - beta2!r} * g.g * g.g)"
-            u = f"(({m}) / {1 - beta1**t!r}) / sqrt(({v}) / {1 - beta2**t!r} + {eps!r})"
+            if t is not None:
+                c1, c2 = f"{1 - beta1**t!r}", f"{1 - beta2**t!r}"
+            else:
+                tt = f"((SELECT max(step) FROM stored) + {i})"
+                c1, c2 = f"(1 - pow({beta1!r}, {tt}))", f"(1 - pow({beta2!r}, {tt}))"
+            u = f"(({m}) / {c1}) / sqrt(({v}) / {c2} + {eps!r})"
             upd = f"p.w - {lr!r} * {u} AS w, {m} AS m, {v} AS v"
         parts.append(f"""
-k{t} AS (SELECT x.row_id, x.label, {k} AS k FROM {rows} x),
-z{t} AS (
+k{i} AS (SELECT x.row_id, x.label, {k} AS k FROM {rows} x),
+z{i} AS (
   SELECT k.row_id, k.label, k.k,
          (SELECT w FROM {p} WHERE feature = -1) + coalesce(sum(e.x * w.w), 0.0) AS z
-  FROM k{t} k LEFT JOIN ent e USING (row_id) LEFT JOIN {p} w ON w.feature = e.feature
+  FROM k{i} k LEFT JOIN ent e USING (row_id) LEFT JOIN {p} w ON w.feature = e.feature
   WHERE k.k > 0 GROUP BY k.row_id, k.label, k.k),
-r{t} AS (SELECT row_id, k, 1 / (1 + exp(-z)) - label AS r FROM z{t}),
-s{t} AS (
+r{i} AS (SELECT row_id, k, 1 / (1 + exp(-z)) - label AS r FROM z{i}),
+s{i} AS (
   SELECT e.feature, sum(r.k * (r.r * e.x{per_entry})) AS s
-  FROM ent e JOIN r{t} r USING (row_id) LEFT JOIN {p} w ON w.feature = e.feature GROUP BY e.feature
-  UNION ALL SELECT -1, coalesce(sum(k * r), 0.0) FROM r{t}),
-w{t} AS (
+  FROM ent e JOIN r{i} r USING (row_id) LEFT JOIN {p} w ON w.feature = e.feature GROUP BY e.feature
+  UNION ALL SELECT -1, coalesce(sum(k * r), 0.0) FROM r{i}),
+w{i} AS (
   SELECT p.feature, {upd}
   FROM {p} p LEFT JOIN (SELECT p.feature, (coalesce(s.s, 0.0){ridge}) / {denom} AS g
-                        FROM {p} p LEFT JOIN s{t} s USING (feature)) g USING (feature))""")
+                        FROM {p} p LEFT JOIN s{i} s USING (feature)) g USING (feature))""")
     body = ",".join(parts)
-    return "WITH" + body + f"""
+    if curve_on is None:
+        return "WITH" + body + f"""
 SELECT feature, w AS weight FROM w{steps}"""
+    # Mean loss after each step over the training rows and over ``curve_on`` rows.
+    losses = []
+    for i in range(1, steps + 1):
+        for name, src in (("train_loss", rows), ("holdout_loss", curve_on)):
+            losses.append(f"""
+SELECT {i} AS iteration, '{name}' AS kind, avg({_LOSS_EXPR}) AS loss FROM (
+  SELECT x.label, (SELECT w FROM w{i} WHERE feature = -1) + coalesce(sum(e.x * w.w), 0.0) AS margin
+  FROM {src} x LEFT JOIN (SELECT row_id, UNNEST(indices) AS feature, UNNEST(vals) AS x FROM {src}) e USING (row_id)
+  LEFT JOIN w{i} w ON w.feature = e.feature GROUP BY x.row_id, x.label)""")
+    return "WITH" + body + """,
+curve AS (""" + "\nUNION ALL".join(losses) + """)
+SELECT iteration, max(loss) FILTER (WHERE kind = 'train_loss') AS train_loss,
+       max(loss) FILTER (WHERE kind = 'holdout_loss') AS holdout_loss
+FROM curve GROUP BY iteration"""
 
 
 _LINE_ROWS = _examples_cte("svm_lines")
@@ -287,3 +318,23 @@ RIDGE_WEIGHTS = _training(_LINE_ROWS, "examples", penalty="ridge")
 MINIBATCH_WEIGHTS = _training(_LINE_ROWS, "examples", batch=1024, bias=_PRIOR)
 ADAM_WEIGHTS = _training(_LINE_ROWS, "examples", optimizer="adam", batch=1024, bias=_PRIOR)
 KEYED_RIDGE_WEIGHTS = _training(_KEYED_CTE, "keyed", penalty="ridge")
+
+RESUMED_ADAM_WEIGHTS = _training(_LINE_ROWS, "examples", optimizer="adam", batch=1024, steps=3,
+                                 start_run=106)
+HELD_OUT_CURVE = _training(_LINE_ROWS + "," + _examples_cte("holdout_lines", "h_"), "examples",
+                           curve_on="h_examples")
+
+HELD_OUT_LOSS_PER_MODEL = "WITH" + _examples_cte("holdout_lines") + f""",
+models AS (SELECT DISTINCT run_id, feature, weight FROM model_weights),
+ent AS (SELECT row_id, UNNEST(indices) AS feature, UNNEST(vals) AS x FROM examples),
+dots AS (
+  SELECT m.run_id, e.row_id, sum(e.x * m.weight) AS dot
+  FROM ent e JOIN models m ON m.feature = e.feature GROUP BY m.run_id, e.row_id),
+pairs AS (
+  SELECT b.run_id, x.row_id, x.label, b.weight AS bias
+  FROM examples x JOIN (SELECT run_id, coalesce(max(weight) FILTER (WHERE feature = -1), 0.0) AS weight
+                        FROM models GROUP BY run_id) b ON TRUE),
+scored AS (
+  SELECT p.run_id, p.label, p.bias + coalesce(d.dot, 0.0) AS margin
+  FROM pairs p LEFT JOIN dots d ON d.run_id = p.run_id AND d.row_id = p.row_id)
+SELECT run_id, count(*) AS n_rows, avg({_LOSS_EXPR}) AS mean_logloss FROM scored GROUP BY run_id"""

@@ -44,6 +44,9 @@ CASES = [
     (jobs.train_keyed_gd_job, R.RIDGE_WEIGHTS, ["feature"]),
     (jobs.train_keyed_gd_copartitioned_job, R.RIDGE_WEIGHTS, ["feature"]),
     (jobs.fit_keyed_gd, R.KEYED_RIDGE_WEIGHTS, ["feature"]),
+    (jobs.fit_resume, R.RESUMED_ADAM_WEIGHTS, ["feature"]),
+    (jobs.holdout_learning_curve, R.HELD_OUT_CURVE, ["iteration"]),
+    (scoring.evaluate_models, R.HELD_OUT_LOSS_PER_MODEL, ["run_id"]),
 ]
 
 
