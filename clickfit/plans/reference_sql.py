@@ -338,3 +338,10 @@ scored AS (
   SELECT p.run_id, p.label, p.bias + coalesce(d.dot, 0.0) AS margin
   FROM pairs p LEFT JOIN dots d ON d.run_id = p.run_id AND d.row_id = p.row_id)
 SELECT run_id, count(*) AS n_rows, avg({_LOSS_EXPR}) AS mean_logloss FROM scored GROUP BY run_id"""
+
+STREAMED_SCORES = "WITH" + _examples_cte("svm_lines") + "," + _model_cte(106) + "," + _scored("examples") + """
+SELECT row_id, margin, 1 / (1 + exp(-margin)) AS probability FROM scored"""
+
+LOSS_BY_LANDING_DAY = "WITH" + _examples_cte("svm_lines") + "," + _model_cte(103) + "," + _scored("examples") + f"""
+SELECT CAST(landed_at AS DATE) AS landed_date, count(*) AS n_rows, avg({_LOSS_EXPR}) AS mean_logloss
+FROM scored GROUP BY CAST(landed_at AS DATE)"""
