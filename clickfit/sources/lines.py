@@ -46,9 +46,8 @@ EXAMPLE_SCHEMA = T.StructType(
     ]
 )
 
-# ASCII whitespace: Java's \s without Unicode classes is exactly [ \t\n\x0B\f\r].
-_WS = r"[ \t\n\x0B\f\r]"
-_NWS = r"[^ \t\n\x0B\f\r]"
+# ASCII whitespace separating tokens besides the space: tab, LF, VT, FF, CR.
+_OTHER_WS = "\t\n\x0b\f\r"
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _PAIR = r"[0-9]+:" + _NUMBER
 _NUMBER_TOKEN = rf"^{_NUMBER}$"
@@ -68,23 +67,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _with_parse(lines: DataFrame) -> DataFrame:
     """Add the parse columns in stages, each computed once per line.
 
-    No lambda functions: tokens are checked by removing every valid
-    ``index:value`` token with one ``regexp_replace`` (whatever is left
-    is malformed), and indices and values are pulled out with
-    ``regexp_extract_all`` and cast as whole arrays, so every step stays
-    in generated code.  (A single whole-line pattern with a repeated
-    group would recurse once per token in Java's regex engine and
-    overflow the stack on long lines.)
+    The five other ASCII whitespace characters are mapped to spaces with
+    ``translate`` and the ends trimmed (no regex), the label is the text
+    up to the first space, and three regular expressions do the rest:
+    one removes every valid ``index:value`` token (whatever is left is
+    malformed) and two pull out the indices and the values, which are
+    cast as whole arrays.  No lambda functions, so every step stays in
+    generated code.  (A single whole-line pattern with a repeated group
+    would recurse once per token in Java's regex engine and overflow the
+    stack on long lines.)
     """
     inf = F.lit(float("inf"))
     staged = (
-        lines.withColumn("_text", F.regexp_replace("value", rf"^{_WS}+|{_WS}+$", ""))
-        .withColumn("_label_tok", F.regexp_extract("_text", rf"^({_NWS}*)", 1))
+        lines.withColumn("_text", F.trim(F.translate("value", _OTHER_WS, " " * len(_OTHER_WS)), F.lit(" ")))
+        .withColumn("_label_tok", F.substring_index("_text", " ", 1))
         .withColumn("_rest", F.expr("substring(_text, length(_label_tok) + 1)"))
-        .withColumn("_leftover", F.regexp_replace("_rest", rf"{_WS}+{_PAIR}(?={_WS}|$)", ""))
-        .withColumn("_idx", F.regexp_extract_all("_rest", F.lit(rf"(?:^|{_WS})([0-9]+):"), F.lit(1))
+        .withColumn("_leftover", F.regexp_replace("_rest", rf" +{_PAIR}(?= |$)", ""))
+        .withColumn("_idx", F.regexp_extract_all("_rest", F.lit(r" ([0-9]+):"), F.lit(1))
                     .try_cast("array<bigint>"))
-        .withColumn("_vals", F.regexp_extract_all("_rest", F.lit(rf":({_NUMBER})(?={_WS}|$)"), F.lit(1))
+        .withColumn("_vals", F.regexp_extract_all("_rest", F.lit(r":([^ ]+)"), F.lit(1))
                     .try_cast("array<double>"))
         .withColumn("_label_num", F.col("_label_tok").try_cast("double"))
     )
@@ -94,7 +95,7 @@ def _with_parse(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("_label_num").isin(0.0, 1.0), F.lit(False)).alias("_label_ok"),
         # An index of 11 or more significant digits is out of range (and would
         # not fit the cast); shorter ones are compared as numbers.
-        (~F.col("_rest").rlike(rf"(?:^|{_WS})0*[1-9][0-9]{{10,}}:")
+        (~F.col("_rest").rlike(r" 0*[1-9][0-9]{10,}:")
          & (F.coalesce(F.array_max("_idx"), F.lit(0)) <= F.lit(_MAX_INDEX))).alias("_index_ok"),
         # Values that match the number grammar parse; only overflow (1e400) is not finite.
         (~F.array_contains("_vals", inf) & ~F.array_contains("_vals", -inf)).alias("_vals_ok"),
@@ -115,7 +116,7 @@ def _with_parse(lines: DataFrame) -> DataFrame:
 
 def _reason() -> Column:
     """A short text naming the first problem of an invalid line."""
-    first_bad = F.regexp_extract("_leftover", rf"^{_WS}*({_NWS}+)", 1)
+    first_bad = F.regexp_extract("_leftover", r"^ *([^ ]+)", 1)
     return (
         F.when(F.col("_text").startswith("#"), F.lit("comment line"))
         .when(F.col("_text").rlike(r"[^\x00-\x7F]"), F.lit("non-ASCII character in line"))
