@@ -140,7 +140,8 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed jobs
 
-def fit_keyed(labels: DataFrame, matrix: DataFrame, cfg: FitConfig, fuse_loss: bool = False) -> FitResult:
+def fit_keyed(labels: DataFrame, matrix: DataFrame, cfg: FitConfig, fuse_loss: bool = False,
+              laid_out: bool = False) -> FitResult:
     """Train on a label table and a matrix table joined on ``row_id`` every step.
 
     The two tables stay apart, as stored; each step re-runs their join.
@@ -148,9 +149,13 @@ def fit_keyed(labels: DataFrame, matrix: DataFrame, cfg: FitConfig, fuse_loss: b
     (see :func:`clickfit.operators.keyed.copartition`), that join moves
     neither table.  The joined partitions are merged (no shuffle) when
     there are many more of them than task slots, so that the Python
-    kernels do not start a task per tiny partition.
+    kernels do not start a task per tiny partition.  With ``laid_out``
+    the join is pinned to a shuffled hash join, which reads both cached
+    layouts as they are; otherwise a small label table could be broadcast
+    again at every step.
     """
-    joined = labels.join(matrix, "row_id", "inner").select("row_id", "label", "indices", "vals")
+    left = labels.hint("shuffle_hash") if laid_out else labels
+    joined = left.join(matrix, "row_id", "inner").select("row_id", "label", "indices", "vals")
     slots = labels.sparkSession.sparkContext.defaultParallelism
     return fit(joined, cfg, cache=False, fuse_loss=fuse_loss, max_tasks=2 * slots)
 
@@ -177,7 +182,7 @@ def train_keyed_gd_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_keyed_gd_copartitioned_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed ridge descent with both tables laid out by ``row_id`` in 512 parts once."""
     labels, matrix = _keyed_from_lines(spark, base_dir, ingest.COPARTITION_PARTS)
-    result = fit_keyed(labels, matrix, PRESETS["keyed_gd_copartitioned"], fuse_loss=True)
+    result = fit_keyed(labels, matrix, PRESETS["keyed_gd_copartitioned"], fuse_loss=True, laid_out=True)
     _log_run("keyed_gd_copartitioned", result)
     return result.weights(spark)
 
@@ -191,7 +196,7 @@ def keyed_learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_keyed_gd(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ridge descent on the stored ``targets`` and ``sparse_rows`` tables, 5 steps."""
     labels, matrix = ingest.copartitioned_tables(spark, base_dir)
-    result = fit_keyed(labels, matrix, PRESETS["keyed_gd"], fuse_loss=True)
+    result = fit_keyed(labels, matrix, PRESETS["keyed_gd"], fuse_loss=True, laid_out=True)
     _log_run("fit_keyed_gd", result)
     return result.weights(spark)
 

@@ -37,3 +37,12 @@ def test_parsing_is_pure_jvm_and_filters_above_the_dedup(spark):
     assert "LambdaFunction" not in text and "lambdafunction" not in text
     # The parse appears once: one regexp_extract_all for indices, one for values.
     assert text.count("regexp_extract_all") == 2
+
+
+def test_laid_out_keyed_join_reads_the_cached_layouts(spark):
+    labels = copartition(spark.range(300).select(F.col("id").alias("row_id"), F.lit(1.0).alias("label")), 16)
+    matrix = copartition(spark.range(300).select(F.col("id").alias("row_id"), F.array(F.lit(1)).alias("indices")), 16)
+    joined = labels.hint("shuffle_hash").join(matrix, "row_id")
+    assert joined.count() == 300
+    top = plan_text(joined).split("InMemoryRelation")[0]
+    assert "Exchange" not in top and "Broadcast" not in top
