@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from clickfit.session import ship_package
 from pyspark.sql import types as T
 
-from clickfit.functions.loss import probability
+from clickfit.functions.loss import log_loss, probability
 from clickfit.operators import kernels
 from clickfit.operators.model import BIAS, WeightVector
 from clickfit.operators.scoring import score
@@ -84,21 +84,69 @@ def gradient_partials(examples: DataFrame, wv: WeightVector, l2: float = 0.0,
     )
 
 
+def gradient_terms_summed(examples: DataFrame, wv: WeightVector, with_loss: bool = False,
+                          broadcast=None) -> DataFrame:
+    """Per-feature sums by exploding the entries: ``(feature, value, entries)``.
+
+    Margins come from the scoring kernel; the entries are then exploded
+    in generated JVM code and summed by ``groupBy('feature')`` with a
+    map-side partial aggregate, as a sum of per-entry terms by key.
+    ``value`` is ``sum k*r*x`` (no penalty: the per-entry penalty is
+    ``lambda * w_j`` times ``entries``, added by the caller), the bias
+    row at -1 holds ``sum k*r``, and the row at -2 the loss sum and the
+    number of rows counted with their draws.
+    """
+    keep = ["label", "indices", "vals"] + (["draws"] if "draws" in examples.columns else [])
+    scored = score(examples, broadcast if broadcast is not None else wv, keep=keep)
+    k = F.col("draws").cast("double") if "draws" in examples.columns else F.lit(1.0)
+    rows = scored.select("indices", "vals", k.alias("k"),
+                         (k * (probability("margin") - F.col("label"))).alias("kr"),
+                         (log_loss("label", "margin") if with_loss else F.lit(0.0)).alias("loss"))
+    per_feature = rows.select(
+        "k", "kr", F.inline(F.arrays_zip(F.col("indices").alias("feature"), F.col("vals").alias("x")))
+    ).groupBy("feature").agg(
+        F.sum(F.col("kr") * F.col("x")).alias("value"), F.sum("k").cast("long").alias("entries")
+    )
+    totals = rows.agg(F.sum("kr").alias("bias"), F.sum("loss").alias("loss"), F.sum("k").cast("long").alias("n"))
+    extra = totals.select(F.explode(F.array(
+        F.struct(F.lit(BIAS).alias("feature"), F.col("bias").alias("value"), F.col("n").alias("entries")),
+        F.struct(F.lit(kernels.ROWS_KEY).alias("feature"), F.col("loss").alias("value"), F.col("n").alias("entries")),
+    )).alias("t")).select("t.*")
+    return per_feature.select(F.col("feature").cast("int").alias("feature"), "value", "entries").unionByName(
+        extra.select(F.col("feature").cast("int").alias("feature"), F.coalesce("value", F.lit(0.0)).alias("value"),
+                     F.coalesce("entries", F.lit(0)).cast("long").alias("entries"))
+    )
+
+
 def gradient_table(examples: DataFrame, weights: DataFrame, wv: WeightVector, l2: float,
                    penalty: str = "occurrence", denominator: float | None = None,
-                   max_index: int | None = None, all_features_to: int | None = None) -> DataFrame:
+                   max_index: int | None = None, all_features_to: int | None = None,
+                   strategy: str = "partial") -> DataFrame:
     """The gradient as a table ``(feature INT, gradient DOUBLE)``, bias at -1.
 
     ``denominator`` defaults to the number of rows (full batch).  With the
     ridge penalty and ``all_features_to = D``, every feature 0..D gets a
     row, ``lambda * w_j / n`` for features without entries; stored
-    weights beyond ``D`` are ignored.
+    weights beyond ``D`` are ignored.  ``strategy`` is ``partial``
+    (partition-local accumulation in the kernel) or ``terms`` (exploded
+    per-entry terms summed by key); both give the same values.
     """
     penalty = check_penalty(penalty)
     if denominator is None:
         denominator = float(examples.count())
     denominator = float(denominator)
-    partials = gradient_partials(examples, wv, l2, penalty, max_index)
+    if strategy == "terms":
+        partials = gradient_terms_summed(examples, wv)
+        if penalty == "occurrence" and l2:
+            w = weights.filter(F.col("feature") >= 0).select("feature", "weight")
+            partials = partials.join(w, "feature", "left").select(
+                "feature",
+                (F.col("value") + F.when(F.col("feature") >= 0, F.lit(l2) * F.col("entries")
+                                         * F.coalesce(F.col("weight"), F.lit(0.0))).otherwise(0.0)).alias("value"),
+                "entries",
+            )
+    else:
+        partials = gradient_partials(examples, wv, l2, penalty, max_index)
     body = partials.filter(F.col("feature") != kernels.ROWS_KEY).select("feature", "value")
     if penalty == "ridge":
         w = weights.filter(F.col("feature") >= 0).select("feature", "weight")

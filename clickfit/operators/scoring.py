@@ -10,6 +10,7 @@ and sums back per row.
 
 from __future__ import annotations
 
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +28,9 @@ from clickfit.operators.model import (
 )
 
 
-def _model_vector(model, max_features: int) -> WeightVector | None:
-    if isinstance(model, WeightVector):
-        return model
+def _model_vector(model, max_features: int):
+    if isinstance(model, (WeightVector, Broadcast)):
+        return model   # a vector, or a vector already broadcast
     try:
         return weight_vector(model, max_features)
     except ModelTooLarge:
@@ -50,7 +51,7 @@ def score(examples: DataFrame, model, keep: list[str] | None = None,
         return _score_by_join(examples, model, keep)
     spark = examples.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(wv)
+    bc = wv if isinstance(wv, Broadcast) else spark.sparkContext.broadcast(wv)
     src = examples.select(*dict.fromkeys(keep + ["indices", "vals"]))
     fields = [src.schema[c] for c in keep] + [T.StructField("margin", T.DoubleType(), True)]
 

@@ -27,16 +27,25 @@ def gradient_terms(spark: SparkSession, base_dir: str, run_id: int = 103, l2: fl
 
 
 def gradient_by_feature(spark: SparkSession, base_dir: str, run_id: int = 103, l2: float = 0.1) -> DataFrame:
-    """Full-batch per-occurrence gradient, one row per feature with entries, bias at -1."""
-    ex = _cached_examples(spark, base_dir)
-    n, d = shape.collect_shape(ex)
-    w = stored_weights(spark, base_dir, run_id)
-    return gradients.gradient_table(ex, w, weight_vector(w), l2, "occurrence", float(n), d)
+    """Full-batch per-occurrence gradient, one row per feature with entries, bias at -1.
+
+    Computed as the per-entry terms summed by feature (explode, then a
+    map-side-combined ``groupBy``), so it equals the sums of
+    :func:`gradient_terms`.
+    """
+    return _full_gradient(spark, base_dir, run_id, l2, "terms")
 
 
 def gradient_partial_agg(spark: SparkSession, base_dir: str, run_id: int = 115, l2: float = 0.1) -> DataFrame:
-    """The same gradient for another stored model, by partition-local accumulation."""
-    return gradient_by_feature(spark, base_dir, run_id, l2)
+    """The same gradient by partition-local accumulation: one partial sum per feature and partition."""
+    return _full_gradient(spark, base_dir, run_id, l2, "partial")
+
+
+def _full_gradient(spark, base_dir, run_id, l2, strategy):
+    ex = _cached_examples(spark, base_dir)
+    n, d = shape.collect_shape(ex)
+    w = stored_weights(spark, base_dir, run_id)
+    return gradients.gradient_table(ex, w, weight_vector(w), l2, "occurrence", float(n), d, strategy=strategy)
 
 
 def gradient_ridge(spark: SparkSession, base_dir: str, run_id: int = 103, l2: float = 0.1) -> DataFrame:

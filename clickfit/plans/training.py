@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickfit.operators import kernels
-from clickfit.operators.gradients import check_penalty, gradient_partials
+from clickfit.operators.gradients import check_penalty, gradient_partials, gradient_terms_summed
 from clickfit.operators.model import BIAS, DEFAULT_MAX_FEATURES, ModelTooLarge, WeightVector
 from clickfit.operators.sampling import engine_batch, with_draws
 from clickfit.operators.scoring import check_labels
@@ -62,6 +62,7 @@ class FitConfig:
     steps: int = 5
     seed: int = 0
     sampler: str = "hash"             # "hash" (repeatable) or "engine" (Spark's sampler)
+    strategy: str = "partial"         # "partial" (per-partition sums) or "terms" (exploded terms by key)
     eval_every: int = 1               # full-data loss after every k-th step; 0 = never
     max_features: int = DEFAULT_MAX_FEATURES
 
@@ -71,6 +72,8 @@ class FitConfig:
             raise ValueError(f"optimizer must be one of {OPTIMIZERS}, got {self.optimizer!r}")
         if self.batch_size is not None and self.batch_size <= 0:
             raise ValueError(f"batch_size must be positive, got {self.batch_size}")
+        if self.strategy not in ("partial", "terms"):
+            raise ValueError(f"strategy must be 'partial' or 'terms', got {self.strategy!r}")
         if self.sampler not in ("hash", "engine"):
             raise ValueError(f"sampler must be 'hash' or 'engine', got {self.sampler!r}")
         if self.steps < 0:
@@ -212,7 +215,10 @@ def step_gradient(state: TrainState, batch: DataFrame, cfg: FitConfig, denominat
     bc = spark.sparkContext.broadcast(state.vector())
     top = int(state.features[-1]) if state.features.size else None
     try:
-        partials = gradient_partials(batch, None, cfg.l2, cfg.penalty, top, with_loss, broadcast=bc)
+        if cfg.strategy == "terms":
+            partials = gradient_terms_summed(batch, None, with_loss, broadcast=bc)
+        else:
+            partials = gradient_partials(batch, None, cfg.l2, cfg.penalty, top, with_loss, broadcast=bc)
         feat, val, ent = _collect_partials(partials)
     finally:
         bc.destroy()
@@ -222,7 +228,11 @@ def step_gradient(state: TrainState, batch: DataFrame, cfg: FitConfig, denominat
         raise ModelTooLarge(f"model has {state.features.size} weights, limit {cfg.max_features}")
     g = np.zeros(state.features.size)
     if is_f.any():
-        g[np.searchsorted(state.features, feat[is_f])] = val[is_f]
+        pos = np.searchsorted(state.features, feat[is_f])
+        g[pos] = val[is_f]
+        if cfg.strategy == "terms" and cfg.penalty == "occurrence" and cfg.l2:
+            # lambda * w_j once per stored entry (times its draws).
+            g[pos] += cfg.l2 * ent[is_f] * state.w[pos]
     g_b = float(val[feat == BIAS].sum())
     loss_sum = float(val[feat == kernels.ROWS_KEY].sum())
     rows = int(ent[feat == kernels.ROWS_KEY].sum())

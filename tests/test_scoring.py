@@ -84,3 +84,11 @@ def test_unseen_features_weigh_zero():
     assert list(wv.lookup(np.array([1, 2, 5, 10**9]))) == [2.0, 0.0, 3.0, 0.0]
     sparse = WeightVector(np.array([1, 2**30]), np.array([2.0, 3.0]))
     assert list(sparse.lookup(np.array([2**30, 7, 1]))) == [3.0, 0.0, 2.0]
+
+
+def test_terms_strategy_gradient_matches(spark, golden):
+    w = weights_table(spark)
+    for pen, want in (("occurrence", OCCURRENCE), ("ridge", RIDGE)):
+        got = as_dict(gradients.gradient_table(golden, w, vector(), 0.1, pen, 5, 4, strategy="terms"))
+        for k, v in want.items():
+            assert got[k] == pytest.approx(v, abs=1e-9)

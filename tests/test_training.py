@@ -133,3 +133,14 @@ def test_switch_to_table_in_the_middle_of_a_run(spark, golden):
     assert [got[f] for f in (1, 2, 3, 4)] == pytest.approx(w, abs=1e-9)
     assert got[-1] == pytest.approx(b, abs=1e-9)
     assert [h["loss"] for h in result.history] == pytest.approx(losses, abs=1e-9)
+
+
+@pytest.mark.parametrize("cfg,w,b,losses", RUNS)
+def test_terms_strategy_gives_the_same_runs(spark, golden, cfg, w, b, losses):
+    from dataclasses import replace
+
+    result = fit(golden, replace(cfg, strategy="terms"), fuse_loss=True)
+    got_w, got_b = weights_of(result)
+    assert got_w == pytest.approx(w, abs=1e-9)
+    assert got_b == pytest.approx(b, abs=1e-9)
+    assert [h["loss"] for h in result.history] == pytest.approx(losses, abs=1e-9)
