@@ -84,9 +84,20 @@ def keyed_report(targets: DataFrame, sparse_rows: DataFrame) -> DataFrame:
 
 
 def copartition(df: DataFrame, partitions: int, key: str = "row_id") -> DataFrame:
-    """Hash-partition ``df`` by ``key`` into ``partitions`` parts and cache it.
+    """Hash-partition ``df`` by ``key`` into ``partitions`` parts, sort each part, cache it.
 
-    Two tables laid out this way with the same count join on ``key``
-    without moving either side again.
+    Two tables laid out this way with the same count join on ``key`` as
+    a sort-merge join (see :func:`join_laid_out`) with no exchange and no
+    sort: both sides stream in order, so the join needs no hash table and
+    its memory does not grow with the data.
     """
-    return df.repartition(partitions, key).persist()
+    return df.repartition(partitions, key).sortWithinPartitions(key).persist()
+
+
+def join_laid_out(left: DataFrame, right: DataFrame, key: str = "row_id") -> DataFrame:
+    """Join two tables laid out by :func:`copartition`, reading them as they are cached.
+
+    The merge hint keeps the optimizer from broadcasting a small side
+    instead of using the layout.
+    """
+    return left.hint("merge").join(right, key, "inner")

@@ -140,14 +140,11 @@ def copartitioned_tables(spark: SparkSession, base_dir: str,
 def copartitioned_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed rows from label and matrix tables laid out by ``row_id`` in 512 parts.
 
-    Later joins of the two cached tables on ``row_id`` add no exchange; a
-    shuffled-hash-join hint keeps the optimizer from broadcasting a small
-    label table instead of using the layout.
+    Later joins of the two cached tables on ``row_id`` add no exchange
+    and no sort.
     """
     labels, matrix = copartitioned_tables(spark, base_dir)
-    return labels.hint("shuffle_hash").join(matrix, "row_id", "inner").select(
-        "row_id", "label", "indices", "vals"
-    )
+    return keyed.join_laid_out(labels, matrix).select("row_id", "label", "indices", "vals")
 
 
 def libsvm_text_examples(spark: SparkSession, path: str) -> DataFrame:

@@ -150,12 +150,12 @@ def fit_keyed(labels: DataFrame, matrix: DataFrame, cfg: FitConfig, fuse_loss: b
     neither table.  The joined partitions are merged (no shuffle) when
     there are many more of them than task slots, so that the Python
     kernels do not start a task per tiny partition.  With ``laid_out``
-    the join is pinned to a shuffled hash join, which reads both cached
-    layouts as they are; otherwise a small label table could be broadcast
-    again at every step.
+    the join is pinned to a sort-merge join over the sorted cached
+    layouts (:func:`clickfit.operators.keyed.join_laid_out`); otherwise a
+    small label table could be broadcast again at every step.
     """
-    left = labels.hint("shuffle_hash") if laid_out else labels
-    joined = left.join(matrix, "row_id", "inner").select("row_id", "label", "indices", "vals")
+    joined = K.join_laid_out(labels, matrix) if laid_out else labels.join(matrix, "row_id", "inner")
+    joined = joined.select("row_id", "label", "indices", "vals")
     slots = labels.sparkSession.sparkContext.defaultParallelism
     return fit(joined, cfg, cache=False, fuse_loss=fuse_loss, max_tasks=2 * slots)
 

@@ -40,9 +40,12 @@ def test_parsing_is_pure_jvm_and_filters_above_the_dedup(spark):
 
 
 def test_laid_out_keyed_join_reads_the_cached_layouts(spark):
+    from clickfit.operators.keyed import join_laid_out
+
     labels = copartition(spark.range(300).select(F.col("id").alias("row_id"), F.lit(1.0).alias("label")), 16)
     matrix = copartition(spark.range(300).select(F.col("id").alias("row_id"), F.array(F.lit(1)).alias("indices")), 16)
-    joined = labels.hint("shuffle_hash").join(matrix, "row_id")
+    joined = join_laid_out(labels, matrix)
     assert joined.count() == 300
     top = plan_text(joined).split("InMemoryRelation")[0]
-    assert "Exchange" not in top and "Broadcast" not in top
+    assert "SortMergeJoin" in top
+    assert "Exchange" not in top and "Broadcast" not in top and "Sort [" not in top
