@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from clickfit.operators import keyed as K
 from clickfit.operators import scoring
 from clickfit.operators.gradients import check_penalty
-from clickfit.operators.model import stored_model
+from clickfit.operators.model import DEFAULT_MAX_FEATURES, stored_model
 from clickfit.plans import ingest
 from clickfit.plans.training import (
     PRIOR_BIAS,
@@ -256,15 +256,22 @@ def save_state(spark: SparkSession, state: TrainState, path: str) -> None:
     state.frame(spark).coalesce(1).write.parquet(path)
 
 
-def save_step(spark: SparkSession, state: TrainState, state_dir: str) -> None:
-    """Save the state of step ``state.t`` in a folder of its own under ``state_dir``.
+def save_step(spark: SparkSession, state, state_dir: str) -> None:
+    """Save the state of one step in a folder of its own under ``state_dir``.
 
+    ``state`` is a :class:`TrainState` or, for a model kept as a table, a
+    table ``(feature, weight, m, v, step)`` written by the executors.
     Each save gets a fresh folder, so nothing is ever overwritten; a save
     cut short leaves a folder without data, which :func:`latest_state`
     does not see.
     """
     import uuid
 
+    if isinstance(state, DataFrame):
+        step = int(state.agg(F.max("step")).first()[0])
+        path = f"{state_dir}/step-{step:06d}-{uuid.uuid4().hex[:8]}"
+        state.select(*[f.name for f in STATE_COLUMNS.fields]).write.parquet(path)
+        return
     save_state(spark, state, f"{state_dir}/step-{state.t:06d}-{uuid.uuid4().hex[:8]}")
 
 
@@ -324,11 +331,12 @@ def grid_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- restartable runs
 
-def latest_state(spark: SparkSession, state_dir: str) -> TrainState | None:
+def latest_state(spark: SparkSession, state_dir: str, max_features: int = DEFAULT_MAX_FEATURES):
     """The last committed state under ``state_dir`` (one table per step), or None.
 
     A step's table becomes visible only when its write commits, so a run
-    stopped while saving resumes from the step before.
+    stopped while saving resumes from the step before.  A state with more
+    weights than ``max_features`` is returned as its table, not collected.
     """
     from pyspark.errors import AnalysisException
 
@@ -340,6 +348,8 @@ def latest_state(spark: SparkSession, state_dir: str) -> TrainState | None:
     if top is None:
         return None
     model = saved.filter(F.col("step") == int(top)).dropDuplicates(["feature"])
+    if model.count() > max_features + 1:
+        return model
     return state_from_stored(model)
 
 
@@ -353,13 +363,16 @@ def resumable_fit(examples: DataFrame, cfg: FitConfig, state_dir: str,
     steps taken by this call (a time-boxed run).
     """
     spark = examples.sparkSession
-    init = latest_state(spark, state_dir)
-    done = 0 if init is None else init.t
+    init = latest_state(spark, state_dir, cfg.max_features)
+    if isinstance(init, DataFrame):
+        done = int(init.agg(F.max("step")).first()[0])
+    else:
+        done = 0 if init is None else init.t
     todo = max(cfg.steps - done, 0)
     if max_new_steps is not None:
         todo = min(todo, max_new_steps)
 
-    def save(state: TrainState, _row: dict) -> None:
+    def save(state, _row: dict) -> None:
         save_step(spark, state, state_dir)
 
     return fit(examples, replace(cfg, steps=todo), init=init, on_step=save)

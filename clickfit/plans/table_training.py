@@ -118,11 +118,12 @@ def mean_loss_by_join(state: DataFrame, examples: DataFrame) -> float:
 def fit_table(data: DataFrame, cfg, *, n: int, max_index: int | None, t0: int = 0,
               start: DataFrame | None = None, eval_examples: DataFrame | None = None,
               requested: float | None = None, rate: float | None = None, full: bool = True,
-              history: list[dict] | None = None):
-    """Run the remaining steps of ``cfg`` with the model as a table.
+              history: list[dict] | None = None, on_step=None):
+    """Run steps ``t0 + 1 .. cfg.steps`` with the model as a table.
 
     Returns ``(state_table, history)``; the table holds every feature of
-    the data (and of ``start``) and the bias.
+    the data (and of ``start``) and the bias.  ``on_step(table, row, t)``
+    is called after every step, for saving state.
     """
     history = list(history or [])
     state = durable(initial_state(data, cfg.init_bias, start))
@@ -144,4 +145,6 @@ def fit_table(data: DataFrame, cfg, *, n: int, max_index: int | None, t0: int =
         if cfg.eval_every and t % cfg.eval_every == 0:
             row["loss"] = mean_loss_by_join(state, evaluate_on)
         history.append(row)
+        if on_step is not None:
+            on_step(state, row, t)
     return state, history

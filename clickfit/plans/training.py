@@ -282,19 +282,33 @@ def mean_loss_of(state: TrainState, examples: DataFrame) -> tuple[float, int]:
 
 
 def _continue_as_table(data, cfg, state, n, max_index, last_step, eval_examples, requested, rate,
-                       full, history, fused, cached) -> FitResult:
-    """Finish a run with the model as a table once it no longer fits the broadcast limit."""
+                       full, history, fused, cached, on_step=None) -> FitResult:
+    """Finish a run with the model as a table once it no longer fits the broadcast limit.
+
+    ``state`` is a :class:`TrainState` still under the limit (the step
+    before it was passed) or a saved state table ``(feature, weight, m,
+    v, step)``.
+    """
     from clickfit.plans.table_training import fit_table
 
     spark = data.sparkSession
     if cfg.penalty == "ridge" and max_index is None:
         max_index = data.agg(F.max(F.array_max("indices"))).first()[0]
-    if fused and history and history[-1]["loss"] is None:
-        history[-1]["loss"] = mean_loss_of(state, eval_examples if eval_examples is not None else data)[0]
-    start = state.frame(spark)   # under the limit still: the step before it was passed
+    if isinstance(state, DataFrame):
+        t0 = int(state.agg(F.max("step")).first()[0] or 0)
+        start = state
+    else:
+        if fused and history and history[-1]["loss"] is None:
+            history[-1]["loss"] = mean_loss_of(state, eval_examples if eval_examples is not None else data)[0]
+        t0, start = state.t, state.frame(spark)
+    save = None
+    if on_step is not None:
+        def save(table, row, t):
+            on_step(table.withColumn("step", F.lit(t)), row)
     table, history = fit_table(data, replace(cfg, steps=last_step), n=n, max_index=max_index,
-                               t0=state.t, start=start, eval_examples=eval_examples,
-                               requested=requested, rate=rate, full=full, history=history)
+                               t0=t0, start=start, eval_examples=eval_examples,
+                               requested=requested, rate=rate, full=full, history=history,
+                               on_step=save)
     return FitResult(None, n, max_index, distinct_features(data), history, cached, table)
 
 
@@ -338,7 +352,6 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
         max_index = None
         if cfg.penalty == "ridge":
             max_index = data.agg(F.max(F.array_max("indices"))).first()[0]
-        state = TrainState.zeros([], cfg.init_bias) if init is None else init
         full = cfg.batch_size is None and cfg.fraction is None
         requested = rate = None
         if not full:
@@ -349,6 +362,13 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
         evaluate_on = eval_examples if eval_examples is not None else data
         fused = fuse_loss and full and eval_examples is None and cfg.eval_every == 1
         history: list[dict] = []
+        if isinstance(init, DataFrame):
+            # A saved state too large to collect: continue with the model as a table.
+            t_saved = int(init.agg(F.max("step")).first()[0] or 0)
+            return _continue_as_table(data, cfg, init, n, max_index, t_saved + cfg.steps, eval_examples,
+                                      requested, rate, full, history, False,
+                                      data if cache else None, on_step)
+        state = TrainState.zeros([], cfg.init_bias) if init is None else init
         last_step = state.t + cfg.steps
         for _ in range(cfg.steps):
             t = state.t + 1
@@ -364,11 +384,11 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
                     state, batch, cfg, denom, max_index, with_loss=fused and bool(history)
                 )
             except ModelTooLarge:
-                if on_step is not None or extra_eval is not None:
+                if extra_eval is not None:
                     raise
                 return _continue_as_table(data, cfg, state, n, max_index, last_step, eval_examples,
                                           requested, rate, full, history, fused,
-                                          data if cache else None)
+                                          data if cache else None, on_step)
             if fused and history:
                 history[-1]["loss"] = loss_sum / rows
             apply_update(state, g, g_b, cfg)

@@ -144,3 +144,21 @@ def test_terms_strategy_gives_the_same_runs(spark, golden, cfg, w, b, losses):
     assert got_w == pytest.approx(w, abs=1e-9)
     assert got_b == pytest.approx(b, abs=1e-9)
     assert [h["loss"] for h in result.history] == pytest.approx(losses, abs=1e-9)
+
+
+def test_restartable_run_over_the_broadcast_limit(spark, golden, tmp_path):
+    from dataclasses import replace
+
+    from clickfit.plans.jobs import resumable_fit
+
+    cfg, w, b, losses = RUNS[3]
+    cfg = replace(cfg, max_features=2)
+    state_dir = str(tmp_path / "state")
+    first = resumable_fit(golden, cfg, state_dir, max_new_steps=2)
+    assert first.table is not None and [h["iteration"] for h in first.history] == [1, 2]
+    rest = resumable_fit(golden, cfg, state_dir)
+    assert [h["iteration"] for h in rest.history] == [3]
+    got = {r["feature"]: r["weight"] for r in rest.weights(spark).collect()}
+    assert [got[f] for f in (1, 2, 3, 4)] == pytest.approx(w, abs=1e-9)
+    assert got[-1] == pytest.approx(b, abs=1e-9)
+    assert rest.history[0]["loss"] == pytest.approx(losses[2], abs=1e-9)
