@@ -339,10 +339,16 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
     step ``t`` inside the gradient pass of step ``t + 1``, so a curve
     costs one pass per step plus one at the end instead of two per step.
     ``max_tasks`` merges input partitions (without a shuffle) so that no
-    more Python tasks than that run per pass.
+    more tasks than that run per pass; it defaults to twice the task
+    slots.  Each task sends one partial sum per feature it holds to the
+    merge, so this bounds the merge of a step by slots times features,
+    however many partitions the data has, without idling any slot.
     """
     cfg = cfg.checked()
     data = prepare(examples, cache)
+    cached_rows = data if cache else None
+    if max_tasks is None:
+        max_tasks = 2 * data.sparkSession.sparkContext.defaultParallelism
     if max_tasks:
         data = data.coalesce(max_tasks)
     try:
@@ -366,8 +372,7 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
             # A saved state too large to collect: continue with the model as a table.
             t_saved = int(init.agg(F.max("step")).first()[0] or 0)
             return _continue_as_table(data, cfg, init, n, max_index, t_saved + cfg.steps, eval_examples,
-                                      requested, rate, full, history, False,
-                                      data if cache else None, on_step)
+                                      requested, rate, full, history, False, cached_rows, on_step)
         state = TrainState.zeros([], cfg.init_bias) if init is None else init
         last_step = state.t + cfg.steps
         for _ in range(cfg.steps):
@@ -387,8 +392,7 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
                 if extra_eval is not None:
                     raise
                 return _continue_as_table(data, cfg, state, n, max_index, last_step, eval_examples,
-                                          requested, rate, full, history, fused,
-                                          data if cache else None, on_step)
+                                          requested, rate, full, history, fused, cached_rows, on_step)
             if fused and history:
                 history[-1]["loss"] = loss_sum / rows
             apply_update(state, g, g_b, cfg)
@@ -405,7 +409,7 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
             history[-1]["loss"] = mean_loss_of(state, evaluate_on)[0]
         features = distinct_features(data)
     except BaseException:
-        if cache:
-            data.unpersist()
+        if cached_rows is not None:
+            cached_rows.unpersist()
         raise
-    return FitResult(state, n, max_index, features, history, data if cache else None)
+    return FitResult(state, n, max_index, features, history, cached_rows)
