@@ -10,7 +10,7 @@ from clickfit.operators.model import weight_vector
 from clickfit.plans.ingest import keyed_examples, training_examples
 from clickfit.plans.scoring import stored_weights
 
-CONTRACT_RATE = 0.1024   # sampling rate of the repeatable batch queries
+BATCH_RATE = 0.1024   # sampling rate of the repeatable batch jobs (about one row in ten)
 SEED = 42
 
 
@@ -58,14 +58,14 @@ def gradient_ridge(spark: SparkSession, base_dir: str, run_id: int = 103, l2: fl
 
 
 def minibatch_sample(spark: SparkSession, base_dir: str, seed: int = SEED,
-                     rate: float = CONTRACT_RATE, steps: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+                     rate: float = BATCH_RATE, steps: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """``(step, row_id, draws)`` of repeatable Poisson draws for steps 1-3."""
     ex = training_examples(spark, base_dir)
     return sampling.draw_table(ex.select("row_id"), seed, list(steps), rate)
 
 
 def minibatch_gradient(spark: SparkSession, base_dir: str, run_id: int = 105, l2: float = 0.1,
-                       seed: int = SEED, rate: float = CONTRACT_RATE, step: int = 1) -> DataFrame:
+                       seed: int = SEED, rate: float = BATCH_RATE, step: int = 1) -> DataFrame:
     """Gradient over one repeatable batch, divided by the requested size ``rate * n``."""
     ex = _cached_examples(spark, base_dir)
     n, d = shape.collect_shape(ex)
@@ -74,7 +74,7 @@ def minibatch_gradient(spark: SparkSession, base_dir: str, run_id: int = 105, l2
     return gradients.gradient_table(batch, w, weight_vector(w), l2, "occurrence", rate * n, d)
 
 
-def minibatch_sample_engine(spark: SparkSession, base_dir: str, rate: float = CONTRACT_RATE) -> DataFrame:
+def minibatch_sample_engine(spark: SparkSession, base_dir: str, rate: float = BATCH_RATE) -> DataFrame:
     """``(row_id, draws)`` from Spark's own unseeded Poisson sampler."""
     ex = training_examples(spark, base_dir)
     return sampling.engine_draws(ex.select("row_id"), rate)
