@@ -95,13 +95,11 @@ def test_hash_of_known_key(spark):
 
 
 def test_bad_labels_fail(spark):
-    from tests.conftest import make_lines
     from clickfit.operators.scoring import check_labels
 
     df = spark.createDataFrame([(1, -1.0, [1], [1.0])], "row_id long, label double, indices array<int>, vals array<double>")
     with pytest.raises(Exception, match="label must be 0 or 1"):
         check_labels(df).collect()
-    assert make_lines  # the helper stays importable
 
 
 def test_empty_input_fails_clearly(spark):
