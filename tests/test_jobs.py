@@ -36,8 +36,17 @@ def draws(seed, step, row_id, ts):
     return sum(1 for t in ts if t <= h)
 
 
+def mean_loss(examples, w, b):
+    total = 0.0
+    for _, y, ix, xs in examples:
+        z = b + sum(x * (w[i] if i < len(w) else 0.0) for i, x in zip(ix, xs))
+        s = z if y == 0 else -z
+        total += max(s, 0.0) + math.log1p(math.exp(-abs(s)))
+    return total / len(examples)
+
+
 def brute_force(examples, *, steps=5, lr=0.1, l2=1e-4, penalty="occurrence", optimizer="gd",
-                batch=None, bias=0.0, seed=42, beta1=0.9, beta2=0.999, eps=1e-8):
+                batch=None, bias=0.0, seed=42, beta1=0.9, beta2=0.999, eps=1e-8, curve=None):
     d = max(max(ix) for _, _, ix, _ in examples if ix)
     w, m, v = np.zeros(d + 1), np.zeros(d + 1), np.zeros(d + 1)
     b = bias
@@ -71,6 +80,8 @@ def brute_force(examples, *, steps=5, lr=0.1, l2=1e-4, penalty="occurrence", opt
             u = (m / c1) / np.sqrt(v / c2 + eps)
             ub = (mb / c1) / math.sqrt(vb / c2 + eps)
         w, b = w - lr * u, b - lr * ub
+        if curve is not None:
+            curve.append(mean_loss(examples, w, b))
     present = sorted({i for _, _, ix, _ in examples for i in ix})
     return {**{i: w[i] for i in present}, -1: b}
 
@@ -127,3 +138,114 @@ def test_learning_curve_shape(spark, base):
     losses = [r["loss"] for r in rows]
     assert losses == sorted(losses, reverse=True)
     assert all(r["step_ms"] > 0 for r in rows)
+
+
+def test_learning_curves_equal_brute_force(spark, base, examples):
+    want = []
+    brute_force(examples, curve=want)
+    got = [r["loss"] for r in jobs.learning_curve(spark, base).orderBy("iteration").collect()]
+    assert got == pytest.approx(want, abs=1e-9)
+    want_ridge = []
+    brute_force(examples, penalty="ridge", curve=want_ridge)
+    got = [r["loss"] for r in jobs.keyed_learning_curve(spark, base).orderBy("iteration").collect()]
+    assert got == pytest.approx(want_ridge, abs=1e-9)
+
+
+def test_preset_benchmark_losses(spark, base, examples):
+    rows = jobs.preset_benchmark(spark, base).collect()
+    got = {(r["preset"], r["iteration"]): r["loss"] for r in rows}
+    prior = math.log(0.2) - math.log(0.8)
+    for preset, kw in [("gd", {}), ("keyed_gd", {"penalty": "ridge"}),
+                       ("minibatch", {"batch": 1024, "bias": prior}),
+                       ("adam", {"optimizer": "adam", "batch": 1024, "bias": prior})]:
+        want = []
+        brute_force(examples, steps=3, curve=want, **kw)
+        assert [got[(preset, i)] for i in (1, 2, 3)] == pytest.approx(want, abs=1e-9), preset
+    assert all(r["step_ms"] > 0 for r in rows)
+
+
+def test_grid_runs_equal_brute_force(spark, base, data_dir):
+    from clickfit.plans import ingest
+
+    holdout = [(r["row_id"], r["label"], list(r["indices"]), list(r["vals"]))
+               for r in ingest.training_examples(spark, base, "holdout_lines").collect()]
+    train = [(r["row_id"], r["label"], list(r["indices"]), list(r["vals"]))
+             for r in ingest.libsvm_examples(spark, base).collect()]
+    runs = {r["run_id"]: r.asDict() for r in spark.read.parquet(f"{base}/fit_runs.parquet").collect()}
+    got = {r["run_id"]: r.asDict() for r in jobs.grid_runs(spark, base).collect()}
+    assert set(got) == set(runs)
+    for rid, run in runs.items():
+        opt = (run["optimizer"] or "").strip().lower()
+        pen = (run["penalty"] or "occurrence").strip().lower()
+        bs = run["batch_size"]
+        ok = opt in ("gd", "momentum", "adam") and pen in ("occurrence", "ridge") and (bs is None or bs > 0)
+        assert got[rid]["valid"] == ok, rid
+        if not ok:
+            assert got[rid]["train_loss"] is None and got[rid]["holdout_loss"] is None
+            continue
+
+        def val(name, default):
+            v = run[name]
+            return default if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+        d = max(max(ix) for _, _, ix, _ in train if ix)
+        w = np.zeros(d + 1)
+        b = float(val("init_bias", 0.0))
+        if run["steps"]:
+            weights = brute_force(train, steps=run["steps"], lr=run["learning_rate"], l2=run["l2"],
+                                  penalty=pen, optimizer=opt, batch=bs, bias=b, seed=int(val("seed", 0)),
+                                  beta1=val("beta1", 0.9), beta2=val("beta2", 0.999), eps=val("epsilon", 1e-8))
+            b = weights.pop(-1)
+            for f, x in weights.items():
+                w[f] = x
+        assert got[rid]["train_loss"] == pytest.approx(mean_loss(train, w, b), abs=1e-9), rid
+        assert got[rid]["holdout_loss"] == pytest.approx(mean_loss(holdout, w, b), abs=1e-9), rid
+
+
+def test_every_line_is_blank_valid_or_set_aside(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from clickfit.plans import ingest
+    from clickfit.sources import lines as L
+    from clickfit.sources.tables import read
+
+    base = f"{data_dir}/sf0.01"
+    lines = read(spark, base, "svm_lines")
+    ids = lines.select("line_id").distinct()
+    blank = L.line_status(lines).filter(F.col("status") == L.BLANK).select("line_id").distinct()
+    valid = ingest.libsvm_examples(spark, base).select(F.col("row_id").alias("line_id"))
+    aside = ingest.libsvm_quarantine(spark, base)
+    assert aside.filter(F.col("reason").isNull() | (F.col("reason") == "")).count() == 0
+    parts = blank.unionByName(valid).unionByName(aside.select("line_id"))
+    assert parts.count() == ids.count() == parts.distinct().count()
+
+
+def test_engine_sampler_stays_within_bounds(spark, data_dir):
+    from clickfit.plans import gradients, ingest
+
+    base = f"{data_dir}/sf0.01"
+    n = ingest.libsvm_examples(spark, base).count()
+    rows = gradients.minibatch_sample_engine(spark, base).collect()
+    total = sum(r["draws"] for r in rows)
+    twice = sum(1 for r in rows if r["draws"] >= 2)
+    assert all(r["draws"] >= 1 for r in rows) and len({r["row_id"] for r in rows}) == len(rows)
+    assert abs(total - 0.1024 * n) <= 6 * math.sqrt(0.1024 * n)
+    assert abs(twice - 0.0049 * n) <= 6 * math.sqrt(0.0049 * n) + 1
+
+
+def test_learned_model_beats_the_click_rate(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from clickfit.plans import ingest
+
+    base = f"{data_dir}/sf0.01"
+    pred = jobs.learned_click_model(spark, base)
+    held = ingest.training_examples(spark, base, "holdout_lines").select("row_id", "label")
+    rate = ingest.libsvm_examples(spark, base).agg(F.avg("label")).first()[0]
+    joined = pred.join(held, "row_id")
+    assert joined.count() == held.count() == pred.count()
+    p, y = F.col("probability"), F.col("label")
+    got = joined.agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0]
+    hr = held.agg(F.avg("label")).first()[0]
+    base_loss = -(hr * math.log(rate) + (1 - hr) * math.log(1 - rate))
+    assert got <= 0.95 * base_loss
