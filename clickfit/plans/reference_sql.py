@@ -345,3 +345,13 @@ SELECT row_id, margin, 1 / (1 + exp(-margin)) AS probability FROM scored"""
 LOSS_BY_LANDING_DAY = "WITH" + _examples_cte("svm_lines") + "," + _model_cte(103) + "," + _scored("examples") + f"""
 SELECT CAST(landed_at AS DATE) AS landed_date, count(*) AS n_rows, avg({_LOSS_EXPR}) AS mean_logloss
 FROM scored GROUP BY CAST(landed_at AS DATE)"""
+
+KEYED_TABLE_REPORT = "WITH" + _KEYED_CTE + """,
+t_ids AS (SELECT DISTINCT row_id FROM targets),
+m_ids AS (SELECT row_id, row_id IN (SELECT row_id FROM usable_matrix) AS ok FROM sparse_rows)
+SELECT
+  (SELECT count(*) FROM t_ids WHERE row_id NOT IN (SELECT row_id FROM target_ids)) AS unusable_target_ids,
+  (SELECT count(*) FROM m_ids WHERE NOT ok) AS unusable_matrix_rows,
+  (SELECT count(*) FROM t_ids WHERE row_id NOT IN (SELECT row_id FROM m_ids))
+    + (SELECT count(*) FROM m_ids WHERE row_id NOT IN (SELECT row_id FROM t_ids)) AS unmatched_ids,
+  (SELECT count(*) FROM keyed) AS usable_rows"""

@@ -19,6 +19,7 @@ CASES = [
     (ingest.feature_counts, R.FEATURE_COUNTS, ["feature"]),
     (ingest.keyed_examples, R.KEYED_EXAMPLES, ["row_id"]),
     (ingest.keyed_shape, R.KEYED_SHAPE, []),
+    (ingest.keyed_report, R.KEYED_TABLE_REPORT, []),
     (ingest.copartitioned_join, R.KEYED_EXAMPLES, ["row_id"]),
     (scoring.margins, R.MATRIX_MARGINS, ["row_id"]),
     (scoring.predict_proba, R.CLICK_PROBABILITIES, ["row_id"]),
