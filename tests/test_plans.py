@@ -49,3 +49,17 @@ def test_laid_out_keyed_join_reads_the_cached_layouts(spark):
     top = plan_text(joined).split("InMemoryRelation")[0]
     assert "SortMergeJoin" in top
     assert "Exchange" not in top and "Broadcast" not in top and "Sort [" not in top
+
+
+def test_gradient_pass_has_one_shuffle_of_partial_sums(spark, golden):
+    import numpy as np
+
+    from clickfit.operators.gradients import gradient_partials
+    from clickfit.operators.model import WeightVector
+
+    wv = WeightVector(np.array([1, 2, 3, 4]), np.zeros(4), 0.0)
+    partials = gradient_partials(golden, wv, 0.1)
+    partials.collect()
+    top = plan_text(partials).split("InMemoryRelation")[0]
+    assert top.count("Exchange hashpartitioning(feature") == 1
+    assert "MapInArrow" in top and "Broadcast" not in top
