@@ -160,3 +160,16 @@ def test_restartable_run_over_the_broadcast_limit(spark, golden, tmp_path):
     assert [got[f] for f in (1, 2, 3, 4)] == pytest.approx(w, abs=1e-9)
     assert got[-1] == pytest.approx(b, abs=1e-9)
     assert rest.history[0]["loss"] == pytest.approx(losses[2], abs=1e-9)
+
+
+def test_equivalences(spark, golden):
+    from dataclasses import replace
+
+    base = FitConfig(learning_rate=0.5, l2=0.0, steps=3)
+    occ = fit(golden, base)
+    ridge = fit(golden, replace(base, penalty="ridge"))
+    assert occ.state.w == pytest.approx(ridge.state.w, abs=1e-12)   # the penalties agree at lambda 0
+    gd = fit(golden, replace(base, l2=0.1))
+    momentum0 = fit(golden, replace(base, l2=0.1, optimizer="momentum", beta1=0.0))
+    assert gd.state.w == pytest.approx(momentum0.state.w, abs=1e-12)  # momentum with beta 0 is plain descent
+    assert gd.state.b == pytest.approx(momentum0.state.b, abs=1e-12)
