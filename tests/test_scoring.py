@@ -92,3 +92,31 @@ def test_terms_strategy_gradient_matches(spark, golden):
         got = as_dict(gradients.gradient_table(golden, w, vector(), 0.1, pen, 5, 4, strategy="terms"))
         for k, v in want.items():
             assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_gradients_are_derivatives_of_their_objectives(spark, golden):
+    """Occurrence: mean loss + l2/(2n) sum c_j w_j^2; ridge: mean loss + l2/(2n) sum w_j^2."""
+    from clickfit.plans.training import TrainState, mean_loss_of
+
+    feats = np.array([0, 1, 2, 3, 4])
+    w0 = np.array([GOLDEN_WEIGHTS[f] for f in feats])
+    b0, l2, n = GOLDEN_WEIGHTS[-1], 0.1, 5
+    counts = np.array([0, 2, 2, 3, 2])          # stored entries per feature in the five rows
+
+    def objective(w, b, penalty):
+        st = TrainState(feats, w, np.zeros(5), np.zeros(5), b)
+        reg = counts * w * w if penalty == "occurrence" else w * w
+        return mean_loss_of(st, golden)[0] + l2 / (2 * n) * reg.sum()
+
+    w_tab = weights_table(spark)
+    for penalty in ("occurrence", "ridge"):
+        g = as_dict(gradients.gradient_table(golden, w_tab, vector(), l2, penalty, n, 4, all_features_to=4))
+        h = 1e-5
+        for j in (1, 2, 3, 4):
+            up, down = w0.copy(), w0.copy()
+            up[j] += h
+            down[j] -= h
+            numeric = (objective(up, b0, penalty) - objective(down, b0, penalty)) / (2 * h)
+            assert g[j] == pytest.approx(numeric, abs=1e-7), (penalty, j)
+        numeric_b = (objective(w0, b0 + h, penalty) - objective(w0, b0 - h, penalty)) / (2 * h)
+        assert g[-1] == pytest.approx(numeric_b, abs=1e-7)
