@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ def slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Itera
     """Cut ``batch`` into runs of rows that hold about ``most`` bytes in ``column``."""
     if not batch.num_rows:
         return
-    sizes = np.asarray(batch.column(column).fill_null("").cast(pa.large_binary()).value_lengths())
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     part = np.cumsum(sizes) // most
     edges = np.flatnonzero(np.diff(part)) + 1
     for a, b in zip([0, *edges], [*edges, batch.num_rows], strict=True):
@@ -58,6 +59,11 @@ def id_field(docs: DataFrame, id_col: str = "doc_id") -> T.StructField:
     return T.StructField(id_col, docs.schema[id_col].dataType, True)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with its columns named by place, so that added columns can't clash with them."""
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+
+
 def documents(spark, base_dir: str) -> DataFrame:
     """The stored table of documents."""
     return spark.read.parquet(table_path(base_dir, "documents"))
