@@ -7,6 +7,8 @@ in such sequences and in repeated lines.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,8 +72,11 @@ def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     return np.cumsum(change[:n]) > 0
 
 
-def measure(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Counts and repetition measures of whole texts, all texts of a slice at once."""
+def measure(texts: pa.Array, lengths: Iterable[int] = tuple(REPEAT_LIMITS)) -> dict[str, np.ndarray]:
+    """Counts and repetition measures of whole texts, all texts of a slice at once.
+
+    ``lengths`` are the numbers of words whose repeated sequences are measured.
+    """
     data, offsets = text_bytes(texts)
     starts, ends, edges = word_edges(data, offsets)
     n, n_texts = len(starts), len(offsets) - 1
@@ -80,7 +85,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     owner = np.repeat(np.arange(n_texts), np.diff(edges))
     words = word_hashes(data, starts, ends) + mix(owner.astype(np.uint64) + np.uint64(1))  # equal only within a text
     out = {"n_words": np.diff(edges), "word_chars": sums(chars, edges), "n_symbols": sums(_among(SYMBOLS)[data], offsets), "n_marks": sums(_among(MARKS)[data], offsets)}
-    for size in REPEAT_LIMITS:
+    for size in lengths:
         places = np.arange(max(0, n - size + 1))
         places = places[owner[places] == owner[places + size - 1]] if len(places) else places
         grams = gram_hashes(words, size)[places]
