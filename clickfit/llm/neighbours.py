@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from clickfit.session import ship_package, table_path
 
-#: Pivots, drawn from the distinct vectors among the first rows by a hash of the id.
-PIVOTS, DRAWN = 256, 2048
+#: Pivots, the first rows by a hash of the id from which they are drawn, and the cosine that two may not reach.
+PIVOTS, DRAWN, APART = 256, 2048, 0.8
 
 #: Nearest pivots that describe a vector.
 RANKED = 64
@@ -55,13 +55,16 @@ def units(column: pa.Array) -> np.ndarray:
 
 
 def draw_pivots(rows: DataFrame) -> np.ndarray:
-    """Up to :data:`PIVOTS` distinct unit vectors."""
+    """Up to :data:`PIVOTS` unit vectors, none close to another: a common vector makes one pivot."""
     drawn = rows.orderBy(F.xxhash64("id"), "id").limit(DRAWN).toArrow().combine_chunks()
     if not drawn.num_rows:
         return np.zeros((0, 1))
     x = units(drawn["v"].combine_chunks())
-    _, first = np.unique(x.round(12), axis=0, return_index=True)
-    return x[np.sort(first)[:PIVOTS]]
+    near, chosen = np.full(len(x), -1.0), []
+    while len(chosen) < PIVOTS and (free := np.flatnonzero(near < APART)).size:
+        chosen.append(free[0])
+        near = np.maximum(near, x @ x[free[0]])
+    return x[chosen]
 
 
 def pivot_weights(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
