@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 from clickfit.llm.batches import gram_hashes, id_and_text, map_batches
 from clickfit.session import ensure_checkpoint_dir, ship_package
 
-#: Windows that travel in one piece at most.
-LONGEST_RUN = 64
+#: Bits of a gram's hash that give way to its place while the least is sought.
+PLACE_BITS = np.uint64((1 << 20) - 1)
 
 #: Bytes of pieces that a shard's index holds, about; the pieces of one anchor stay together.
 SHARD_BYTES = 1 << 19
@@ -84,7 +84,11 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(s: Symbols, window: int, gram: int) -> Runs:
-    """All windows of the texts, in runs of neighbours with the same anchor."""
+    """All windows of the texts, in runs of neighbours with the same anchor.
+
+    Anchors are told apart by place too: a text that repeats itself from one window
+    to the next has as many runs.
+    """
     sizes = np.maximum(np.diff(s.edges) - window + 1, 0)
     total = int(sizes.sum())
     if not total:
@@ -92,13 +96,15 @@ def anchored_runs(s: Symbols, window: int, gram: int) -> Runs:
         return Runs(none, none, none, none)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     at = np.arange(total) + np.repeat(s.edges[:-1] - (np.cumsum(sizes) - sizes), sizes)
-    least = sliding_least(gram_hashes(s.hashes, gram), window - gram + 1)[at]
+    grams = gram_hashes(s.hashes, gram)
+    place = np.arange(len(grams), dtype=np.uint64) & PLACE_BITS
+    least = sliding_least((grams & ~PLACE_BITS) | place, window - gram + 1)[at]
     new = np.ones(total, bool)
     new[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
     begin = np.flatnonzero(new)
-    within = np.arange(total) - np.repeat(begin, np.diff(np.append(begin, total)))
-    begin = np.flatnonzero(within % LONGEST_RUN == 0)
-    return Runs(owner[begin], at[begin], np.diff(np.append(begin, total)), least[begin].view(np.int64))
+    first = at[begin]
+    chosen = first + ((least[begin] - first.astype(np.uint64)) & PLACE_BITS).astype(np.int64)
+    return Runs(owner[begin], first, np.diff(np.append(begin, total)), grams[chosen].view(np.int64))
 
 
 def _among(runs: Runs, anchors: pa.Array) -> np.ndarray:
