@@ -134,9 +134,14 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def byte_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit code for each byte."""
+    return _BYTE_CODES[data]
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes."""
-    return range_hashes(_BYTE_CODES[data], starts, ends)
+    return range_hashes(byte_hashes(data), starts, ends)
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
