@@ -59,6 +59,12 @@ def id_field(docs: DataFrame, id_col: str = "doc_id") -> T.StructField:
     return T.StructField(id_col, docs.schema[id_col].dataType, True)
 
 
+def drawn(rows: DataFrame, about: int, *key: str) -> DataFrame:
+    """About so many of ``rows``, chosen by a hash of ``key`` and so the same in every run."""
+    share = about / max(rows.count(), about)
+    return rows.where(F.shiftrightunsigned(F.xxhash64(*key), 1) <= int(share * ((1 << 63) - 1)))
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with its columns named by place, so that added columns can't clash with them."""
     return df.toDF(*(f"c{i}" for i in range(len(df.columns))))

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickfit.llm.batches import drawn
 from clickfit.session import ship_package, table_path
 
-#: Pivots, the first rows by a hash of the id from which they are drawn, and the cosine that two may not reach.
+#: Pivots, the number of rows from which they are drawn, about, and the cosine that two may not reach.
 PIVOTS, DRAWN, APART = 256, 2048, 0.8
 
 #: Nearest pivots that describe a vector.
@@ -56,10 +57,10 @@ def units(column: pa.Array) -> np.ndarray:
 
 def draw_pivots(rows: DataFrame) -> np.ndarray:
     """Up to :data:`PIVOTS` unit vectors, none close to another: a common vector makes one pivot."""
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(DRAWN).toArrow().combine_chunks()
-    if not drawn.num_rows:
+    found = drawn(rows, DRAWN, "id").orderBy("id").toArrow().combine_chunks()
+    if not found.num_rows:
         return np.zeros((0, 1))
-    x = units(drawn["v"].combine_chunks())
+    x = units(found["v"].combine_chunks())
     near, chosen = np.full(len(x), -1.0), []
     while len(chosen) < PIVOTS and (free := np.flatnonzero(near < APART)).size:
         chosen.append(free[0])

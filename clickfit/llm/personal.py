@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfit.llm.batches import documents, id_and_text
+from clickfit.llm.batches import documents, drawn, id_and_text
 from clickfit.llm.spans import Span, find_spans, mask_spans, span_digests, touches
 
 KINDS = ("email", "ip", "card", "phone")
@@ -228,15 +228,14 @@ def personal_spans(texts: list[str], field: Field) -> list[list[Span]]:
     return out
 
 
-#: Texts from which the random field learns.
+#: Texts from which the random field learns, about.
 TRAINING_TEXTS = 1000
 
 
 def learn_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = TRAINING_TEXTS) -> Field:
-    """Fit the random field to the pattern labels of a fixed draw of ``texts`` texts that hold digits or at signs."""
+    """Fit the random field to the pattern labels of a fixed draw of about ``texts`` texts that hold digits or at signs."""
     rows = id_and_text(docs, id_col, text_col).where(F.col("text").rlike("[@0-9]") & (F.length("text") < 20_000))
-    drawn = rows.orderBy(F.xxhash64("text"), id_col).limit(texts).select("text").collect()
-    return fit_field([r.text for r in drawn])
+    return fit_field(sorted(r.text for r in drawn(rows, texts, id_col, "text").select("text").collect()))
 
 
 def find_personal(docs: DataFrame, field: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfit.llm import byte_bpe, mixing, personal, repetition
+from clickfit.llm import byte_bpe, mixing, near_duplicates, personal, repetition
 from clickfit.llm.batches import documents
 from clickfit.session import new_work_dir
 
@@ -29,6 +29,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return repetition.keep_good(docs)
 
 
+def unlike_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies, the one with the smallest id."""
+    return near_duplicates.keep_one(docs)
+
+
 def without_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
     return with_length(personal.mask_personal(docs, personal.learn_field(docs)))
@@ -47,6 +52,7 @@ def encoded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 STAGES: list[tuple[str, Stage]] = [
     ("quality rules", good_documents),
+    ("near duplicates", unlike_documents),
     ("personal data", without_personal_data),
     ("mixing sources", mixed),
     ("token ids", encoded),
