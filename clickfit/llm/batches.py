@@ -61,8 +61,8 @@ def id_field(docs: DataFrame, id_col: str = "doc_id") -> T.StructField:
 
 def drawn(rows: DataFrame, about: int, *key: str) -> DataFrame:
     """About so many of ``rows``, chosen by a hash of ``key`` and so the same in every run."""
-    share = about / max(rows.count(), about)
-    return rows.where(F.shiftrightunsigned(F.xxhash64(*key), 1) <= int(share * ((1 << 63) - 1)))
+    limit = (about << 32) // max(rows.count(), about)
+    return rows.where(F.shiftrightunsigned(F.xxhash64(*key), 32) < limit)
 
 
 def numbered(df: DataFrame) -> DataFrame:
