@@ -34,14 +34,17 @@ def slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Itera
         yield batch.slice(a, b - a)
 
 
-def map_batches(df: DataFrame, kernel: Kernel, schema: T.StructType, sliced_by: int = 1) -> DataFrame:
-    """Apply ``kernel`` to slices of ``df``; it returns the columns of ``schema`` by name."""
+def map_batches(df: DataFrame, kernel: Kernel, schema: T.StructType, sliced_by: int = 1, most: int = SLICE_BYTES) -> DataFrame:
+    """Apply ``kernel`` to slices of ``df``; it returns the columns of ``schema`` by name.
+
+    A slice has about ``most`` bytes in column number ``sliced_by``.
+    """
     ship_package(df.sparkSession)
     target = to_arrow_schema(schema)
 
     def run(stream):
         for batch in stream:
-            for piece in slices(batch, sliced_by):
+            for piece in slices(batch, sliced_by, most):
                 out = kernel(piece)
                 arrays = [x if isinstance(x := out[f.name], pa.Array) else pa.array(x, f.type) for f in target]
                 yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(arrays, target, strict=True)], schema=target)

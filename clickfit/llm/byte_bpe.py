@@ -60,6 +60,9 @@ LONG_WORD = 256
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
+#: Bytes of text whose new words are merged together: every query has a fixed cost.
+TEXT_AT_ONCE = 4 << 20
+
 #: Words that one query merges at most.
 WORDS_AT_ONCE = 100_000
 
@@ -115,7 +118,7 @@ class Merger:
             place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             rows = {"w": np.repeat(np.arange(len(part), dtype=np.int32), sizes), "p": place.astype(np.int32), "t": self.single[data]}
             self.db.register("symbols", pa.table(rows))
-            found = self.db.execute(MERGE_WORDS).to_arrow_table().combine_chunks()
+            found = self.db.sql(MERGE_WORDS).to_arrow_table().combine_chunks()
             self.db.unregister("symbols")
             ids, pieces = found["ids"].combine_chunks(), found["pieces"].combine_chunks()
             packed = np.asarray(ids.values, np.int32).tobytes()
@@ -209,7 +212,7 @@ def encode_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
         return {id_col: batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends), ids), "decoded": [b for _, b in pairs]}
 
     schema = T.StructType([id_field(docs, id_col), T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
-    return map_batches(id_and_text(docs, id_col, text_col), kernel, schema)
+    return map_batches(id_and_text(docs, id_col, text_col), kernel, schema, most=TEXT_AT_ONCE)
 
 
 def vocabulary_path() -> str:
