@@ -82,7 +82,7 @@ class Merger:
 
         self.ranks = ranks
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.blank_end = regex.compile(f"[{BLANK}]$").search
+        self.blanks = {c for c in map(chr, range(0x3001)) if regex.match(f"[{BLANK}]", c)}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pieces = {i: t for t, i in ranks.items()}
         pairs = [
@@ -143,7 +143,7 @@ class Merger:
             self.chunks.clear()
         parts = [text.split(" ") for text in texts]
         new = set().union(*(x[1:] for x in parts)).difference(self.chunks)
-        split = {c: None if not c or self.blank_end(c) else self.split(" " + c) for c in new}
+        split = {c: self._words(c) for c in new}
         heads = [self.split(x[0]) for x in parts]
         self.learn({w for words in split.values() if words for w in words} | {w for words in heads for w in words})
         for chunk, words in split.items():
@@ -151,7 +151,7 @@ class Merger:
         out = []
         for text, pieces, head in zip(texts, parts, heads, strict=True):
             found = [self.chunks[c] for c in pieces[1:]]
-            if None in found or (found and self.blank_end(pieces[0])):
+            if None in found or (found and pieces[0][-1:] in self.blanks):
                 words = self.split(text)
                 self.learn(set(words))
                 out.append(self._joined(words))
@@ -161,6 +161,17 @@ class Merger:
                 out.append((b"".join([x[0] for x in found]), b"".join([x[1] for x in found])))
         return out
 
+    def _words(self, chunk: str) -> list[str] | None:
+        """Words of a chunk with the space before it; None if white space joins the chunk to a neighbour.
+
+        Most chunks are letters, perhaps with one mark after them, and need no pattern.
+        """
+        if chunk.isalpha():
+            return [" " + chunk]
+        if chunk[-1:] in ".,;:!?" and chunk[:-1].isalpha():
+            return [" " + chunk[:-1], chunk[-1]]
+        return None if not chunk or chunk[-1] in self.blanks else self.split(" " + chunk)
+
     def _joined(self, words: list[str]) -> tuple[bytes, bytes]:
         if len(words) == 1:
             return self.words[words[0]]
