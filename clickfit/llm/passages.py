@@ -8,7 +8,7 @@ anchor and travel together as one piece of text.
 1. Anchors are counted over the corpus; only those that occur twice or more matter.
 2. The pieces of such anchors are cut from the texts.  Equal pieces are merged, with
    their number and the earliest place, and sorted into shards by anchor.
-3. Within a shard an index of its pieces tells which windows stay.
+3. Within a shard an index of the pieces whose anchors have several tells which windows stay.
 4. Each document loses the windows of shared anchors that were not told to stay.
 """
 
@@ -54,6 +54,14 @@ class Rule(ABC):
     @abstractmethod
     def symbols(self, texts: pa.Array) -> Symbols: ...
 
+    @abstractmethod
+    def windows(self, piece: bytes) -> int:
+        """Number of windows in a piece."""
+
+    @abstractmethod
+    def alone(self, count: int) -> bool:
+        """Whether the windows of a piece stay if no other piece has its anchor; it occurs ``count`` times."""
+
     @abstractmethod
     def staying(self, pieces: list[bytes], counts: np.ndarray, documents: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
         """For each distinct piece, which windows stay at the piece's earliest place.
@@ -244,7 +252,13 @@ def _stays(rows: pa.Table, rule: Rule) -> pa.RecordBatch:
     code = np.asarray(ids.dictionary_encode().indices.fill_null(-1))
     documents = np.concatenate([[0], np.cumsum((code[1:] != code[:-1]) | (version[1:] != version[:-1]))])
     places = rows["place"].to_numpy()
-    flags = rule.staying(rows["piece"].to_pylist(), rows["n"].to_numpy(), documents, places)
+    pieces, counts, anchor = rows["piece"].to_pylist(), rows["n"].to_numpy(), rows["anchor"].to_numpy()
+    _, code, size = np.unique(anchor, return_inverse=True, return_counts=True)
+    flags = [None if rivals > 1 else np.full(rule.windows(p), rule.alone(n)) for p, n, rivals in zip(pieces, counts, size[code], strict=True)]
+    rest = np.flatnonzero(size[code] > 1)  # only these need an index
+    if len(rest):
+        for i, own in zip(rest, rule.staying([pieces[i] for i in rest], counts[rest], documents[rest], places[rest]), strict=True):
+            flags[i] = own
     sizes = np.array([len(f) for f in flags])
     flat = np.concatenate([np.append(f, False) for f in flags]).astype(np.int8)
     change = np.diff(np.concatenate([[0], flat]))

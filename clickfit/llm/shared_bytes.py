@@ -85,6 +85,12 @@ class RepeatedBytes(Rule):
         places = np.arange(len(data) + 1)
         return Symbols(byte_hashes(data), offsets, data, places[:-1], places[1:])
 
+    def windows(self, piece):
+        return len(piece) - self.window + 1
+
+    def alone(self, count):
+        return True
+
     def staying(self, pieces, counts, documents, places):
         sizes = np.array([len(p) for p in pieces])
         begin = np.cumsum(sizes + 1) - sizes - 1

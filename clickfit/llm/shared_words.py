@@ -103,6 +103,12 @@ class RepeatedWords(Rule):
         spaced[word] = data[np.cumsum(inside[:-1]) > 0]
         return Symbols(hashes, edges, spaced, stops - sizes, stops)
 
+    def windows(self, piece):
+        return piece.count(b" ") + 2 - self.window
+
+    def alone(self, count):
+        return count == 1
+
     def staying(self, pieces, counts, documents, places):
         automaton, split = Automaton(), [p.split(b" ") for p in pieces]
         for words, times in zip(split, counts.tolist(), strict=True):
