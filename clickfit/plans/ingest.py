@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from clickfit.operators import keyed, ordinals, shape
+from clickfit.session import new_work_dir
 from clickfit.sources import lines as L
 from clickfit.sources.tables import read
 
@@ -72,8 +73,15 @@ def keyed_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def libsvm_keyed_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed label and matrix tables, shown as their join on ``row_id``."""
-    labels, matrix = keyed_tables(read(spark, base_dir, "svm_lines"))
+    """Write the keyed label and matrix tables, and show them as their join on ``row_id``.
+
+    Both are Parquet folders, ``labels`` and ``matrix``, in a new folder under
+    the session's checkpoint folder.
+    """
+    folder = new_work_dir(spark, "keyed")
+    for name, table in zip(("labels", "matrix"), keyed_tables(read(spark, base_dir, "svm_lines")), strict=True):
+        table.write.parquet(f"{folder}/{name}")
+    labels, matrix = (spark.read.parquet(f"{folder}/{name}") for name in ("labels", "matrix"))
     return labels.join(matrix, "row_id", "inner").select("row_id", "label", "indices", "vals")
 
 

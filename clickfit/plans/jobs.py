@@ -222,7 +222,7 @@ def config_from_run(run: dict) -> FitConfig | None:
     null betas 0.9 and 0.999, null epsilon 1e-8.
     """
     opt = (run.get("optimizer") or "").strip().lower()
-    pen = (run.get("penalty") or "occurrence").strip().lower()
+    pen = "occurrence" if run.get("penalty") is None else run["penalty"].strip().lower()
     bs = run.get("batch_size")
     if opt not in ("gd", "momentum", "adam") or pen not in ("occurrence", "ridge"):
         return None
