@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from clickfit.functions.loss import log_loss, probability
 from clickfit.operators import kernels
 from clickfit.operators.model import BIAS, WeightVector
-from clickfit.operators.scoring import score
+from clickfit.operators.scoring import broadcastable, score
 
 PENALTIES = ("occurrence", "ridge")
 
@@ -84,41 +84,34 @@ def gradient_partials(examples: DataFrame, wv: WeightVector, l2: float = 0.0,
     )
 
 
-def gradient_terms_summed(examples: DataFrame, wv: WeightVector, with_loss: bool = False,
-                          broadcast=None) -> DataFrame:
+def gradient_terms_summed(examples: DataFrame, model, with_loss: bool = False) -> DataFrame:
     """Per-feature sums by exploding the entries: ``(feature, value, entries)``.
 
-    Margins come from the scoring kernel; the entries are then exploded
-    in generated JVM code and summed by ``groupBy('feature')`` with a
-    map-side partial aggregate, as a sum of per-entry terms by key.
+    Margins come from :func:`score`, which joins models too large to broadcast.
+    Each row's arrays get an entry of value 1 for the bias at -1 (and one
+    holding the row's loss at -2), so one pass gives all sums: exploded in
+    generated JVM code, combined map-side, then merged by ``groupBy('feature')``.
     ``value`` is ``sum k*r*x`` (no penalty: the per-entry penalty is
-    ``lambda * w_j`` times ``entries``, added by the caller), the bias
-    row at -1 holds ``sum k*r``, and the row at -2 the loss sum and the
-    number of rows counted with their draws.
+    ``lambda * w_j`` times ``entries``, added by the caller).
     """
     keep = ["label", "indices", "vals"] + (["draws"] if "draws" in examples.columns else [])
-    scored = score(examples, broadcast if broadcast is not None else wv, keep=keep)
+    scored = score(examples, model, keep=keep)
     k = F.col("draws").cast("double") if "draws" in examples.columns else F.lit(1.0)
-    rows = scored.select("indices", "vals", k.alias("k"),
-                         (k * (probability("margin") - F.col("label"))).alias("kr"),
-                         (log_loss("label", "margin") if with_loss else F.lit(0.0)).alias("loss"))
-    per_feature = rows.select(
-        "k", "kr", F.inline(F.arrays_zip(F.col("indices").alias("feature"), F.col("vals").alias("x")))
-    ).groupBy("feature").agg(
-        F.sum(F.col("kr") * F.col("x")).alias("value"), F.sum("k").cast("long").alias("entries")
+    extra = [(BIAS, F.lit(1.0))] + ([(kernels.ROWS_KEY, log_loss("label", "margin"))] if with_loss else [])
+    rows = scored.select(
+        k.alias("k"), (k * (probability("margin") - F.col("label"))).alias("kr"),
+        F.concat(F.array(*[F.lit(f) for f, _ in extra]), "indices").alias("indices"),
+        F.concat(F.array(*[x for _, x in extra]), "vals").alias("vals"),
     )
-    totals = rows.agg(F.sum("kr").alias("bias"), F.sum("loss").alias("loss"), F.sum("k").cast("long").alias("n"))
-    extra = totals.select(F.explode(F.array(
-        F.struct(F.lit(BIAS).alias("feature"), F.col("bias").alias("value"), F.col("n").alias("entries")),
-        F.struct(F.lit(kernels.ROWS_KEY).alias("feature"), F.col("loss").alias("value"), F.col("n").alias("entries")),
-    )).alias("t")).select("t.*")
-    return per_feature.select(F.col("feature").cast("int").alias("feature"), "value", "entries").unionByName(
-        extra.select(F.col("feature").cast("int").alias("feature"), F.coalesce("value", F.lit(0.0)).alias("value"),
-                     F.coalesce("entries", F.lit(0)).cast("long").alias("entries"))
+    term = F.when(F.col("feature") == kernels.ROWS_KEY, F.col("x")).otherwise(F.col("kr") * F.col("x"))
+    return rows.select(
+        "k", "kr", F.inline(F.arrays_zip(F.col("indices").alias("feature"), F.col("vals").alias("x")))
+    ).groupBy(F.col("feature").cast("int").alias("feature")).agg(
+        F.sum(term).alias("value"), F.sum("k").cast("long").alias("entries")
     )
 
 
-def gradient_table(examples: DataFrame, weights: DataFrame, wv: WeightVector, l2: float,
+def gradient_table(examples: DataFrame, weights: DataFrame, l2: float,
                    penalty: str = "occurrence", denominator: float | None = None,
                    max_index: int | None = None, all_features_to: int | None = None,
                    strategy: str = "partial") -> DataFrame:
@@ -129,14 +122,16 @@ def gradient_table(examples: DataFrame, weights: DataFrame, wv: WeightVector, l2
     row, ``lambda * w_j / n`` for features without entries; stored
     weights beyond ``D`` are ignored.  ``strategy`` is ``partial``
     (partition-local accumulation in the kernel) or ``terms`` (exploded
-    per-entry terms summed by key); both give the same values.
+    per-entry terms summed by key); both give the same values.  A model
+    too large to broadcast takes ``terms``, with margins from a join.
     """
     penalty = check_penalty(penalty)
     if denominator is None:
         denominator = float(examples.count())
     denominator = float(denominator)
-    if strategy == "terms":
-        partials = gradient_terms_summed(examples, wv)
+    model = broadcastable(weights)
+    if strategy == "terms" or isinstance(model, DataFrame):
+        partials = gradient_terms_summed(examples, model)
         if penalty == "occurrence" and l2:
             w = weights.filter(F.col("feature") >= 0).select("feature", "weight")
             partials = partials.join(w, "feature", "left").select(
@@ -146,17 +141,15 @@ def gradient_table(examples: DataFrame, weights: DataFrame, wv: WeightVector, l2
                 "entries",
             )
     else:
-        partials = gradient_partials(examples, wv, l2, penalty, max_index)
+        partials = gradient_partials(examples, model, l2, penalty, max_index)
     body = partials.filter(F.col("feature") != kernels.ROWS_KEY).select("feature", "value")
     if penalty == "ridge":
         w = weights.filter(F.col("feature") >= 0).select("feature", "weight")
         if all_features_to is not None:
-            feats = examples.sparkSession.range(0, all_features_to + 1).select(
+            feats = examples.sparkSession.range(BIAS, all_features_to + 1).select(
                 F.col("id").cast("int").alias("feature")
             )
-            body = feats.join(body, "feature", "left").unionByName(
-                body.filter(F.col("feature") == BIAS)
-            )
+            body = feats.join(body, "feature", "left")
         body = body.join(w, "feature", "left").select(
             "feature",
             (F.coalesce(F.col("value"), F.lit(0.0))
@@ -169,35 +162,22 @@ def gradient_table(examples: DataFrame, weights: DataFrame, wv: WeightVector, l2
     )
 
 
-def gradient_terms(examples: DataFrame, wv: WeightVector, l2: float, n_rows: float) -> DataFrame:
+def gradient_terms(examples: DataFrame, weights: DataFrame, l2: float, n_rows: float) -> DataFrame:
     """One row per stored entry, ``(r*x + l2*w)/n``, and one bias row ``r/n`` per example."""
-    scored = score(examples, wv, keep=["row_id", "label", "indices", "vals"])
-    with_r = scored.withColumn("r", probability("margin") - F.col("label"))
-    # The weights table has the checked size of the broadcast model.
-    w_tab = _weights_table(examples.sparkSession, wv)
-    entries = with_r.select(
-        "row_id", "r",
-        F.inline(F.arrays_zip(F.col("indices").alias("feature"), F.col("vals").alias("x"))),
-    )
-    per_entry = entries.join(F.broadcast(w_tab), "feature", "left").select(
-        "row_id", "feature",
-        (F.col("r") * F.col("x") + F.lit(l2) * F.coalesce(F.col("weight"), F.lit(0.0))).alias("t"),
-    )
-    bias_rows = with_r.select("row_id", F.lit(BIAS).cast("int").alias("feature"), F.col("r").alias("t"))
-    return per_entry.unionByName(bias_rows).select(
+    scored = score(examples, weights, keep=["row_id", "label", "indices", "vals"])
+    entries = scored.select(
+        "row_id", (probability("margin") - F.col("label")).alias("r"),
+        F.concat(F.array(F.lit(BIAS)), "indices").alias("indices"),
+        F.concat(F.array(F.lit(1.0)), "vals").alias("vals"),
+    ).select("row_id", "r", F.inline(F.arrays_zip(F.col("indices").alias("feature"), F.col("vals").alias("x"))))
+    penalised = weights.filter(F.col("feature") != BIAS).select("feature", "weight")
+    return entries.join(penalised, "feature", "left").select(
         "row_id", F.col("feature").cast("int").alias("feature"),
-        (F.col("t") / F.lit(float(n_rows))).alias("term"),
+        ((F.col("r") * F.col("x") + F.lit(l2) * F.coalesce(F.col("weight"), F.lit(0.0)))
+         / F.lit(float(n_rows))).alias("term"),
     )
 
 
-def _weights_table(spark, wv: WeightVector) -> DataFrame:
-    import pandas as pd
-
-    pdf = pd.DataFrame({"feature": wv.features.astype("int32"), "weight": wv.weights})
-    schema = T.StructType([T.StructField("feature", T.IntegerType()), T.StructField("weight", T.DoubleType())])
-    return spark.createDataFrame(pdf, schema=schema)
-
-
 def transpose_matvec(matrix: DataFrame, vector: DataFrame, value_col: str = "residual") -> DataFrame:
     """``sum_i x_ij * d_i`` per feature: the transposed matrix times a row vector.
 
@@ -215,11 +195,7 @@ def transpose_matvec(matrix: DataFrame, vector: DataFrame, value_col: str = "res
 
 def gradient_by_join(examples: DataFrame, weights: DataFrame, l2: float,
                      penalty: str = "occurrence", n_rows: float | None = None) -> DataFrame:
-    """The full-batch gradient with joins and aggregates only (no Python).
-
-    Used to cross-check the partial-sum path and for models whose weights
-    table is too large to broadcast: every step is a DataFrame join.
-    """
+    """The full-batch gradient with joins and aggregates only (no Python), as a cross-check."""
     penalty = check_penalty(penalty)
     got = weights.filter(F.col("feature") == BIAS).agg(F.sum("weight")).first()
     bias = float(got[0]) if got and got[0] is not None else 0.0
@@ -241,16 +217,13 @@ def gradient_by_join(examples: DataFrame, weights: DataFrame, l2: float,
         )
     )
     feat = (
-        entries.join(rows, "row_id").join(w, "feature", "left")
+        entries.join(rows, "row_id")
         .groupBy("feature")
-        .agg(
-            F.sum(F.col("r") * F.col("x")).alias("rx"),
-            F.count(F.lit(1)).alias("c"),
-            F.first(F.coalesce(F.col("weight"), F.lit(0.0))).alias("w"),
-        )
+        .agg(F.sum(F.col("r") * F.col("x")).alias("rx"), F.count(F.lit(1)).alias("c"))
+        .join(w.withColumnRenamed("weight", "w"), "feature", "left")
         .select(
             "feature",
-            (F.col("rx") + F.lit(l2) * F.col("w")
+            (F.col("rx") + F.lit(l2) * F.coalesce(F.col("w"), F.lit(0.0))
              * (F.col("c") if penalty == "occurrence" else F.lit(1.0))).alias("value"),
         )
     )

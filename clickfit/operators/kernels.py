@@ -60,8 +60,16 @@ def score_partition(batches: Iterator[pa.RecordBatch], wv: WeightVector,
         yield pa.RecordBatch.from_arrays(cols, names=keep + ["margin"])
 
 
+# Partial sums held apart, beyond twice the distinct features, before they are merged.
+FOLD_AT = 1 << 18
+
+
 class _FeatureSums:
-    """Sums and entry counts per feature, dense when the range is small."""
+    """Sums and entry counts per feature, dense when the range is small.
+
+    Otherwise each batch adds a sparse part, and parts are merged as they pile
+    up, so that memory follows the distinct features and not the rows.
+    """
 
     def __init__(self, dense_size: int | None):
         self.dense_size = dense_size
@@ -70,6 +78,7 @@ class _FeatureSums:
             self.counts = np.zeros(dense_size, dtype=np.int64)
         else:
             self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+            self.held = self.merged = 0
 
     def add(self, idx: np.ndarray, terms: np.ndarray, weights: np.ndarray | None = None):
         if idx.size == 0:
@@ -87,10 +96,15 @@ class _FeatureSums:
             np.bincount(inv, weights=terms, minlength=uniq.size),
             np.bincount(inv, weights=cnt_w, minlength=uniq.size).astype(np.int64),
         ))
+        self.held += uniq.size
+        if self.held > 2 * self.merged + FOLD_AT:
+            self.parts = [self.result()]
+            self.held = self.merged = self.parts[0][0].size
 
     def _to_sparse(self):
         nz = np.flatnonzero(self.counts)
         self.parts = [(nz.astype(np.int64), self.sums[nz], self.counts[nz])]
+        self.held = self.merged = nz.size
         self.dense_size = None
         del self.sums, self.counts
 
@@ -155,18 +169,33 @@ def gradient_partition(batches: Iterator[pa.RecordBatch], wv: WeightVector, l2:
     )
 
 
-def loss_partition(batches: Iterator[pa.RecordBatch], wv: WeightVector) -> Iterator[pa.RecordBatch]:
-    """Sum of the log loss and the row count of each partition."""
-    total = 0.0
+def loss_partition(batches: Iterator[pa.RecordBatch], models: list[WeightVector]) -> Iterator[pa.RecordBatch]:
+    """Each model's sum of the log loss over a partition, and the partition's row count."""
+    total = np.zeros(len(models))
     rows = 0
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        z, *_ = margins(batch, wv)
+        parent, idx, vals = _flat(batch)
         y = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-        total += float(softplus(np.where(y == 0, z, -z)).sum())
+        for i, wv in enumerate(models):
+            z = wv.bias + np.bincount(parent, weights=vals * wv.lookup(idx), minlength=batch.num_rows)
+            total[i] += float(softplus(np.where(y == 0, z, -z)).sum())
         rows += batch.num_rows
     yield pa.RecordBatch.from_arrays(
-        [pa.array([total], type=pa.float64()), pa.array([rows], type=pa.int64())],
-        names=["loss_sum", "rows"],
+        [pa.array(np.arange(len(models), dtype=np.int32)), pa.array(total),
+         pa.array(np.full(len(models), rows, dtype=np.int64))],
+        names=["model", "loss_sum", "rows"],
     )
+
+
+def score_models_partition(batches: Iterator[pa.RecordBatch], models: dict[int, WeightVector],
+                           keep: list[str]) -> Iterator[pa.RecordBatch]:
+    """The ``keep`` columns and ``margin`` of every row under every model, with its ``run_id``."""
+    for batch in batches:
+        parent, idx, vals = _flat(batch)
+        kept = [batch.column(c) for c in keep]
+        for run_id, wv in models.items():
+            z = wv.bias + np.bincount(parent, weights=vals * wv.lookup(idx), minlength=batch.num_rows)
+            run = pa.array(np.full(batch.num_rows, run_id, dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([run, *kept, pa.array(z)], names=["run_id", *keep, "margin"])

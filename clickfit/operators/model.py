@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,15 @@ BIAS = -1
 # 8 bytes a weight this is 128 MiB per vector on each Python worker.
 DEFAULT_MAX_FEATURES = 1 << 24
 
+# Session setting that replaces the number above.  A model beyond it stays a
+# table, and jobs join with it; the results are the same.
+LIMIT_SETTING = "clickfit.maxBroadcastWeights"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest number of weights this session collects and broadcasts."""
+    return int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_MAX_FEATURES)))
+
 MODEL_WEIGHTS_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType(), True),
@@ -118,7 +127,7 @@ def stored_model(model_weights: DataFrame, run_id: int) -> DataFrame:
 
 def collect_weights(
     weights: DataFrame,
-    max_features: int = DEFAULT_MAX_FEATURES,
+    max_features: int | None = None,
     columns: tuple[str, ...] = ("weight",),
 ) -> dict[str, np.ndarray]:
     """Collect a weights table after checking its size.
@@ -127,6 +136,7 @@ def collect_weights(
     column aligned with it, and ``bias_<column>`` scalars for the bias
     row (0 when absent).  Raises :class:`ModelTooLarge` beyond the limit.
     """
+    max_features = broadcast_limit(weights.sparkSession) if max_features is None else max_features
     n = weights.count()
     if n > max_features + 1:
         raise ModelTooLarge(
@@ -148,25 +158,8 @@ def collect_weights(
 
 
 def weight_vector(
-    weights: DataFrame, max_features: int = DEFAULT_MAX_FEATURES
+    weights: DataFrame, max_features: int | None = None
 ) -> WeightVector:
     """A :class:`WeightVector` from a ``(feature, weight)`` table."""
     got = collect_weights(weights, max_features)
     return WeightVector(got["features"], got["weight"], got["bias_weight"])
-
-
-def weights_frame(spark, vector: WeightVector, extra: dict[str, np.ndarray] | None = None,
-                  extra_bias: dict[str, float] | None = None) -> DataFrame:
-    """The table form ``(feature, weight, ...)`` of a weight vector, bias at -1."""
-    import pandas as pd
-
-    data = {
-        "feature": np.concatenate([[BIAS], vector.features]).astype(np.int32),
-        "weight": np.concatenate([[vector.bias], vector.weights]),
-    }
-    schema = [T.StructField("feature", T.IntegerType(), False),
-              T.StructField("weight", T.DoubleType(), False)]
-    for name, arr in (extra or {}).items():
-        data[name] = np.concatenate([[(extra_bias or {}).get(name, 0.0)], arr])
-        schema.append(T.StructField(name, T.DoubleType(), False))
-    return spark.createDataFrame(pd.DataFrame(data), schema=T.StructType(schema))

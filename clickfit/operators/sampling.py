@@ -26,6 +26,22 @@ def with_draws(examples: DataFrame, seed: int, step: int, rate: float) -> DataFr
     return examples.withColumn("draws", draw_count(h, thresholds)).filter(F.col("draws") > 0)
 
 
+def with_step_draws(examples: DataFrame, seed: int, steps: range, rate: float) -> DataFrame:
+    """Examples drawn at least once in ``steps``, with the draws of each step as ``step_draws``.
+
+    One scan finds the batches of all these steps, and never returns more rows
+    than ``examples`` has.  :func:`batch_of_step` takes one batch from it.
+    """
+    thresholds = poisson_thresholds(rate)
+    draws = [draw_count(hash_uint32(int(seed), t, F.col("row_id")), thresholds) for t in steps]
+    return examples.withColumn("step_draws", F.array(*draws)).filter(F.array_max("step_draws") > 0)
+
+
+def batch_of_step(drawn: DataFrame, position: int) -> DataFrame:
+    """The batch of the step at ``position`` (from 0) of :func:`with_step_draws`."""
+    return drawn.withColumn("draws", F.col("step_draws")[position]).drop("step_draws").filter(F.col("draws") > 0)
+
+
 def draw_table(examples: DataFrame, seed: int, steps: list[int], rate: float) -> DataFrame:
     """``(step, row_id, draws)`` for every step and every example drawn in it."""
     thresholds = poisson_thresholds(rate)

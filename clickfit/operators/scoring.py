@@ -21,24 +21,25 @@ from clickfit.functions.loss import log_loss, probability
 from clickfit.operators import kernels
 from clickfit.operators.model import (
     BIAS,
-    DEFAULT_MAX_FEATURES,
     ModelTooLarge,
     WeightVector,
+    broadcast_limit,
     weight_vector,
 )
 
 
-def _model_vector(model, max_features: int):
+def broadcastable(model, max_features: int | None = None):
+    """``model`` as a vector where its size allows, else as the table that it is."""
     if isinstance(model, (WeightVector, Broadcast)):
         return model   # a vector, or a vector already broadcast
     try:
         return weight_vector(model, max_features)
     except ModelTooLarge:
-        return None
+        return model
 
 
 def score(examples: DataFrame, model, keep: list[str] | None = None,
-          max_features: int = DEFAULT_MAX_FEATURES) -> DataFrame:
+          max_features: int | None = None) -> DataFrame:
     """Add ``margin = b + sum x*w`` to the ``keep`` columns of an example table.
 
     ``model`` is a :class:`WeightVector` or a ``(feature, weight)`` table
@@ -46,8 +47,8 @@ def score(examples: DataFrame, model, keep: list[str] | None = None,
     features never fail a job.
     """
     keep = list(keep if keep is not None else ["row_id"])
-    wv = _model_vector(model, max_features)
-    if wv is None:
+    wv = broadcastable(model, max_features)
+    if isinstance(wv, DataFrame):
         return _score_by_join(examples, model, keep)
     spark = examples.sparkSession
     ship_package(spark)
@@ -83,6 +84,52 @@ def _score_by_join(examples: DataFrame, weights: DataFrame, keep: list[str]) ->
     )
 
 
+def score_models(examples: DataFrame, model_weights: DataFrame, keep: list[str]) -> DataFrame:
+    """``(run_id, keep..., margin)`` of every example under every stored model.
+
+    Models are broadcast together as far as the limit on weights allows, so the
+    examples are read once for each such group; one over the limit is joined.
+    ``model_weights`` has ``(run_id, feature, weight)``; rows equal in run and
+    feature are copies.
+    """
+    spark = examples.sparkSession
+    ship_package(spark)
+    weights = model_weights.select("run_id", "feature", "weight").dropDuplicates(["run_id", "feature"])
+    limit = broadcast_limit(spark)
+    groups: list[list[int]] = []
+    room = 0
+    # One row per stored model.
+    for run_id, size in weights.groupBy("run_id").count().orderBy("run_id").collect():
+        if size > limit:
+            groups.insert(0, [run_id])
+            continue
+        if size > room or not groups:
+            groups.append([])
+            room = limit
+        groups[-1].append(run_id)
+        room -= size
+    src = examples.select(*dict.fromkeys(keep + ["indices", "vals"]))
+    schema = T.StructType([T.StructField("run_id", T.LongType()), *[src.schema[c] for c in keep],
+                           T.StructField("margin", T.DoubleType())])
+    out = spark.createDataFrame([], schema)
+    for runs in groups:
+        group = weights.filter(F.col("run_id").isin(runs))
+        if len(runs) == 1:
+            part = score(examples, group.select("feature", "weight"), keep).select(
+                F.lit(runs[0]).cast("long").alias("run_id"), *keep, "margin")
+        else:
+            table = group.toPandas()
+            models = {}
+            for run_id, rows in table.groupby("run_id"):
+                bias = rows["feature"] == BIAS
+                models[int(run_id)] = WeightVector(rows["feature"][~bias].to_numpy(), rows["weight"][~bias].to_numpy(),
+                                                   float(rows["weight"][bias].sum()))
+            bc = spark.sparkContext.broadcast(models)
+            part = src.mapInArrow(lambda it, bc=bc: kernels.score_models_partition(it, bc.value, keep), schema)
+        out = out.unionByName(part)
+    return out
+
+
 def predict(examples: DataFrame, model, keep: list[str] | None = None, **kw) -> DataFrame:
     """Margins and click probabilities."""
     scored = score(examples, model, keep, **kw)

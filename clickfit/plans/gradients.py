@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickfit.operators import gradients, sampling, shape
-from clickfit.operators.model import weight_vector
 from clickfit.plans.ingest import keyed_examples, training_examples
 from clickfit.plans.scoring import stored_weights
 
@@ -22,8 +20,7 @@ def gradient_terms(spark: SparkSession, base_dir: str, run_id: int = 103, l2: fl
     """``(row_id, feature, term)``: per-entry terms and one bias term per example."""
     ex = _cached_examples(spark, base_dir)
     n = ex.count()
-    wv = weight_vector(stored_weights(spark, base_dir, run_id))
-    return gradients.gradient_terms(ex, wv, l2, n)
+    return gradients.gradient_terms(ex, stored_weights(spark, base_dir, run_id), l2, n)
 
 
 def gradient_by_feature(spark: SparkSession, base_dir: str, run_id: int = 103, l2: float = 0.1) -> DataFrame:
@@ -45,7 +42,7 @@ def _full_gradient(spark, base_dir, run_id, l2, strategy):
     ex = _cached_examples(spark, base_dir)
     n, d = shape.collect_shape(ex)
     w = stored_weights(spark, base_dir, run_id)
-    return gradients.gradient_table(ex, w, weight_vector(w), l2, "occurrence", float(n), d, strategy=strategy)
+    return gradients.gradient_table(ex, w, l2, "occurrence", float(n), d, strategy=strategy)
 
 
 def gradient_ridge(spark: SparkSession, base_dir: str, run_id: int = 103, l2: float = 0.1) -> DataFrame:
@@ -53,7 +50,7 @@ def gradient_ridge(spark: SparkSession, base_dir: str, run_id: int = 103, l2: fl
     ex = keyed_examples(spark, base_dir).persist()
     n, d = shape.collect_shape(ex)
     w = stored_weights(spark, base_dir, run_id)
-    return gradients.gradient_table(ex, w, weight_vector(w), l2, "ridge", float(n), d,
+    return gradients.gradient_table(ex, w, l2, "ridge", float(n), d,
                                     all_features_to=d if d is not None else -1)
 
 
@@ -71,17 +68,10 @@ def minibatch_gradient(spark: SparkSession, base_dir: str, run_id: int = 105, l2
     n, d = shape.collect_shape(ex)
     batch = sampling.with_draws(ex, seed, step, rate)
     w = stored_weights(spark, base_dir, run_id)
-    return gradients.gradient_table(batch, w, weight_vector(w), l2, "occurrence", rate * n, d)
+    return gradients.gradient_table(batch, w, l2, "occurrence", rate * n, d)
 
 
 def minibatch_sample_engine(spark: SparkSession, base_dir: str, rate: float = BATCH_RATE) -> DataFrame:
     """``(row_id, draws)`` from Spark's own unseeded Poisson sampler."""
     ex = training_examples(spark, base_dir)
     return sampling.engine_draws(ex.select("row_id"), rate)
-
-
-def feature_gradient_check(examples: DataFrame, weights: DataFrame, l2: float, penalty: str) -> DataFrame:
-    """The join-only gradient, for comparing with the partial-sum path."""
-    return gradients.gradient_by_join(examples, weights, l2, penalty).select(
-        "feature", F.col("gradient")
-    )

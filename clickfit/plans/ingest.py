@@ -9,11 +9,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickfit.operators import keyed, ordinals, shape
 from clickfit.session import new_work_dir
 from clickfit.sources import lines as L
 from clickfit.sources.tables import read
+from clickfit.sources.text import read_libsvm_text
 
 log = logging.getLogger("clickfit.ingest")
 
@@ -57,7 +59,9 @@ def numbered_examples(lines: DataFrame) -> DataFrame:
 
 def row_ordinals(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(line_id, row_id)``: valid lines numbered in file order without gaps."""
-    return numbered_examples(read(spark, base_dir, "svm_lines")).select("line_id", "row_id")
+    valid = L.examples_from_parsed(L.distinct_parsed(read(spark, base_dir, "svm_lines")), ("file_name", "line_no"))
+    order = valid.select(F.col("row_id").alias("line_id"), "file_name", "line_no")
+    return ordinals.number_rows(order, FILE_ORDER, "row_id").select("line_id", "row_id")
 
 
 def keyed_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,14 +138,8 @@ COPARTITION_PARTS = 512
 def copartitioned_tables(spark: SparkSession, base_dir: str,
                          partitions: int = COPARTITION_PARTS) -> tuple[DataFrame, DataFrame]:
     """Usable labels and matrix rows, each hash-laid-out by ``row_id`` and cached."""
-    targets = read(spark, base_dir, "targets")
-    sparse = read(spark, base_dir, "sparse_rows")
-    good_t = keyed.usable_targets(targets)
-    good_m = keyed.usable_matrix(sparse)
-    # Keep only ids usable on both sides, so the laid-out tables hold training rows only.
-    ids = good_t.select("row_id").join(good_m.select("row_id"), "row_id", "inner")
-    labels = keyed.copartition(good_t.join(ids, "row_id", "left_semi"), partitions)
-    matrix = keyed.copartition(good_m.join(ids, "row_id", "left_semi"), partitions)
+    labels = keyed.copartition(keyed.usable_targets(read(spark, base_dir, "targets")), partitions)
+    matrix = keyed.copartition(keyed.usable_matrix(read(spark, base_dir, "sparse_rows")), partitions)
     return labels, matrix
 
 
@@ -157,7 +155,4 @@ def copartitioned_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def libsvm_text_examples(spark: SparkSession, path: str) -> DataFrame:
     """Examples straight from LibSVM text files (``.bz2`` and ``.gz`` included)."""
-    from clickfit.sources.text import read_libsvm_text
-
-    return L.libsvm_examples(read_libsvm_text(spark, path))
-
+    return L.examples_from_parsed(L.parse_lines(read_libsvm_text(spark, path)))

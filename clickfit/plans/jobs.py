@@ -21,17 +21,21 @@ mean step time are logged.
 
 from __future__ import annotations
 
-import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfit.operators import keyed as K
 from clickfit.operators import scoring
 from clickfit.operators.gradients import check_penalty
-from clickfit.operators.model import DEFAULT_MAX_FEATURES, stored_model
+from clickfit.operators.model import BIAS, broadcast_limit, collect_weights, stored_model
+from clickfit.operators.ordinals import number_rows
 from clickfit.plans import ingest
 from clickfit.plans.training import (
     PRIOR_BIAS,
@@ -40,12 +44,14 @@ from clickfit.plans.training import (
     FitResult,
     TrainState,
     fit,
+    mean_loss_of,
 )
-from clickfit.session import durable, new_work_dir
+from clickfit.session import durable, job_log, new_work_dir
 from clickfit.sources import lines as L
 from clickfit.sources.tables import read
+from clickfit.sources.text import read_libsvm_text
 
-log = logging.getLogger("clickfit.jobs")
+log = job_log("clickfit.jobs")
 
 BASE = FitConfig(learning_rate=0.1, l2=0.0001, steps=5)
 PRESETS: dict[str, FitConfig] = {
@@ -59,28 +65,36 @@ PRESETS: dict[str, FitConfig] = {
 }
 
 
-def load_training_lines(lines: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
-    """Valid examples of a line table; invalid lines are written aside, never fatal.
+@contextmanager
+def training_rows(lines: DataFrame, quarantine_dir: str | None = None,
+                  extra: tuple[str, ...] = ()) -> Iterator[DataFrame]:
+    """Valid examples of a line table, checkpointed and cached for the ``with`` block.
 
-    Lines are parsed once and cached, so the quarantine and the examples
-    come from one pass over the text.
+    Invalid lines are written aside, never fatal.  Lines are parsed once, so the
+    quarantine and the examples come from one pass over the text.  ``extra`` line
+    columns are carried along.
     """
     parsed = L.parse_lines(lines).select(
         "line_id", "file_name", "line_no", "status", "reason", "label", "indices", "vals",
-        F.when(F.col("status") == L.INVALID, F.col("value")).alias("value"),
-    ).persist()
+        F.when(F.col("status") == L.INVALID, F.col("value")).alias("value"), *extra,
+    )
     if quarantine_dir is not None:
+        parsed = parsed.persist()
         (parsed.filter(F.col("status") == L.INVALID)
          .select("line_id", "file_name", "line_no", "value", "reason")
          .dropDuplicates(["line_id"])
          .write.parquet(quarantine_dir))
-    return L.examples_from_parsed(parsed).dropDuplicates(["row_id"])
+    rows = durable(L.examples_from_parsed(parsed, extra).dropDuplicates(["row_id"]))
+    if quarantine_dir is not None:
+        parsed.unpersist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def _log_run(name: str, result: FitResult) -> None:
     log.info("%s: %d rows, largest index %s", name, result.n_rows, result.max_index)
-    for h in result.history:
-        log.info("%s step %d loss %s (%.1f ms)", name, h["iteration"], h.get("loss"), h["step_ms"])
     log.info("%s learning curve %s", name, [h.get("loss") for h in result.history])
     log.info("%s mean step time %.1f ms", name, result.mean_step_ms())
 
@@ -93,8 +107,8 @@ def run_line_job(spark: SparkSession, lines: DataFrame, cfg: FitConfig, name: st
     inside the next gradient pass (see :func:`fit`).
     """
     work_dir = work_dir or new_work_dir(spark, f"job-{name}")
-    examples = load_training_lines(lines, f"{work_dir}/quarantine")
-    result = fit(examples, cfg, fuse_loss=fuse_loss)
+    with training_rows(lines, f"{work_dir}/quarantine") as rows:
+        result = fit(rows, cfg, cache=False, fuse_loss=fuse_loss)
     _log_run(name, result)
     return result
 
@@ -129,6 +143,30 @@ def train_momentum_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _train_preset(spark, base_dir, "momentum").weights(spark)
 
 
+def train_ridge_minibatch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adam over repeatable 8,192-row batches with the penalty counted once per feature; 6 steps.
+
+    The penalty of a batch is divided by the batch size, as its gradient is.
+    """
+    cfg = FitConfig(optimizer="adam", penalty="ridge", learning_rate=0.01, l2=0.001, batch_size=8192,
+                    beta1=0.8, beta2=0.99, epsilon=1e-6, steps=6, seed=99)
+    return run_line_job(spark, read(spark, base_dir, "svm_lines"), cfg, "ridge-minibatch").weights(spark)
+
+
+def train_text_files(spark: SparkSession, path: str, steps: int) -> DataFrame:
+    """Train on LibSVM text files (plain, gzip or bzip2) by ``steps`` mini-batch steps; the weights.
+
+    Rows are numbered from 0 over the valid lines, by file name and then place in
+    the file, so that the draws do not depend on how the files are split.
+    """
+    work_dir = new_work_dir(spark, "job-text-files")
+    with training_rows(read_libsvm_text(spark, path), f"{work_dir}/quarantine") as rows:
+        numbered = number_rows(rows.withColumnRenamed("row_id", "line_id"), ["line_id"], "row_id")
+        result = fit(numbered, replace(PRESETS["minibatch"], steps=steps))
+    _log_run("text-files", result)
+    return result.weights(spark)
+
+
 def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(iteration, loss, step_ms)`` of the full-batch gradient-descent job.
 
@@ -152,12 +190,16 @@ def fit_keyed(labels: DataFrame, matrix: DataFrame, cfg: FitConfig, fuse_loss: b
     kernels do not start a task per tiny partition.  With ``laid_out``
     the join is pinned to a sort-merge join over the sorted cached
     layouts (:func:`clickfit.operators.keyed.join_laid_out`); otherwise a
-    small label table could be broadcast again at every step.
+    small label table could be broadcast again at every step.  Cached tables are
+    released when the run ends.
     """
     joined = K.join_laid_out(labels, matrix) if laid_out else labels.join(matrix, "row_id", "inner")
     joined = joined.select("row_id", "label", "indices", "vals")
-    slots = labels.sparkSession.sparkContext.defaultParallelism
-    return fit(joined, cfg, cache=False, fuse_loss=fuse_loss, max_tasks=2 * slots)
+    try:
+        return fit(joined, cfg, cache=False, fuse_loss=fuse_loss)
+    finally:
+        labels.unpersist()
+        matrix.unpersist()
 
 
 def _keyed_from_lines(spark: SparkSession, base_dir: str, partitions: int | None):
@@ -203,11 +245,15 @@ def fit_keyed_gd(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ stored models
 
-def state_from_stored(model: DataFrame) -> TrainState:
-    """A :class:`TrainState` from a stored run (weights, moments, step count)."""
-    from clickfit.operators.model import collect_weights
+def state_from_stored(model: DataFrame, max_features: int | None = None) -> TrainState | DataFrame:
+    """What :func:`fit` resumes from: a stored run (weights, moments, step count).
 
-    got = collect_weights(model, columns=("weight", "m", "v"))
+    A run with more weights than ``max_features`` stays a table.
+    """
+    limit = broadcast_limit(model.sparkSession) if max_features is None else max_features
+    if model.count() > limit + 1:
+        return model
+    got = collect_weights(model, limit, columns=("weight", "m", "v"))
     step_row = model.agg(F.max("step")).first()
     st = TrainState(got["features"], got["weight"], got["m"], got["v"],
                     got["bias_weight"], got["bias_m"], got["bias_v"], int(step_row[0] or 0))
@@ -251,11 +297,6 @@ def _run_row(spark: SparkSession, base_dir: str, run_id: int) -> dict:
     return row.asDict()
 
 
-def save_state(spark: SparkSession, state: TrainState, path: str) -> None:
-    """Write weights, moments and step count as a new Parquet table at ``path``."""
-    state.frame(spark).coalesce(1).write.parquet(path)
-
-
 def save_step(spark: SparkSession, state, state_dir: str) -> None:
     """Save the state of one step in a folder of its own under ``state_dir``.
 
@@ -265,14 +306,12 @@ def save_step(spark: SparkSession, state, state_dir: str) -> None:
     cut short leaves a folder without data, which :func:`latest_state`
     does not see.
     """
-    import uuid
-
     if isinstance(state, DataFrame):
         step = int(state.agg(F.max("step")).first()[0])
         path = f"{state_dir}/step-{step:06d}-{uuid.uuid4().hex[:8]}"
         state.select(*[f.name for f in STATE_COLUMNS.fields]).write.parquet(path)
         return
-    save_state(spark, state, f"{state_dir}/step-{state.t:06d}-{uuid.uuid4().hex[:8]}")
+    state.frame(spark).coalesce(1).write.parquet(f"{state_dir}/step-{state.t:06d}-{uuid.uuid4().hex[:8]}")
 
 
 def fit_resume(spark: SparkSession, base_dir: str, run_id: int = 106, more_steps: int = 3) -> DataFrame:
@@ -281,28 +320,22 @@ def fit_resume(spark: SparkSession, base_dir: str, run_id: int = 106, more_steps
     cfg = config_from_run(run)
     if cfg is None:
         raise ValueError(f"run {run_id} has no valid settings")
-    model = stored_model(read(spark, base_dir, "model_weights"), run_id).persist()
+    model = stored_model(read(spark, base_dir, "model_weights"), run_id)
     init = state_from_stored(model)
     examples = ingest.training_examples(spark, base_dir)
     result = fit(examples, replace(cfg, steps=more_steps), init=init)
-    save_state(spark, result.state, new_work_dir(spark, f"resumed-{run_id}") + "/state")
+    result.state_table(spark).write.parquet(new_work_dir(spark, f"resumed-{run_id}") + "/state")
     _log_run(f"resume-{run_id}", result)
-    return result.weights(spark, include=init.features)
+    return result.weights(spark, include=None if isinstance(init, DataFrame) else init.features)
 
 
 # ---------------------------------------------------------------- held out
 
 def holdout_learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(iteration, train_loss, holdout_loss)`` of the full-batch descent job."""
-    holdout = durable(ingest.training_examples(spark, base_dir, "holdout_lines").select(
-        "row_id", "label", "indices", "vals"))
-    from clickfit.plans.training import mean_loss_of
-
-    def both(state):
-        return {"holdout_loss": mean_loss_of(state, holdout)[0]}
-
-    examples = load_training_lines(read(spark, base_dir, "svm_lines"))
-    result = fit(examples, PRESETS["gd"], extra_eval=both)
+    with (training_rows(read(spark, base_dir, "svm_lines")) as train,
+          training_rows(read(spark, base_dir, "holdout_lines")) as holdout):
+        result = fit(train, PRESETS["gd"], cache=False, holdout=holdout)
     rows = [(int(h["iteration"]), float(h["loss"]), float(h["holdout_loss"])) for h in result.history]
     return spark.createDataFrame(rows, "iteration int, train_loss double, holdout_loss double")
 
@@ -312,34 +345,133 @@ def grid_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The training and held-out examples are cached once for all runs.
     """
-    from clickfit.plans.training import mean_loss_of, prepare
-
     runs = [r.asDict() for r in read(spark, base_dir, "fit_runs").orderBy("run_id").collect()]
-    train = prepare(ingest.training_examples(spark, base_dir))
-    holdout = prepare(ingest.training_examples(spark, base_dir, "holdout_lines"))
     out = []
-    for run in runs:
-        cfg = config_from_run(run)
-        if cfg is None:
-            out.append((run["run_id"], False, None, None))
-            continue
-        result = fit(train, replace(cfg, eval_every=0), cache=False)
-        out.append((run["run_id"], True, mean_loss_of(result.state, train)[0],
-                    mean_loss_of(result.state, holdout)[0]))
+    with (training_rows(read(spark, base_dir, "svm_lines")) as train,
+          training_rows(read(spark, base_dir, "holdout_lines")) as holdout):
+        for run in runs:
+            cfg = config_from_run(run)
+            if cfg is None:
+                out.append((run["run_id"], False, None, None))
+                continue
+            model = fit(train, replace(cfg, eval_every=0), cache=False).model()
+            out.append((run["run_id"], True, mean_loss_of(model, train)[0], mean_loss_of(model, holdout)[0]))
     return spark.createDataFrame(out, "run_id bigint, valid boolean, train_loss double, holdout_loss double")
 
 
+PENALTIES_TRIED = (0.0001, 0.001, 0.01, 0.1)
+FOLDS = 5
+
+
+def cross_validate_l2(rows: DataFrame, cfg: FitConfig, strengths: tuple[float, ...] = PENALTIES_TRIED,
+                      folds: int = FOLDS) -> list[tuple[float, float, bool]]:
+    """``(l2, mean held-out loss, chosen)`` per strength; an example's fold is ``row_id`` modulo ``folds``.
+
+    Every example is scored once, by the model that did not see its fold.  The
+    lowest loss is chosen, the largest strength among equal ones.
+    """
+    fold = F.pmod(F.col("row_id"), F.lit(folds))
+    sums = {l2: [0.0, 0] for l2 in strengths}
+    for part in range(folds):
+        left_out = rows.filter(fold == part)
+        models = [fit(rows.filter(fold != part), replace(cfg, l2=l2, eval_every=0), cache=False).model()
+                  for l2 in strengths]
+        for l2, model in zip(strengths, models, strict=True):
+            loss, n = mean_loss_of(model, left_out)
+            if n:
+                sums[l2][0] += loss * n
+                sums[l2][1] += n
+    means = {l2: total / n for l2, (total, n) in sums.items()}
+    best = min(means, key=lambda l2: (means[l2], -l2))
+    return [(l2, mean, l2 == best) for l2, mean in means.items()]
+
+
+def cross_validate_l2_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choose the penalty strength by cross-validation, then train and save the final model with it.
+
+    Each model takes 10 full-batch Adam steps.  The final weights are written as
+    the table ``model`` in a new folder under the session's checkpoint folder.
+    """
+    cfg = FitConfig(optimizer="adam", init_bias=PRIOR_BIAS, steps=10)
+    work_dir = new_work_dir(spark, "job-cross-validation")
+    with training_rows(read(spark, base_dir, "svm_lines"), f"{work_dir}/quarantine") as rows:
+        report = cross_validate_l2(rows, cfg)
+        chosen = next(l2 for l2, _, best in report if best)
+        final = fit(rows, replace(cfg, l2=chosen, eval_every=0), cache=False)
+    final.weights(spark).write.parquet(f"{work_dir}/model")
+    log.info("cross-validation: %s; model with l2 %s saved in %s", report, chosen, f"{work_dir}/model")
+    return spark.createDataFrame(report, "l2 double, mean_logloss double, chosen boolean")
+
+
+# ------------------------------------------------------------- daily updates
+
+DAILY_CONFIG = FitConfig(optimizer="momentum", beta1=0.9, init_bias=PRIOR_BIAS, steps=5, eval_every=0)
+DAY_SCHEMA = "landed_date date, n_rows bigint, loss_before double, loss_after double"
+
+
+def update_daily(lines: DataFrame, state_dir: str, cfg: FitConfig = DAILY_CONFIG,
+                 max_days: int | None = None) -> DataFrame:
+    """Test the model on each day's new examples, then train it on them; one row per day.
+
+    A day is the UTC date of ``landed_at``.  The model and its momentum are saved
+    after each day under ``state_dir``, in the same table as the day's figures, so
+    a run started again goes on with the first day that is not finished.
+    ``max_days`` bounds the days of one run.
+    """
+    spark = lines.sparkSession
+    work_dir = new_work_dir(spark, "job-daily")
+    with training_rows(lines, f"{work_dir}/quarantine", ("landed_at",)) as rows:
+        # One folder per day: each day's steps then read that day alone.
+        rows.withColumn("landed_date", F.to_date("landed_at")).drop("landed_at").write.partitionBy(
+            "landed_date").parquet(f"{work_dir}/days")
+        days = [r[0] for r in rows.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    if not days:
+        return spark.createDataFrame([], DAY_SCHEMA)
+    examples = spark.read.parquet(f"{work_dir}/days")
+    done = _saved_days(spark, state_dir)
+    last = None if done is None else done.agg(F.max("landed_date")).first()[0]
+    state = None if last is None else state_from_stored(
+        done.filter(F.col("landed_date") == last).dropDuplicates(["feature"]), cfg.max_features)
+    for day in [d for d in days if last is None or d > last][:max_days]:
+        today = examples.filter(F.col("landed_date") == F.lit(day)).drop("landed_date").persist()
+        start = TrainState.zeros([], cfg.init_bias) if state is None else state
+        before, n = mean_loss_of(start, today)
+        result = fit(today, cfg, init=start, cache=False)
+        after = mean_loss_of(result.model(), today)[0]
+        today.unpersist()
+        result.state_table(spark).select(
+            "*", F.lit(day).alias("landed_date"), F.lit(n).cast("bigint").alias("n_rows"),
+            F.lit(before).alias("loss_before"), F.lit(after).alias("loss_after"),
+        ).write.parquet(f"{state_dir}/day-{day}-{uuid.uuid4().hex[:8]}")
+        log.info("%s: %d examples, loss %.6f before and %.6f after training", day, n, before, after)
+        state = result.table if result.state is None else result.state
+    return _saved_days(spark, state_dir).filter(F.col("feature") == BIAS).select(
+        "landed_date", "n_rows", "loss_before", "loss_after").distinct()
+
+
+def _saved_days(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Models and figures of the finished days, or None when there are none."""
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATE_COLUMNS.fields)
+    try:
+        return spark.read.schema(f"{fields}, {DAY_SCHEMA}").parquet(f"{state_dir}/day-*")
+    except AnalysisException:
+        return None
+
+
+def daily_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(landed_date, n_rows, loss_before, loss_after)`` of a model kept up to date day by day."""
+    return update_daily(read(spark, base_dir, "svm_lines"), new_work_dir(spark, "daily-state"))
+
+
 # ------------------------------------------------------- restartable runs
 
-def latest_state(spark: SparkSession, state_dir: str, max_features: int = DEFAULT_MAX_FEATURES):
+def latest_state(spark: SparkSession, state_dir: str, max_features: int | None = None):
     """The last committed state under ``state_dir`` (one table per step), or None.
 
     A step's table becomes visible only when its write commits, so a run
     stopped while saving resumes from the step before.  A state with more
     weights than ``max_features`` is returned as its table, not collected.
     """
-    from pyspark.errors import AnalysisException
-
     try:
         saved = spark.read.schema(STATE_COLUMNS).parquet(f"{state_dir}/step-*")
         top = saved.agg(F.max("step")).first()[0]
@@ -347,10 +479,7 @@ def latest_state(spark: SparkSession, state_dir: str, max_features: int = DEFAUL
         return None
     if top is None:
         return None
-    model = saved.filter(F.col("step") == int(top)).dropDuplicates(["feature"])
-    if model.count() > max_features + 1:
-        return model
-    return state_from_stored(model)
+    return state_from_stored(saved.filter(F.col("step") == int(top)).dropDuplicates(["feature"]), max_features)
 
 
 def resumable_fit(examples: DataFrame, cfg: FitConfig, state_dir: str,
@@ -375,14 +504,14 @@ def resumable_fit(examples: DataFrame, cfg: FitConfig, state_dir: str,
     def save(state, _row: dict) -> None:
         save_step(spark, state, state_dir)
 
-    return fit(examples, replace(cfg, steps=todo), init=init, on_step=save)
+    return fit(examples, replace(cfg, steps=todo), init=init, on_step=save, cache=not examples.is_cached)
 
 
 def train_resumable_adam(spark: SparkSession, base_dir: str, state_dir: str,
                          max_new_steps: int | None = None) -> FitResult:
     """The Adam preset as a restartable run keeping its state in ``state_dir``."""
-    examples = load_training_lines(read(spark, base_dir, "svm_lines"))
-    return resumable_fit(examples, PRESETS["adam"], state_dir, max_new_steps)
+    with training_rows(read(spark, base_dir, "svm_lines"), new_work_dir(spark, "resumable") + "/quarantine") as rows:
+        return resumable_fit(rows, PRESETS["adam"], state_dir, max_new_steps)
 
 
 def resume_training_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,7 +541,8 @@ def preset_benchmark(spark: SparkSession, base_dir: str, steps: int = 3) -> Data
             labels, matrix = ingest.keyed_tables(lines)
             result = fit_keyed(labels.persist(), matrix.persist(), cfg)
         else:
-            result = fit(load_training_lines(lines), cfg)
+            with training_rows(lines) as train:
+                result = fit(train, cfg, cache=False)
         for h in result.history:
             rows.append((name, int(h["iteration"]), float(h["loss"]), float(h["step_ms"])))
     return spark.createDataFrame(rows, "preset string, iteration int, loss double, step_ms double")
@@ -431,23 +561,18 @@ def learned_click_model(spark: SparkSession, base_dir: str) -> DataFrame:
     Held-out labels are never read for training; features unseen in
     training weigh 0.
     """
-    examples = load_training_lines(read(spark, base_dir, "svm_lines"))
-    result = fit(examples, LEARN_CONFIG)
+    with training_rows(read(spark, base_dir, "svm_lines")) as rows:
+        result = fit(rows, LEARN_CONFIG, cache=False)
     holdout = ingest.training_examples(spark, base_dir, "holdout_lines")
-    return scoring.predict(holdout, result.state.vector(), keep=["row_id"]).select(
-        "row_id", _clip_probability()
-    )
+    return scoring.predict(holdout, result.model(), keep=["row_id"]).select("row_id", _clip_probability())
 
 
 def learned_click_model_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on keyed rows with ``row_id % 5 != 0`` and predict the held-out fifth."""
-    rows = ingest.keyed_examples(spark, base_dir).persist()
-    train = rows.filter(F.col("row_id") % 5 != 0)
+    rows = ingest.keyed_examples(spark, base_dir)
+    result = fit(rows.filter(F.col("row_id") % 5 != 0), LEARN_CONFIG)
     held = rows.filter(F.col("row_id") % 5 == 0)
-    result = fit(train, LEARN_CONFIG)
-    return scoring.predict(held, result.state.vector(), keep=["row_id"]).select(
-        "row_id", _clip_probability()
-    )
+    return scoring.predict(held, result.model(), keep=["row_id"]).select("row_id", _clip_probability())
 
 
 def _clip_probability():

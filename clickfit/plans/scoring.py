@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfit.functions.loss import probability
-from clickfit.operators import gradients, keyed, scoring
-from clickfit.operators.model import stored_model, weight_vector
+from clickfit.functions.loss import log_loss, probability
+from clickfit.operators import gradients, keyed, ranking, scoring
+from clickfit.operators.model import stored_model
 from clickfit.plans.ingest import keyed_examples, training_examples
 from clickfit.session import new_work_dir
 from clickfit.sources import lines as L
@@ -59,25 +59,27 @@ def logloss_by_file(spark: SparkSession, base_dir: str, run_id: int = 103) -> Da
 
 
 def evaluate_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every stored model's mean log loss on the held-out examples.
+    """Every stored model's mean log loss on the held-out examples, from one pass over them."""
+    weights = read(spark, base_dir, "model_weights")
+    scored = scoring.score_models(training_examples(spark, base_dir, "holdout_lines"), weights, ["label"])
+    losses = scored.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.avg(log_loss("label", "margin")).alias("loss"))
+    return weights.select("run_id").distinct().join(losses, "run_id", "left").select(
+        "run_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"), F.col("loss").alias("mean_logloss"))
+
+
+def holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well every stored model ranks held-out clicks above the other examples.
 
-    The held-out rows are cached once; each model (the list of run ids is
-    as long as the number of stored models) scores them with its own
-    broadcast weights, and the per-model rows are unioned.
+    ``auc`` is the share of pairs of a click and a non-click in which the click
+    has the higher margin, ties (to 9 decimals) counting one half; null where
+    either kind is missing.
     """
-    holdout = training_examples(spark, base_dir, "holdout_lines").persist()
     weights = read(spark, base_dir, "model_weights")
-    run_ids = [r["run_id"] for r in weights.select("run_id").distinct().orderBy("run_id").collect()]
-    parts = []
-    for rid in run_ids:
-        res = scoring.mean_loss(holdout, stored_model(weights, rid).select("feature", "weight"))
-        parts.append(res.select(F.lit(rid).cast("bigint").alias("run_id"), "n_rows", "mean_logloss"))
-    if not parts:
-        return spark.createDataFrame([], "run_id bigint, n_rows bigint, mean_logloss double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scored = scoring.score_models(training_examples(spark, base_dir, "holdout_lines"), weights, ["label"])
+    areas = ranking.area_under_curve(scored.withColumn("margin", F.round("margin", 9)), "run_id", "margin", "label")
+    none = F.lit(0).cast("bigint")
+    return weights.select("run_id").distinct().join(areas, "run_id", "left").select(
+        "run_id", F.coalesce("positives", none).alias("positives"), F.coalesce("negatives", none).alias("negatives"), "auc")
 
 
 def score_lines(lines: DataFrame, model, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -134,8 +136,3 @@ def transpose_matvec(spark: SparkSession, base_dir: str, run_id: int = 103) -> D
     ex = keyed_examples(spark, base_dir).persist()
     res = residuals_of(ex, stored_weights(spark, base_dir, run_id))
     return gradients.transpose_matvec(ex.select("row_id", "indices", "vals"), res)
-
-
-def model_vector(spark: SparkSession, base_dir: str, run_id: int):
-    """The broadcastable weight vector of a stored run."""
-    return weight_vector(stored_weights(spark, base_dir, run_id))

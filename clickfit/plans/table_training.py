@@ -6,8 +6,8 @@ bias at ``feature = -1``, and every step is a plan of joins:
 
 1. stored entries join the weights on the feature and sum back per row
    (margins); adaptive execution splits a hot feature's partition;
-2. rows join their entries again on ``row_id`` to give each entry its
-   term, summed by feature (map-side combined);
+2. each entry's term is summed by feature (map-side combined), and only
+   these sums join the weights, for the penalty;
 3. the state joins the gradient on the feature and applies the update
    rule as column expressions; the new state is checkpointed, so the
    plan of the next step starts from files, not from the whole history.
@@ -61,18 +61,20 @@ def gradient_sums(batch: DataFrame, state: DataFrame, l2: float, per_entry: bool
     """``(feature, value)``: ``sum k*(r*x [+ l2*w])`` per feature and ``sum k*r`` at -1."""
     k = F.col("draws") if "draws" in batch.columns else F.lit(1)
     rows = margins_by_join(batch.select("row_id", "label", "indices", "vals", k.alias("_k")), state)
-    resid = rows.select("row_id", (F.col("_k") * (probability("margin") - F.col("label"))).alias("_kr"),
-                        "_k", "indices", "vals")
+    terms = rows.select(
+        "_k", (F.col("_k") * (probability("margin") - F.col("label"))).alias("_kr"),
+        F.concat(F.array(F.lit(BIAS)), "indices").alias("indices"),
+        F.concat(F.array(F.lit(1.0)), "vals").alias("vals"),
+    ).select("_k", "_kr", F.inline(F.arrays_zip(F.col("indices").alias("feature"), F.col("vals").alias("x"))))
+    sums = terms.groupBy(F.col("feature").cast("int").alias("feature")).agg(
+        F.sum(F.col("_kr") * F.col("x")).alias("value"), F.sum("_k").alias("_entries")
+    )
+    if not (per_entry and l2):
+        return sums.select("feature", "value")
     w = state.filter(F.col("feature") >= 0).select("feature", "weight")
-    terms = _entries(resid.select("row_id", "indices", "vals")).join(
-        resid.select("row_id", "_kr", "_k"), "row_id"
-    ).join(w, "feature", "left")
-    term = F.col("_kr") * F.col("x")
-    if per_entry and l2:
-        term = term + F.col("_k") * F.lit(l2) * F.coalesce(F.col("weight"), F.lit(0.0))
-    feat = terms.groupBy("feature").agg(F.sum(term).alias("value"))
-    bias = resid.agg(F.sum("_kr").alias("value")).select(F.lit(BIAS).cast("int").alias("feature"), "value")
-    return feat.select(F.col("feature").cast("int").alias("feature"), "value").unionByName(bias)
+    return sums.join(w, "feature", "left").select(
+        "feature", (F.col("value") + F.lit(l2) * F.col("_entries") * F.coalesce("weight", F.lit(0.0))).alias("value")
+    )
 
 
 def initial_state(data: DataFrame, init_bias: float, start: DataFrame | None = None) -> DataFrame:
@@ -110,15 +112,17 @@ def update(state: DataFrame, grad: DataFrame, cfg, t: int, denom: float, max_ind
     return s.select("feature", (F.col("weight") - lr * u).alias("weight"), m.alias("m"), v.alias("v"))
 
 
-def mean_loss_by_join(state: DataFrame, examples: DataFrame) -> float:
+def mean_loss_by_join(state: DataFrame, examples: DataFrame) -> tuple[float, int]:
+    """Mean log loss and row count of ``examples`` under the model table ``state``."""
     scored = margins_by_join(examples.select("row_id", "label", "indices", "vals"), state)
-    return float(scored.agg(F.avg(log_loss("label", "margin"))).first()[0])
+    mean, n = scored.agg(F.avg(log_loss("label", "margin")), F.count(F.lit(1))).first()
+    return (float(mean) if n else float("nan")), int(n)
 
 
 def fit_table(data: DataFrame, cfg, *, n: int, max_index: int | None, t0: int = 0,
               start: DataFrame | None = None, eval_examples: DataFrame | None = None,
               requested: float | None = None, rate: float | None = None, full: bool = True,
-              history: list[dict] | None = None, on_step=None):
+              history: list[dict] | None = None, on_step=None, holdout: DataFrame | None = None):
     """Run steps ``t0 + 1 .. cfg.steps`` with the model as a table.
 
     Returns ``(state_table, history)``; the table holds every feature of
@@ -143,7 +147,9 @@ def fit_table(data: DataFrame, cfg, *, n: int, max_index: int | None, t0: int =
         state = new_state
         row = {"iteration": t, "step_ms": (time.perf_counter() - begin) * 1000.0, "loss": None}
         if cfg.eval_every and t % cfg.eval_every == 0:
-            row["loss"] = mean_loss_by_join(state, evaluate_on)
+            row["loss"] = mean_loss_by_join(state, evaluate_on)[0]
+        if holdout is not None:
+            row["holdout_loss"] = mean_loss_by_join(state, holdout)[0]
         history.append(row)
         if on_step is not None:
             on_step(state, row, t)

@@ -33,11 +33,20 @@ from pyspark.sql import types as T
 
 from clickfit.operators import kernels
 from clickfit.operators.gradients import check_penalty, gradient_partials, gradient_terms_summed
-from clickfit.operators.model import BIAS, DEFAULT_MAX_FEATURES, ModelTooLarge, WeightVector
-from clickfit.operators.sampling import engine_batch, with_draws
+from clickfit.operators.model import BIAS, ModelTooLarge, WeightVector, broadcast_limit
+from clickfit.operators.sampling import batch_of_step, engine_batch, with_step_draws
 from clickfit.operators.scoring import check_labels
 from clickfit.operators.shape import distinct_features
-from clickfit.session import durable, ship_package
+from clickfit.session import durable, ensure_checkpoint_dir, job_log, ship_package
+
+log = job_log("clickfit.training")
+
+# Stored entries of one task.  A pass over more data has more tasks, however many
+# task slots there are at the moment.
+ENTRIES_PER_TASK = 1 << 24
+
+# Mini-batch steps whose draws are made in one scan, and whose losses in another.
+STEPS_PER_SCAN = 16
 
 OPTIMIZERS = ("gd", "momentum", "adam")
 
@@ -64,7 +73,7 @@ class FitConfig:
     sampler: str = "hash"             # "hash" (repeatable) or "engine" (Spark's sampler)
     strategy: str = "partial"         # "partial" (per-partition sums) or "terms" (exploded terms by key)
     eval_every: int = 1               # full-data loss after every k-th step; 0 = never
-    max_features: int = DEFAULT_MAX_FEATURES
+    max_features: int | None = None   # weights kept on the driver; None = the session's limit
 
     def checked(self) -> "FitConfig":
         opt = (self.optimizer or "").strip().lower()
@@ -147,15 +156,26 @@ HISTORY_SCHEMA = T.StructType([
 
 @dataclass
 class FitResult:
-    """A trained state, its learning curve, and the features of its data."""
+    """A trained model, its learning curve, and the features of its data.
+
+    The model is ``state``, or ``table`` ``(feature, weight, m, v, step)`` where
+    it has more weights than the driver may hold; the methods serve both.
+    """
 
     state: TrainState | None
     n_rows: int
     max_index: int | None
     data_features: DataFrame
     history: list[dict] = field(default_factory=list)
-    cached: DataFrame | None = None
-    table: DataFrame | None = None   # the model as a table, when it outgrew the broadcast limit
+    table: DataFrame | None = None
+
+    def model(self) -> WeightVector | DataFrame:
+        """The model in the form that scoring takes."""
+        return self.table if self.state is None else self.state.vector()
+
+    def state_table(self, spark: SparkSession) -> DataFrame:
+        """``(feature, weight, m, v, step)``, for saving."""
+        return self.table if self.state is None else self.state.frame(spark)
 
     def weights(self, spark: SparkSession, include: np.ndarray | None = None) -> DataFrame:
         """``(feature, weight)``: every feature with a stored entry, plus ``include``, and the bias.
@@ -179,12 +199,6 @@ class FitResult:
         )
         return listed.unionByName(model.filter(F.col("feature") == BIAS))
 
-    def release(self) -> None:
-        """Free the cached training rows."""
-        if self.cached is not None:
-            self.cached.unpersist()
-            self.cached = None
-
     def history_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(int(h["iteration"]), h.get("loss"), float(h["step_ms"])) for h in self.history]
         return spark.createDataFrame(rows, schema=HISTORY_SCHEMA)
@@ -216,7 +230,7 @@ def step_gradient(state: TrainState, batch: DataFrame, cfg: FitConfig, denominat
     top = int(state.features[-1]) if state.features.size else None
     try:
         if cfg.strategy == "terms":
-            partials = gradient_terms_summed(batch, None, with_loss, broadcast=bc)
+            partials = gradient_terms_summed(batch, bc, with_loss)
         else:
             partials = gradient_partials(batch, None, cfg.l2, cfg.penalty, top, with_loss, broadcast=bc)
         feat, val, ent = _collect_partials(partials)
@@ -224,8 +238,9 @@ def step_gradient(state: TrainState, batch: DataFrame, cfg: FitConfig, denominat
         bc.destroy()
     is_f = feat >= 0
     state = state.widen(feat[is_f])
-    if state.features.size > cfg.max_features:
-        raise ModelTooLarge(f"model has {state.features.size} weights, limit {cfg.max_features}")
+    limit = cfg.max_features if cfg.max_features is not None else broadcast_limit(spark)
+    if state.features.size > limit:
+        raise ModelTooLarge(f"model has {state.features.size} weights, limit {limit}")
     g = np.zeros(state.features.size)
     if is_f.any():
         pos = np.searchsorted(state.features, feat[is_f])
@@ -265,24 +280,33 @@ def apply_update(state: TrainState, g: np.ndarray, g_b: float, cfg: FitConfig) -
     state.b = state.b - cfg.learning_rate * u_b
 
 
-def mean_loss_of(state: TrainState, examples: DataFrame) -> tuple[float, int]:
-    """Full-data mean log loss (no penalty) under the state's weights."""
+def mean_losses(models: list[WeightVector], examples: DataFrame) -> list[tuple[float, int]]:
+    """Full-data mean log loss (no penalty) and row count under each model, in one scan."""
     spark = examples.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(state.vector())
+    bc = spark.sparkContext.broadcast(models)
     try:
         parts = examples.select("label", "indices", "vals").mapInArrow(
             lambda it: kernels.loss_partition(it, bc.value),
-            "loss_sum double, rows long",
-        ).agg(F.sum("loss_sum").alias("s"), F.sum("rows").alias("n")).first()
+            "model int, loss_sum double, rows long",
+        ).groupBy("model").agg(F.sum("loss_sum").alias("s"), F.sum("rows").alias("n")).collect()
     finally:
         bc.destroy()
-    n = int(parts["n"] or 0)
-    return (float(parts["s"]) / n if n else float("nan")), n
+    found = {p["model"]: (p["s"] / p["n"], int(p["n"])) for p in parts if p["n"]}
+    return [found.get(i, (float("nan"), 0)) for i in range(len(models))]
+
+
+def mean_loss_of(model: TrainState | WeightVector | DataFrame, examples: DataFrame) -> tuple[float, int]:
+    """Full-data mean log loss (no penalty) and row count under a model of any size."""
+    if isinstance(model, DataFrame):
+        from clickfit.plans.table_training import mean_loss_by_join
+
+        return mean_loss_by_join(model, examples)
+    return mean_losses([model.vector() if isinstance(model, TrainState) else model], examples)[0]
 
 
 def _continue_as_table(data, cfg, state, n, max_index, last_step, eval_examples, requested, rate,
-                       full, history, fused, cached, on_step=None) -> FitResult:
+                       full, history, fused, on_step=None, holdout=None) -> FitResult:
     """Finish a run with the model as a table once it no longer fits the broadcast limit.
 
     ``state`` is a :class:`TrainState` still under the limit (the step
@@ -308,8 +332,9 @@ def _continue_as_table(data, cfg, state, n, max_index, last_step, eval_examples,
     table, history = fit_table(data, replace(cfg, steps=last_step), n=n, max_index=max_index,
                                t0=t0, start=start, eval_examples=eval_examples,
                                requested=requested, rate=rate, full=full, history=history,
-                               on_step=save)
-    return FitResult(None, n, max_index, distinct_features(data), history, cached, table)
+                               on_step=save, holdout=holdout)
+    return FitResult(None, n, max_index, table.filter(F.col("feature") != BIAS).select("feature"), history,
+                     table.withColumn("step", F.lit(last_step)))
 
 
 def prepare(examples: DataFrame, cache: bool = True) -> DataFrame:
@@ -318,70 +343,107 @@ def prepare(examples: DataFrame, cache: bool = True) -> DataFrame:
     return durable(rows) if cache else rows
 
 
-def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
+def _task_limit(spark: SparkSession, entries: int) -> int:
+    """Tasks of one pass: enough for every slot, and more where tasks would get too large."""
+    return max(2 * spark.sparkContext.defaultParallelism, -(-entries // ENTRIES_PER_TASK))
+
+
+def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | DataFrame | None = None,
         cache: bool = True, eval_examples: DataFrame | None = None,
-        on_step: Callable[[TrainState, dict], None] | None = None,
-        extra_eval: Callable[[TrainState], dict] | None = None,
-        fuse_loss: bool = False, max_tasks: int | None = None) -> FitResult:
+        on_step: Callable[[TrainState | DataFrame, dict], None] | None = None,
+        holdout: DataFrame | None = None, fuse_loss: bool = False) -> FitResult:
     """Train logistic regression on ``examples`` and return the model and its curve.
 
     ``examples`` has ``row_id, label, indices, vals``.  With ``cache``
     they are checkpointed (lineage cut, recoverable after executor loss)
-    and cached once; pass ``cache=False`` for a plan that must re-run
-    each step, such as a join of two laid-out keyed tables, or for rows
+    and cached until the run ends; pass ``cache=False`` for a plan that must
+    re-run each step, such as a join of two laid-out keyed tables, or for rows
     the caller already prepared.  ``eval_examples`` (default: the
-    training rows) are scored after each ``eval_every``-th step.
-    ``init`` resumes from a saved state; step numbers continue from it.
-    ``on_step`` is called after every update with the state and its
-    history row, for saving state.
+    training rows) are scored after each ``eval_every``-th step, ``holdout``
+    after every step.  ``init`` resumes from a saved state, which stays as it
+    is; step numbers continue from it.  ``on_step`` is called after every update
+    with the state and its history row, for saving state.
 
     ``fuse_loss`` (full batch only) computes the loss of the model after
     step ``t`` inside the gradient pass of step ``t + 1``, so a curve
     costs one pass per step plus one at the end instead of two per step.
-    ``max_tasks`` merges input partitions (without a shuffle) so that no
-    more tasks than that run per pass; it defaults to twice the task
-    slots.  Each task sends one partial sum per feature it holds to the
-    merge, so this bounds the merge of a step by slots times features,
-    however many partitions the data has, without idling any slot.
+    Repeatable mini-batches of up to ``STEPS_PER_SCAN`` steps are drawn in one
+    scan, and the losses after these steps computed in one more.
+
+    Input partitions are merged (without a shuffle) to the number of tasks that
+    the stored entries call for.  A model with more weights than
+    ``cfg.max_features`` is trained as a table (see ``table_training``).
     """
     cfg = cfg.checked()
     data = prepare(examples, cache)
     cached_rows = data if cache else None
-    if max_tasks is None:
-        max_tasks = 2 * data.sparkSession.sparkContext.defaultParallelism
-    if max_tasks:
-        data = data.coalesce(max_tasks)
     try:
-        n = data.count()
-        if n == 0:
-            raise ValueError("no valid example: the training input has no usable row")
-        max_index = None
-        if cfg.penalty == "ridge":
-            max_index = data.agg(F.max(F.array_max("indices"))).first()[0]
-        full = cfg.batch_size is None and cfg.fraction is None
-        requested = rate = None
-        if not full:
-            requested = float(cfg.batch_size) if cfg.batch_size is not None else float(cfg.fraction) * n
-            rate = float(cfg.fraction) if cfg.fraction is not None else requested / n
-            if cfg.batch_size is not None and requested == n:
-                full = True       # the whole table, each row once
-        evaluate_on = eval_examples if eval_examples is not None else data
-        fused = fuse_loss and full and eval_examples is None and cfg.eval_every == 1
-        history: list[dict] = []
-        if isinstance(init, DataFrame):
-            # A saved state too large to collect: continue with the model as a table.
-            t_saved = int(init.agg(F.max("step")).first()[0] or 0)
-            return _continue_as_table(data, cfg, init, n, max_index, t_saved + cfg.steps, eval_examples,
-                                      requested, rate, full, history, False, cached_rows, on_step)
-        state = TrainState.zeros([], cfg.init_bias) if init is None else init
-        last_step = state.t + cfg.steps
+        return _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss)
+    finally:
+        if cached_rows is not None:
+            cached_rows.unpersist()
+
+
+def _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss) -> FitResult:
+    spark = data.sparkSession
+    shape = data.agg(F.count(F.lit(1)).alias("n"), F.max(F.array_max("indices")).alias("top"),
+                     F.sum(F.size("indices")).alias("entries")).first()
+    n, max_index, entries = int(shape["n"]), shape["top"], int(shape["entries"] or 0)
+    if n == 0:
+        raise ValueError("no valid example: the training input has no usable row")
+    tasks = _task_limit(spark, entries)
+    data = data.coalesce(tasks)
+    # Features of the data, kept as a small table of its own so that no cache is needed later.
+    ensure_checkpoint_dir(spark)
+    features = distinct_features(data).checkpoint()
+    limit = cfg.max_features if cfg.max_features is not None else broadcast_limit(spark)
+    full = cfg.batch_size is None and cfg.fraction is None
+    requested = rate = None
+    if not full:
+        requested = float(cfg.batch_size) if cfg.batch_size is not None else float(cfg.fraction) * n
+        rate = float(cfg.fraction) if cfg.fraction is not None else requested / n
+        if cfg.batch_size is not None and requested == n:
+            full = True       # the whole table, each row once
+    evaluate_on = eval_examples if eval_examples is not None else data
+    fused = fuse_loss and full and eval_examples is None and cfg.eval_every == 1
+    history: list[dict] = []
+    state = init if init is not None else TrainState.zeros([], cfg.init_bias)
+    first = int(state.agg(F.max("step")).first()[0] or 0) if isinstance(state, DataFrame) else state.t
+    last_step = first + cfg.steps
+
+    def as_table(state) -> FitResult:
+        return _continue_as_table(data, cfg, state, n, max_index, last_step, eval_examples, requested, rate,
+                                  full, history, fused, on_step, holdout)
+
+    # The features are counted before any gradient is collected.
+    if isinstance(state, DataFrame) or (max_index is not None and max_index >= limit and features.count() > limit):
+        return as_table(state)
+    state = replace(state)
+    drawn, drawn_from = None, 0
+    waiting: list[tuple[dict, WeightVector]] = []   # steps whose loss is still to be computed
+
+    def settle() -> None:
+        for (row, _), (loss, _) in zip(waiting, mean_losses([m for _, m in waiting], evaluate_on), strict=True):
+            row["loss"] = loss
+            log.info("step %d: loss %.6f", row["iteration"], loss)
+        waiting.clear()
+
+    try:
         for _ in range(cfg.steps):
             t = state.t + 1
             start = time.perf_counter()
             if full:
                 batch, denom = data, float(n)
             elif cfg.sampler == "hash":
-                batch, denom = with_draws(data, cfg.seed, t, rate), requested
+                if drawn is None or t >= drawn_from + STEPS_PER_SCAN:
+                    if drawn is not None:
+                        drawn.unpersist()
+                    steps = range(t, min(t + STEPS_PER_SCAN, last_step + 1))
+                    drawn, drawn_from = with_step_draws(data, cfg.seed, steps, rate).persist(), t
+                    drawn.count()
+                # A small batch needs few tasks.
+                few = 1 + int(requested * entries / n) // (1 << 18)
+                batch, denom = batch_of_step(drawn.coalesce(min(few, tasks)), t - drawn_from), requested
             else:
                 batch, denom = engine_batch(data, rate), requested
             try:
@@ -389,27 +451,31 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | None = None,
                     state, batch, cfg, denom, max_index, with_loss=fused and bool(history)
                 )
             except ModelTooLarge:
-                if extra_eval is not None:
-                    raise
-                return _continue_as_table(data, cfg, state, n, max_index, last_step, eval_examples,
-                                          requested, rate, full, history, fused, cached_rows, on_step)
+                if waiting:
+                    settle()
+                return as_table(state)
             if fused and history:
                 history[-1]["loss"] = loss_sum / rows
+                log.info("step %d: loss %.6f", state.t, history[-1]["loss"])
             apply_update(state, g, g_b, cfg)
-            step_ms = (time.perf_counter() - start) * 1000.0
-            row = {"iteration": state.t, "step_ms": step_ms, "loss": None}
+            row = {"iteration": state.t, "step_ms": (time.perf_counter() - start) * 1000.0, "loss": None}
+            log.info("step %d: updated in %.1f ms", state.t, row["step_ms"])
             if not fused and cfg.eval_every and state.t % cfg.eval_every == 0:
-                row["loss"] = mean_loss_of(state, evaluate_on)[0]
-            if extra_eval is not None:
-                row.update(extra_eval(state))
+                waiting.append((row, state.vector()))
+                held = sum(m.size for _, m in waiting)
+                if full or len(waiting) == STEPS_PER_SCAN or held + state.features.size > limit:
+                    settle()
+            if holdout is not None:
+                row["holdout_loss"] = mean_loss_of(state, holdout)[0]
             history.append(row)
             if on_step is not None:
                 on_step(state, row)
+        if waiting:
+            settle()
         if fused and history:
             history[-1]["loss"] = mean_loss_of(state, evaluate_on)[0]
-        features = distinct_features(data)
-    except BaseException:
-        if cached_rows is not None:
-            cached_rows.unpersist()
-        raise
-    return FitResult(state, n, max_index, features, history, cached_rows)
+            log.info("step %d: loss %.6f", state.t, history[-1]["loss"])
+    finally:
+        if drawn is not None:
+            drawn.unpersist()
+    return FitResult(state, n, max_index, features, history)

@@ -23,7 +23,7 @@ scales with the number of executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,11 +59,6 @@ _TMP = ("_text", "_label_tok", "_rest", "_leftover", "_idx", "_vals", "_label_nu
         "_shape_ok", "_label_ok", "_index_ok", "_vals_ok")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet line table with a fixed schema (no inference)."""
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
-
-
 def _with_parse(lines: DataFrame) -> DataFrame:
     """Add the parse columns in stages, each computed once per line.
 
@@ -143,15 +138,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _with_parse(lines)
 
 
-def distinct_records(lines: DataFrame) -> DataFrame:
-    """One record per ``line_id``: redelivered copies are identical, keep one.
-
-    This is one shuffle on ``line_id``; map-side partial aggregation
-    removes copies that sit in the same input split before it.
-    """
-    return lines.dropDuplicates(["line_id"])
-
-
 def examples_from_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The example table (row_id = line_id) from parsed lines, plus ``extra`` columns."""
     return parsed.filter(F.col("status") == VALID).select(

@@ -2,11 +2,14 @@
 
 import hashlib
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from clickfit.plans import ingest, jobs
+from clickfit.operators.model import LIMIT_SETTING
+from clickfit.plans import gradients, ingest, jobs, scoring
+from clickfit.sources.tables import read
 
 
 @pytest.fixture(scope="module")
@@ -249,3 +252,97 @@ def test_learned_model_beats_the_click_rate(spark, data_dir):
     hr = held.agg(F.avg("label")).first()[0]
     base_loss = -(hr * math.log(rate) + (1 - hr) * math.log(1 - rate))
     assert got <= 0.95 * base_loss
+
+
+def test_ridge_minibatch_job(spark, base, examples):
+    # 8,192 is more than the rows here, so a row is drawn several times a step.
+    check(jobs.train_ridge_minibatch_job(spark, base), brute_force(
+        examples, steps=6, lr=0.01, l2=0.001, penalty="ridge", optimizer="adam", batch=8192, seed=99,
+        beta1=0.8, beta2=0.99, eps=1e-6))
+
+
+def test_cross_validation(spark, base, examples):
+    cfg = replace(jobs.BASE, optimizer="adam", init_bias=jobs.PRIOR_BIAS, steps=3)
+    with jobs.training_rows(read(spark, base, "svm_lines")) as rows:
+        got = jobs.cross_validate_l2(rows, cfg, strengths=(0.001, 0.1), folds=2)
+    for (l2, loss, chosen), strength in zip(got, (0.001, 0.1), strict=True):
+        total = 0.0
+        for part in (0, 1):
+            w = brute_force([e for e in examples if e[0] % 2 != part], steps=3, l2=strength, optimizer="adam",
+                            bias=jobs.PRIOR_BIAS)
+            held = [e for e in examples if e[0] % 2 == part]
+            total += len(held) * mean_loss(held, [w.get(i, 0.0) for i in range(max(w) + 1)], w[-1])
+        assert (l2, loss) == (strength, pytest.approx(total / len(examples), abs=1e-9))
+        assert chosen == (loss == min(row[1] for row in got))
+
+
+def test_daily_updates_go_on_after_a_stop(spark, base, tmp_path):
+    lines = read(spark, base, "svm_lines")
+    jobs.update_daily(lines, str(tmp_path), max_days=2)
+    assert len(list(tmp_path.iterdir())) == 2
+    got = jobs.update_daily(lines, str(tmp_path)).orderBy("landed_date").collect()
+    days = {}
+    for r in ingest.training_examples(spark, base, extra=("landed_at",)).collect():
+        days.setdefault(r["landed_at"].date(), []).append((r["row_id"], r["label"], r["indices"], r["vals"]))
+    size = 1 + max(i for rows in days.values() for r in rows for i in r[2])
+    w, m, b, mb = np.zeros(size), np.zeros(size), jobs.PRIOR_BIAS, 0.0
+    assert [r["landed_date"] for r in got] == sorted(days)
+    for row in got:
+        rows = days[row["landed_date"]]
+        assert (row["n_rows"], row["loss_before"]) == (len(rows), pytest.approx(mean_loss(rows, w, b), abs=1e-9))
+        for _ in range(5):
+            g, gb = np.zeros(size), 0.0
+            for _, y, ix, xs in rows:
+                r = 1 / (1 + math.exp(-b - sum(x * w[i] for i, x in zip(ix, xs)))) - y
+                gb += r / len(rows)
+                for i, x in zip(ix, xs):
+                    g[i] += (r * x + 1e-4 * w[i]) / len(rows)
+            m, mb = 0.9 * m + g, 0.9 * mb + gb
+            w, b = w - 0.1 * m, b - 0.1 * mb
+        assert row["loss_after"] == pytest.approx(mean_loss(rows, w, b), abs=1e-9)
+
+
+def test_ranking_of_stored_models(spark, base):
+    rows = ingest.training_examples(spark, base, "holdout_lines").collect()
+    models = {}
+    for r in read(spark, base, "model_weights").collect():
+        models.setdefault(r["run_id"], {})[r["feature"]] = r["weight"]
+    got = {r["run_id"]: r for r in scoring.holdout_auc(spark, base).collect()}
+    assert set(got) == set(models)
+    for run_id, w in models.items():
+        margins = [(round(w.get(-1, 0.0) + sum(x * w.get(i, 0.0) for i, x in zip(r["indices"], r["vals"])), 9), r["label"])
+                   for r in rows]
+        clicks, others = ([z for z, y in margins if y == label] for label in (1, 0))
+        won = sum((c > o) + (c == o) / 2 for c in clicks for o in others)
+        assert (got[run_id]["positives"], got[run_id]["negatives"]) == (len(clicks), len(others))
+        assert got[run_id]["auc"] == pytest.approx(won / (len(clicks) * len(others)), abs=1e-6)
+
+
+LIMITED = [gradients.gradient_terms, gradients.gradient_by_feature, gradients.gradient_partial_agg, gradients.gradient_ridge,
+           gradients.minibatch_gradient, scoring.evaluate_models, jobs.fit_resume, jobs.holdout_learning_curve,
+           jobs.train_minibatch_job]
+
+
+@pytest.mark.parametrize("job", LIMITED, ids=lambda j: j.__name__)
+def test_a_model_too_large_to_broadcast_gives_the_same(spark, base, job):
+    def rows():
+        return sorted((tuple(r) for r in job(spark, base).collect()), key=lambda r: r[:2])
+
+    want = rows()
+    spark.conf.set(LIMIT_SETTING, "2")
+    try:
+        got = rows()
+    finally:
+        spark.conf.unset(LIMIT_SETTING)
+    assert len(got) == len(want)
+    if job is gradients.gradient_terms:   # a row may hold a feature twice
+        got, want = sorted(got), sorted(want)
+    assert np.allclose(np.array(got, dtype=float), np.array(want, dtype=float), atol=1e-9)
+
+
+def test_no_cached_rows_stay_after_training(spark, base):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    jobs.train_gd_job(spark, base).collect()
+    jobs.train_keyed_gd_copartitioned_job(spark, base).collect()
+    assert set(cached()) <= before

@@ -79,3 +79,38 @@ def test_text_files_round_trip(spark, tmp_path):
     per_file = lines.groupBy("file_name").agg(F.min("line_no"), F.max("line_no"), F.count("*")).collect()
     assert all(r[1] == 0 and r[2] == 99 and r[3] == 100 for r in per_file)
     assert lines.select("line_id").distinct().count() == 300
+
+
+def test_a_bzip2_file_read_in_parts_keeps_every_line(spark, tmp_path):
+    import bz2
+    import random
+
+    from clickfit.sources.text import read_libsvm_text
+
+    rng = random.Random(5)
+    texts = [f"{i % 2} " + " ".join(f"{rng.randrange(10**6)}:{rng.random()}" for _ in range(8)) for i in range(12000)]
+    ends = [rng.choice(["\n", "\r", "\r\n"]) for _ in texts]
+    whole = "\ufeff" + "".join(t + e for t, e in zip(texts, ends))
+    (tmp_path / "b.svm.bz2").write_bytes(bz2.compress(whole.encode(), 1))   # many small blocks
+    (tmp_path / "a.svm.bz2").write_bytes(bz2.compress(b"1 1:1\n\n1 1:1"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        lines = read_libsvm_text(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 3
+        rows = sorted(lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["line_id"] for r in rows] == list(range(len(texts) + 3))
+    assert [r["value"] for r in rows] == ["1 1:1", "", "1 1:1", *texts]
+
+
+def test_partial_sums_stay_as_small_as_the_features():
+    import numpy as np
+
+    from clickfit.operators.kernels import FOLD_AT, _FeatureSums
+
+    sums, features = _FeatureSums(None), np.arange(0, 2**31, 2**17)
+    for _ in range(100):
+        sums.add(features, np.ones(features.size))
+        assert sum(part[0].size for part in sums.parts) <= 3 * features.size + FOLD_AT
+    assert (sums.result()[1] == 100).all() and (sums.result()[2] == 100).all()

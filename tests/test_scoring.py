@@ -51,11 +51,11 @@ def as_dict(df):
 
 def test_gradients_both_penalties(spark, golden):
     w = weights_table(spark)
-    occ = as_dict(gradients.gradient_table(golden, w, vector(), 0.1, "occurrence", 5, 4))
+    occ = as_dict(gradients.gradient_table(golden, w, 0.1, "occurrence", 5, 4))
     assert set(occ) == set(OCCURRENCE)
     for k, v in OCCURRENCE.items():
         assert occ[k] == pytest.approx(v, abs=1e-9)
-    ridge = as_dict(gradients.gradient_table(golden, w, vector(), 0.1, "ridge", 5, 4, all_features_to=4))
+    ridge = as_dict(gradients.gradient_table(golden, w, 0.1, "ridge", 5, 4, all_features_to=4))
     assert set(ridge) == {-1, 0, 1, 2, 3, 4}
     for k, v in RIDGE.items():
         assert ridge[k] == pytest.approx(v, abs=1e-9)
@@ -65,14 +65,14 @@ def test_join_gradient_matches_partial_sums(spark, golden):
     w = weights_table(spark)
     for pen in ("occurrence", "ridge"):
         a = as_dict(gradients.gradient_by_join(golden, w, 0.1, pen))
-        b = as_dict(gradients.gradient_table(golden, w, vector(), 0.1, pen, 5, 4))
+        b = as_dict(gradients.gradient_table(golden, w, 0.1, pen, 5, 4))
         assert set(a) == set(b)
         for k in a:
             assert a[k] == pytest.approx(b[k], abs=1e-12)
 
 
 def test_terms_sum_to_gradient(spark, golden):
-    terms = gradients.gradient_terms(golden, vector(), 0.1, 5)
+    terms = gradients.gradient_terms(golden, weights_table(spark), 0.1, 5)
     sums = {r[0]: r[1] for r in terms.groupBy("feature").agg(F.sum("term")).collect()}
     for k, v in OCCURRENCE.items():
         assert sums[k] == pytest.approx(v, abs=1e-9)
@@ -89,7 +89,7 @@ def test_unseen_features_weigh_zero():
 def test_terms_strategy_gradient_matches(spark, golden):
     w = weights_table(spark)
     for pen, want in (("occurrence", OCCURRENCE), ("ridge", RIDGE)):
-        got = as_dict(gradients.gradient_table(golden, w, vector(), 0.1, pen, 5, 4, strategy="terms"))
+        got = as_dict(gradients.gradient_table(golden, w, 0.1, pen, 5, 4, strategy="terms"))
         for k, v in want.items():
             assert got[k] == pytest.approx(v, abs=1e-9)
 
@@ -110,7 +110,7 @@ def test_gradients_are_derivatives_of_their_objectives(spark, golden):
 
     w_tab = weights_table(spark)
     for penalty in ("occurrence", "ridge"):
-        g = as_dict(gradients.gradient_table(golden, w_tab, vector(), l2, penalty, n, 4, all_features_to=4))
+        g = as_dict(gradients.gradient_table(golden, w_tab, l2, penalty, n, 4, all_features_to=4))
         h = 1e-5
         for j in (1, 2, 3, 4):
             up, down = w0.copy(), w0.copy()
