@@ -70,7 +70,7 @@ def keyed_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     The numbered rows are checkpointed once (inside the numbering), so
     both tables come from the same materialised rows.
     """
-    numbered = numbered_examples(lines).persist()
+    numbered = numbered_examples(lines)
     labels = numbered.select("row_id", "label")
     matrix = numbered.select("row_id", "indices", "vals")
     return labels, matrix
