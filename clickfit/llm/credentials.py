@@ -31,20 +31,32 @@ STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}+")
 DIGEST = re.compile(r"(?:[0-9a-f]+|[0-9A-F]+)|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 DIGEST_LENGTHS = (32, 36, 40, 56, 64, 96, 128)
 
-#: Words joined by marks or by capitals.
-IDENTIFIER = re.compile(r"[_/=+-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,4}+)[_/=+-]*+)++")
+#: What may be words joined by marks or by capitals; a single letter stands between marks.
+IDENTIFIER = re.compile(r"[_/=+-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,4}+|(?<![A-Za-z0-9])[A-Za-z](?![A-Za-z0-9]))[_/=+-]*+)++")
+MARKS, WORD = re.compile("[_/=+-]+"), re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 #: A string with fewer characters to a token than this is taken for random.
 CHARS_PER_TOKEN = 2.0
 
 
+def made_of_words(text: str, count_tokens) -> bool:
+    """Whether ``text`` has the form of an identifier and its letters are cheap in tokens, as those of words are.
+
+    Many random strings have the form too.  Words are counted as in a sentence: in
+    small letters, after a space.
+    """
+    words = WORD.findall(text)
+    return bool(IDENTIFIER.fullmatch(text)) and sum(map(len, words)) >= CHARS_PER_TOKEN * sum(count_tokens(f" {w.lower()}") for w in words)
+
+
 def random_string(text: str, count_tokens) -> bool:
-    """Whether ``text`` mixes letters and digits, is no known form and costs many tokens."""
-    if len(text) in DIGEST_LENGTHS and DIGEST.fullmatch(text):
-        return False
-    if not re.search("[0-9]", text) or not re.search("[A-Za-z]", text) or IDENTIFIER.fullmatch(text):
-        return False
-    return len(text) < CHARS_PER_TOKEN * count_tokens(text)
+    """Whether ``text``, or a part between marks that is long enough, has letters, is no known form and costs many tokens."""
+
+    def costly(part: str) -> bool:
+        known = len(part) in DIGEST_LENGTHS and DIGEST.fullmatch(part)
+        return not known and bool(re.search("[A-Za-z]", part)) and len(part) < CHARS_PER_TOKEN * count_tokens(part) and not made_of_words(part, count_tokens)
+
+    return costly(text) or any(costly(p) for p in MARKS.split(text) if LEAST_STRING <= len(p) < len(text))
 
 
 def secret_spans(text: str, count_tokens) -> list[Span]:

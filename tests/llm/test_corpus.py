@@ -114,6 +114,21 @@ def test_personal_data_and_credentials(spark):
     assert found == {0: [], 1: [], 2: ["assign"], 3: [], 4: [], 5: []}
 
 
+@pytest.mark.parametrize("alphabet", ["a-z0-9", "A-Z0-9", "a-z", "A-Z", "a-zA-Z", "a-zA-Z0-9", "a-zA-Z0-9+/", "a-zA-Z0-9_-"])
+def test_random_keys_of_every_alphabet_are_found(alphabet):
+    """The keys are random strings made up for this test."""
+    import tiktoken
+
+    encoding = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(byte_bpe.vocabulary_path()), special_tokens={})
+    count_tokens = lambda text: len(encoding.encode_ordinary(text))
+    symbols, r = re.findall(f"[{alphabet}]", "".join(map(chr, range(128)))), random.Random(5)
+    for prefix, size in (("", 20), ("", 32), ("", 40), ("service_token_", 24)):
+        keys = [prefix + "".join(r.choices(symbols, k=size)) for _ in range(500)]
+        assert sum(credentials.random_string(k, count_tokens) for k in keys) >= 0.95 * len(keys)
+    for name in ("getUserNameById2024", "MODULE_CTYPES_TEST_STATE", "_new_node_name_prefix_12", "com/python/cpython/pull/112717", "sum_of_x_and_y_by_day_7"):
+        assert not credentials.random_string(name, count_tokens)
+
+
 def test_neighbours_are_mostly_the_true_ones(spark):
     x = np.random.default_rng(1).normal(size=(600, 16))
     odd = [(1000, None), (1001, [0.0] * 16), (1002, [float("nan")] * 16), (1003, [1.0])]
