@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickfit.session import ship_package, table_path
+from clickfit.session import ensure_checkpoint_dir, ship_package, table_path
 
 #: Bytes of text that a kernel gets at once (a longer text comes alone).
 SLICE_BYTES = 1 << 20
@@ -73,6 +73,21 @@ def numbered(df: DataFrame) -> DataFrame:
     return df.toDF(*(f"c{i}" for i in range(len(df.columns))))
 
 
+def one_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with one row for each value of ``key``, the same in every run.
+
+    Only rows that share their key are moved, and they are merged before that, so
+    a row may repeat without limit.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    repeated = rows.groupBy(key).count().where("count > 1").select(key).checkpoint()
+    if repeated.isEmpty():
+        return rows
+    whole = F.struct(*rows.columns)
+    merged = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("one"))
+    return rows.join(repeated, key, "left_anti").select(*rows.columns).union(merged.select("one.*"))
+
+
 def documents(spark, base_dir: str) -> DataFrame:
     """The stored table of documents."""
     return spark.read.parquet(table_path(base_dir, "documents"))

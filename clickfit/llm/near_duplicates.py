@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickfit.llm.batches import documents, id_and_text, id_field, map_batches, range_hashes, text_bytes, word_edges, word_hashes
+from clickfit.llm.batches import documents, id_and_text, id_field, map_batches, numbered, one_of_each, range_hashes, text_bytes, word_edges, word_hashes
 from clickfit.llm.components import components
 from clickfit.session import ensure_checkpoint_dir
 
@@ -206,12 +206,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs``, columns as they were, without documents that are linked to one with a smaller id.
+    """``docs``, columns as they were, with one row of each group of similar ones: the one with the smallest id.
 
-    Rows without an id stay.
+    Every row is judged by its own text, also if others have its id.  Rows without
+    an id come after all others.  Rows that agree in id and text are one; apart
+    from that, rows without words stay.
     """
-    extra = similar_documents(docs, id_col, text_col).where(F.col(id_col) != F.col("class_id")).select(F.col(id_col)).distinct()
-    return docs.join(extra, id_col, "left_anti").select(*docs.columns)
+    own, text = (f"c{docs.columns.index(c)}" for c in (id_col, text_col))
+    rows = one_of_each(numbered(docs).withColumn("row", F.xxhash64(own, text)), "row")
+    linked = similar_documents(rows, "row", text).where("n_links > 0")
+    members = linked.join(rows.select("row", own), "row").checkpoint()
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col(own).isNull().alias("last"), own, "row")).alias("first")).select("first.row")
+    extra = members.select("row").join(first, "row", "left_anti")
+    return rows.join(extra, "row", "left_anti").drop("row").toDF(*docs.columns)
 
 
 def similar_stored_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,6 +66,18 @@ def test_similar_documents_are_linked(docs, rows):
     assert near_duplicates.keep_one(docs).count() == len({r.class_id for r in found.values()})
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """Repeated rows, rows without an id, and ids with two texts."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    near = text("a") + " end"
+    rows = [(1, text("a"), "x"), (1, text("a"), "x"), (1, text("a"), "y"), (2, near, "x"), (2, text("b"), "x"), (3, text("c"), "x"), (3, text("c"), "x")]
+    rows += [(None, text("d"), "x"), (None, text("d"), "x"), (None, text("b"), "x"), (None, text("e"), "x"), (4, "", "x"), (5, "", "x")]
+    left = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string, row string"))
+    assert left.columns == ["doc_id", "text", "row"]
+    expected = [(1, text("a")), (2, text("b")), (3, text("c")), (4, ""), (5, ""), (None, text("d")), (None, text("e"))]
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(expected)
+
+
 def test_mix_meets_its_targets(docs, rows):
     found = mixing.mix_plan(docs).collect()
     assert {r.doc_id: r["size"] for r in found} == {i: len(words(t)) for i, t in rows}
