@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickfit.llm.batches import drawn
+from clickfit.llm.batches import drawn, one_of_each
 from clickfit.session import ship_package, table_path
 
 #: Pivots, the number of rows from which they are drawn, about, and the cosine that two may not reach.
@@ -25,7 +25,7 @@ PIVOTS, DRAWN, APART = 256, 2048, 0.8
 #: Nearest pivots that describe a vector.
 RANKED = 64
 
-#: Share of a block, and least number of vectors, whose true cosine is computed.
+#: Share of a block, and least number of ids, whose true cosine is computed.
 RERANKED, LEAST_RERANKED = 0.12, 256
 
 #: Vectors within this share of the largest footrule distance are all compared, however many:
@@ -39,12 +39,15 @@ FOUND = "query_id long, vec_id long, score double"
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Rows (``id``, ``v``) that can be compared: with an id, the usual length, finite components, not all zero."""
+    """Rows (``id``, ``v``) that can be compared: with an id, the usual length, finite components, not all zero.
+
+    Rows that agree in both are one; ``row`` is a hash of both.
+    """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where("id IS NOT NULL AND v IS NOT NULL")
     fine = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < F.lit(math.inf))) & F.exists("v", lambda x: x != 0)
     rows = rows.where(fine)
     usual = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("v") == (usual.n if usual else 0))
+    return one_of_each(rows.where(F.size("v") == (usual.n if usual else 0)).withColumn("row", F.xxhash64("id", "v")), "row")
 
 
 def units(column: pa.Array) -> np.ndarray:
@@ -57,7 +60,7 @@ def units(column: pa.Array) -> np.ndarray:
 
 def draw_pivots(rows: DataFrame) -> np.ndarray:
     """Up to :data:`PIVOTS` unit vectors, none close to another: a common vector makes one pivot."""
-    found = drawn(rows, DRAWN, "id").orderBy("id").toArrow().combine_chunks()
+    found = drawn(rows, DRAWN, "row").orderBy("id", "row").toArrow().combine_chunks()
     if not found.num_rows:
         return np.zeros((0, 1))
     x = units(found["v"].combine_chunks())
@@ -78,13 +81,14 @@ def pivot_weights(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def search_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray, pivots: np.ndarray, k: int) -> list[tuple]:
-    """The ``k`` nearest that the index finds for every query among one block's vectors."""
+    """The ``k`` nearest ids that the index finds for every query among one block's vectors, each with its best score."""
     order = np.argsort(ids, kind="stable")
     ids, x = ids[order], x[order]
     weights = pivot_weights(x, pivots)
     totals = weights.sum(axis=1, dtype=np.int64)
     files = [(rows := np.flatnonzero(weights[:, p]), weights[rows, p]) for p in range(len(pivots))]
     n, reranked = len(ids), max(LEAST_RERANKED, math.ceil(RERANKED * len(ids)))
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))  # of each id
     close = CLOSE * 2 * pivot_weights(pivots[:1], pivots).sum()
     out = []
     for query, vector, own in zip(query_ids, q, pivot_weights(q, pivots), strict=True):
@@ -93,13 +97,15 @@ def search_block(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.nd
             rows, weight = files[p]
             shared[rows] += np.minimum(weight, own[p])
         footrule = totals + own.sum() - 2 * shared  # sum of rank differences, over pivots that either ranks
-        places = np.flatnonzero(ids != query)
-        most = max(reranked, int((footrule[places] <= close).sum()))
-        if len(places) > most:
-            near = footrule[places] * n + places  # equal distances: smaller id first
-            places = np.sort(places[np.argpartition(near, most)[:most]])
+        other = ids != query
+        chosen = other
+        near = np.where(other, footrule * n + np.arange(n), np.iinfo(np.int64).max)  # equal distances: smaller id first
+        if len(first) > reranked:
+            chosen = other & ((footrule <= close) | (near <= np.partition(np.minimum.reduceat(near, first), reranked - 1)[reranked - 1]))
+        places = np.flatnonzero(chosen)
         score = (x[places] * vector).sum(axis=1)
-        best = np.lexsort((ids[places], -score))[:k]
+        ranked = np.lexsort((ids[places], -score))
+        best = ranked[np.sort(np.unique(ids[places][ranked], return_index=True)[1])[:k]]
         out += [(int(query), int(ids[places[i]]), float(score[i])) for i in best]
     return out
 
@@ -117,7 +123,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
     pivots = draw_pivots(rows)
     parts = max(1, math.ceil(rows.count() / BLOCK_VECTORS))
     query_parts = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
-    part = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
+    part = lambda n, seed: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = rows.withColumn("part", part(parts, 1)).withColumn("query_part", every(query_parts))
     right = asked.withColumn("query_part", part(query_parts, 2)).withColumn("part", every(parts))

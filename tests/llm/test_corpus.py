@@ -151,6 +151,19 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert len(found) == 60 and len(true & {(r.query_id, r.vec_id) for r in found}) >= 54
 
 
+def test_a_repeated_id_leaves_room_for_other_neighbours(spark):
+    """One id has the nearest vector many times, and many others nearly as near."""
+    r = np.random.default_rng(3)
+    x = r.normal(size=(40, 16))
+    near = x[0] + 0.01 * r.normal(size=(400, 16))
+    rows = [*enumerate(x.tolist()), *[(99, x[0].tolist())] * 50, *((99, v.tolist()) for v in near)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert [r.vec_id for r in found] == [99, *np.argsort(-(unit @ unit[0]))[1:5]]
+    assert abs(found[0].score - 1) < 1e-9
+
+
 def test_classifier_on_held_out_texts(spark):
     r = random.Random(2)
     word = lambda: "".join(r.choice("abcdefghij") for _ in range(r.randint(2, 8)))
