@@ -228,14 +228,21 @@ def personal_spans(texts: list[str], field: Field) -> list[list[Span]]:
     return out
 
 
-#: Texts from which the random field learns, about.
-TRAINING_TEXTS = 1000
+#: Passages from which the random field learns, about, and the most characters of one.
+TRAINING_PASSAGES, PASSAGE = 1000, 20_000
 
 
-def learn_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: int = TRAINING_TEXTS) -> Field:
-    """Fit the random field to the pattern labels of a fixed draw of about ``texts`` texts that hold digits or at signs."""
-    rows = id_and_text(docs, id_col, text_col).where(F.col("text").rlike("[@0-9]") & (F.length("text") < 20_000))
-    return fit_field(sorted(r.text for r in drawn(rows, texts, id_col, "text").select("text").collect()))
+def learn_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passages: int = TRAINING_PASSAGES, longest: int = PASSAGE) -> Field:
+    """Fit the random field to the pattern labels of a fixed draw of about ``passages`` passages that hold digits or at signs.
+
+    A text is one passage, or several if it has more than ``longest`` characters, so
+    texts of every length take part and the draw has about ``passages * longest``
+    characters at most.
+    """
+    rows = id_and_text(docs, id_col, text_col).where(F.col("text").rlike("[@0-9]"))
+    parts = F.when(F.length("text") <= longest, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{longest}}}"), F.lit(0)))
+    rows = rows.select(id_col, F.explode(parts).alias("text")).where(F.col("text").rlike("[@0-9]"))
+    return fit_field(sorted(r.text for r in drawn(rows, passages, id_col, "text").select("text").collect()))
 
 
 def find_personal(docs: DataFrame, field: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -126,6 +126,13 @@ def test_personal_data_and_credentials(spark):
     assert found == {0: [], 1: [], 2: ["assign"], 3: [], 4: [], 5: []}
 
 
+def test_the_field_learns_from_long_texts(spark):
+    """The addresses are invented."""
+    text = "write to a.b@mail.example.org today or never " * 1000
+    field = personal.learn_field(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert field.unary.any()
+
+
 @pytest.mark.parametrize("alphabet", ["a-z0-9", "A-Z0-9", "a-z", "A-Z", "a-zA-Z", "a-zA-Z0-9", "a-zA-Z0-9+/", "a-zA-Z0-9_-"])
 def test_random_keys_of_every_alphabet_are_found(alphabet):
     """The keys are random strings made up for this test."""
