@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +32,8 @@ BANDS, BAND_VALUES = 32, 5
 #: Values compared in each step, and the posterior probability below which a pair is dropped.
 STEP, TOLERANCE = 32, 1e-6
 
-#: Texts in a tile of a group, about.
-TILE = 1024
+#: Texts in a tile of a group, about, and their bytes.
+TILE, TILE_BYTES = 1024, 1 << 25
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * BAND_VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -123,32 +123,47 @@ def _incidence(sets: list[np.ndarray], part: np.ndarray) -> np.ndarray:
     return out
 
 
-def _representatives(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """Each document's class of equal words, and the bands of one document of each class."""
-    fields = [T.StructField("words", T.LongType()), T.StructField("size", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))]
+def _row_key() -> Column:
+    """What tells apart the texts of one id; repeated rows have the same."""
+    return F.xxhash64("id", "text")
+
+
+def _classes(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classes of texts with equal words; ``first`` is the key of the row that stands for a class.
+
+    One table has ``id``, ``first`` and ``copies`` (the ids in the class) for each text of
+    each document, the other ``first`` and ``band`` for each class.
+    """
+    fields = [T.StructField(c, T.LongType()) for c in ("row", "words", "size")] + [T.StructField("bands", T.ArrayType(T.LongType()))]
 
     def kernel(batch: pa.RecordBatch) -> dict:
-        hashes, places, words = shingles(batch.column(1))
+        hashes, places, words = shingles(batch.column(2))
         values = signatures(hashes, places).astype(np.uint64)
         edges = np.arange(0, BANDS * BAND_VALUES, BAND_VALUES)
         bands = np.stack([range_hashes(row, edges, edges + BAND_VALUES) for row in values]) + np.arange(BANDS, dtype=np.uint64)
         ends = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS)
-        return {"id": batch.column(0), "words": words.view(np.int64), "size": np.diff(places), "bands": pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))}
+        bands = pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))
+        return {"id": batch.column(0), "row": batch.column(1), "words": words.view(np.int64), "size": np.diff(places), "bands": bands}
 
-    rows = id_and_text(docs, id_col, text_col).toDF("id", "text")
-    found = map_batches(rows, kernel, T.StructType([id_field(rows, "id"), *fields])).where("size > 0 AND id IS NOT NULL").checkpoint()
-    first = found.groupBy("words", "size").agg(F.min("id").alias("first"), F.countDistinct("id").alias("copies"))
+    rows = texts.where("id IS NOT NULL").select("id", _row_key().alias("row"), "text")
+    found = map_batches(rows, kernel, T.StructType([id_field(rows, "id"), *fields]), sliced_by=2).where("size > 0").checkpoint()
+    first = found.groupBy("words", "size").agg(F.min(F.struct("id", "row")).alias("head"), F.countDistinct("id").alias("copies"))
+    first = first.select("words", "size", F.col("head.row").alias("first"), "copies").checkpoint()
     classes = found.select("id", "words", "size").distinct().join(first, ["words", "size"]).select("id", "first", "copies")
-    bands = found.join(first.select("words", "size", F.col("first").alias("id")), ["words", "size", "id"], "left_semi").select("id", F.explode("bands").alias("band"))
-    return classes.checkpoint(), bands
+    heads = found.join(first.select(F.col("first").alias("row")), "row", "left_semi").select(F.col("row").alias("first"), "bands")
+    return classes.checkpoint(), heads.dropDuplicates(["first"]).select("first", F.explode("bands").alias("band"))
 
 
 def _tiles(groups: DataFrame) -> DataFrame:
-    """``id`` of every text with the pairs of tiles that it takes part in: ``root``, ``i``, ``j``, ``tile``."""
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("id") / TILE).cast("int").alias("tiles"))
-    rows = groups.join(sizes, "root").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+    """Every text (``first``, ``copies``, ``text``) with the pairs of tiles that it takes part in: ``root``, ``i``, ``j``, ``tile``.
+
+    A tile has about :data:`TILE` texts or :data:`TILE_BYTES`, whichever comes first.
+    """
+    need = F.greatest(F.ceil(F.count("*") / TILE), F.ceil(F.sum(F.octet_length("text")) / TILE_BYTES))
+    sizes = groups.groupBy("root").agg(need.cast("int").alias("tiles"))
+    rows = groups.join(sizes, "root").withColumn("tile", F.pmod(F.xxhash64("first"), F.col("tiles")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    return rows.select("id", "root", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile")
+    return rows.select("first", "copies", "root", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "tile", "text")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,15 +173,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words.  ``class_id`` is the smallest id connected by links, ``n_links`` the
     number of documents linked to this one, ``n_copies`` how many of them have
     the same words.  Documents without words are linked to none.  A repeated id is
-    one document with several texts; rows without an id have a null class.
+    one document, with several texts if these differ; its counts are those of the
+    text that has most.  Rows without an id have a null class.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    classes, bands = _representatives(docs, id_col, text_col)
-    heads = bands.groupBy("band").agg(F.min("id").alias("b"), F.count("id").alias("n")).where("n > 1")
-    groups = components(bands.join(heads, "band").select(F.col("id").alias("a"), "b"))
-    copies = classes.where("id = first").select("id", "copies").distinct()
     texts = id_and_text(docs, id_col, text_col).toDF("id", "text")
-    placed = _tiles(groups).join(copies, "id").join(texts, "id")
+    classes, bands = _classes(texts)
+    heads = bands.groupBy("band").agg(F.min("first").alias("b"), F.count("*").alias("n")).where("n > 1")
+    groups = components(bands.join(heads, "band").select(F.col("first").alias("a"), "b")).withColumnRenamed("id", "first")
+    members = groups.join(classes.select("first", "copies").distinct(), "first")
+    grouped = texts.withColumn("first", _row_key()).join(members, "first").dropDuplicates(["first"]).checkpoint()
+    placed = _tiles(grouped)
     needed = least_matches()
 
     def compare(table: pa.Table) -> pa.Table:
@@ -187,16 +204,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 if (low == head).all():
                     break
                 head = low[low]
-        ids = table["id"].combine_chunks()
-        return pa.table({"id": ids, "head": ids.take(pa.array(head)), "links": pa.array(links, pa.int64())})
-
-    kind = groups.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", kind), T.StructField("head", kind), T.StructField("links", T.LongType())])
-    found = placed.groupBy("root", "i", "j").applyInArrow(compare, schema).where("links > 0").checkpoint()
-    links = found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "first")
-    roots = components(found.select(F.col("id").alias("a"), F.col("head").alias("b"))).withColumnRenamed("id", "first")
-    result = classes.join(links, "first", "left").join(roots, "first", "left").groupBy("id").agg(
-        F.min(F.coalesce("root", "first")).alias("class_id"),
+        ids = table["first"].combine_chunks()
+        return pa.table({"first": ids, "head": ids.take(pa.array(head)), "links": pa.array(links, pa.int64())})
+
+    found = placed.groupBy("root", "i", "j").applyInArrow(compare, "first long, head long, links long").where("links > 0").checkpoint()
+    links = found.groupBy("first").agg(F.sum("links").alias("links"))
+    roots = components(found.select(F.col("first").alias("a"), F.col("head").alias("b"))).withColumnRenamed("id", "first")
+    known = classes.join(links, "first", "left").join(roots, "first", "left").withColumn("root", F.coalesce("root", "first")).checkpoint()
+    least = known.groupBy("root").agg(F.min("id").alias("class_id"))
+    result = known.join(least, "root").groupBy("id").agg(
+        F.min("class_id").alias("class_id"),
         F.max(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.max(F.col("copies") - 1).alias("n_copies"),
     )
