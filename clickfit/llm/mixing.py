@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickfit.llm.batches import documents
+from clickfit.llm.batches import documents, numbered
 from clickfit.session import ensure_checkpoint_dir
 
 #: Weights of the sources in the order of their names, repeated as often as needed.
@@ -24,6 +24,9 @@ TOTAL_SHARE, MOST_EPOCHS = 1.5, 2
 #: Keys have 63 bits; their first 12 name one of 4,096 ranges.
 RANGE_SHIFT = 51
 
+#: Cuts of up to so many sources are sent to every executor (some 10 MB).
+MOST_BROADCAST = 100_000
+
 
 def word_count(text: Column) -> Column:
     """Number of runs of anything but ASCII white space; 0 for a null text."""
@@ -85,36 +88,68 @@ def source_cuts(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_own_keys(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``key`` of its own for each of several rows that share one.
+
+    Copies are numbered and the number goes into the key, so the keys are the same
+    in every run.  They are counted within partitions first, so a row may repeat
+    without limit.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    repeated = rows.groupBy("key").count().where("count > 1").select("key").checkpoint()
+    if repeated.isEmpty():
+        return rows
+    placed = rows.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
+    several = placed.join(repeated, "key", "left_semi").checkpoint()
+    before = F.sum("_n").over(Window.partitionBy("key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    first = several.groupBy("key", "_part").agg(F.count("*").alias("_n")).select("key", "_part", F.coalesce(before, F.lit(0)).alias("_first"))
+    number = F.col("_first") + F.row_number().over(Window.partitionBy("key", "_part").orderBy("_place"))
+    own = several.join(first, ["key", "_part"]).withColumn("key", F.shiftrightunsigned(F.xxhash64("key", number), 1))
+    return rows.join(repeated, "key", "left_anti").select(*rows.columns).union(own.select(*rows.columns))
+
+
+def with_cuts(rows: DataFrame, cuts: DataFrame, source: str) -> DataFrame:
+    """``rows`` joined with their sources' cuts; they stay where they are unless there are very many sources."""
+    cuts = cuts.checkpoint()
+    cuts = F.broadcast(cuts) if cuts.count() <= MOST_BROADCAST else cuts
+    return rows.join(cuts, rows[source].eqNullSafe(F.col("cut_source")))
+
+
 def copies(key: Column) -> Column:
     """How often the mix takes the document with ``key``, given its source's cut."""
     return F.col("epochs") + (key <= F.col("last_key")).cast("long")
 
 
+def keyed_sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """Id, ``source``, ``size`` in words and ``key`` of every document."""
+    key = random_key(F.col(id_col), F.col(text_col))
+    rows = docs.select(F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), key.alias("key"))
+    return with_own_keys(rows.checkpoint())  # texts are read once; these rows are small
+
+
 def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """For every document its size in words, its source's size and target, and the words taken.
 
     The same rows give the same mix in every run.  Null texts have size 0; a null
     source is a source of its own, after all others.  A source without words has
-    target 0.  Repeated rows share a key, so they are taken or left together.
+    target 0.  Each of several equal rows is taken or left by itself.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(
-        F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), random_key(F.col(id_col), F.col(text_col)).alias("key")
-    ).checkpoint()  # texts are read once; these rows are small
-    cuts = source_cuts(rows)
-    return rows.join(cuts, F.col("source").eqNullSafe(F.col("cut_source"))).select(
+    rows = keyed_sizes(docs, id_col, text_col, source_col)
+    return with_cuts(rows, source_cuts(rows), "source").select(
         id_col, "source", "size", "source_size", "target", copies(F.col("key")).alias("copies"), (F.col("size") * copies(F.col("key"))).alias("taken")
     )
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mix itself: ``docs``, columns as they were, each row as often as it is taken."""
+    """The mix itself: ``docs``, columns as they were, each row as often as :func:`mix_plan` says."""
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), random_key(F.col(id_col), F.col(text_col)).alias("key")).checkpoint()
-    cuts = source_cuts(rows).select(F.struct("cut_source", "epochs", "last_key").alias("_cut"))
-    joined = docs.join(cuts, docs[source_col].eqNullSafe(F.col("_cut.cut_source")))
-    times = F.col("_cut.epochs") + (random_key(docs[id_col], docs[text_col]) <= F.col("_cut.last_key")).cast("long")
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("_copy")).drop("_copy")
+    cuts = source_cuts(keyed_sizes(docs, id_col, text_col, source_col))
+    own, text, source = (f"c{docs.columns.index(c)}" for c in (id_col, text_col, source_col))
+    rows = numbered(docs)
+    joined = with_cuts(with_own_keys(rows.withColumn("key", random_key(F.col(own), F.col(text)))), cuts, source)
+    taken = joined.select(*rows.columns, F.explode(F.array_repeat(F.lit(0), copies(F.col("key")).cast("int"))))
+    return taken.select(*rows.columns).toDF(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
