@@ -66,6 +66,14 @@ def test_similar_documents_are_linked(docs, rows):
     assert near_duplicates.keep_one(docs).count() == len({r.class_id for r in found.values()})
 
 
+def test_repeated_rows_make_no_links(spark):
+    """One row is stored often, and one id has two texts."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a"))] * 50 + [(2, text("a") + " end"), (3, text("b")), (3, text("c")), (4, text("c")), (5, text("c") + " end")]
+    found = near_duplicates.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).distinct().collect()
+    assert {r.doc_id: (r.class_id, r.n_links, r.n_copies) for r in found} == {1: (1, 1, 0), 2: (1, 1, 0), 3: (3, 2, 1), 4: (3, 2, 1), 5: (3, 2, 0)}
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     """Repeated rows, rows without an id, and ids with two texts."""
     text = lambda name: " ".join(f"{name}{i}" for i in range(60))
@@ -89,6 +97,18 @@ def test_mix_meets_its_targets(docs, rows):
     assert mixing.mix(docs).count() == sum(r.copies for r in found)
 
 
+def test_a_mix_with_one_row_many_times_meets_its_target(spark):
+    """One row holds most of its source; it also takes the names of columns that the mix uses."""
+    rows = [(i, "w " * 50, "a", 0, 0) for i in range(400)] + [(999, "v " * 50, "a", 0, 0)] * 600 + [(1000 + i, "u " * 50, "b", 0, 0) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, key int, epochs int").repartition(7)
+    weights = {r.source: (r.target, r.taken) for r in mixing.mix_plan(docs).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()}
+    assert all(abs(taken - target) <= 50 for target, taken in weights.values())
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns
+    counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert counts == {s: taken // 50 for s, (_, taken) in weights.items()}
+
+
 def test_tokens_are_those_of_the_library(docs, rows):
     import tiktoken
 
