@@ -163,18 +163,28 @@ def gradient_table(examples: DataFrame, weights: DataFrame, l2: float,
 
 
 def gradient_terms(examples: DataFrame, weights: DataFrame, l2: float, n_rows: float) -> DataFrame:
-    """One row per stored entry, ``(r*x + l2*w)/n``, and one bias row ``r/n`` per example."""
-    scored = score(examples, weights, keep=["row_id", "label", "indices", "vals"])
+    """One row per stored entry, ``(r*x + l2*w)/n``, and one bias row ``r/n`` per example.
+
+    The pass that scores a row also gives the weights of its entries.  Only a model too
+    large to broadcast is joined by feature.
+    """
+    model, keep = broadcastable(weights), ["row_id", "label", "indices", "vals"]
+    joined = isinstance(model, DataFrame)
+    scored = score(examples, model, keep=keep, entry_weights=not joined)
+    unknown = F.transform("vals", lambda x: F.lit(0.0))
     entries = scored.select(
         "row_id", (probability("margin") - F.col("label")).alias("r"),
         F.concat(F.array(F.lit(BIAS)), "indices").alias("indices"),
         F.concat(F.array(F.lit(1.0)), "vals").alias("vals"),
-    ).select("row_id", "r", F.inline(F.arrays_zip(F.col("indices").alias("feature"), F.col("vals").alias("x"))))
-    penalised = weights.filter(F.col("feature") != BIAS).select("feature", "weight")
-    return entries.join(penalised, "feature", "left").select(
+        F.concat(F.array(F.lit(0.0)), unknown if joined else F.col("weights")).alias("weights"),
+    ).select("row_id", "r", F.inline(F.arrays_zip(
+        F.col("indices").alias("feature"), F.col("vals").alias("x"), F.col("weights").alias("w"))))
+    if joined:
+        penalised = weights.filter(F.col("feature") != BIAS).select("feature", "weight")
+        entries = entries.join(penalised, "feature", "left").withColumn("w", F.coalesce(F.col("weight"), F.lit(0.0)))
+    return entries.select(
         "row_id", F.col("feature").cast("int").alias("feature"),
-        ((F.col("r") * F.col("x") + F.lit(l2) * F.coalesce(F.col("weight"), F.lit(0.0)))
-         / F.lit(float(n_rows))).alias("term"),
+        ((F.col("r") * F.col("x") + F.lit(l2) * F.col("w")) / F.lit(float(n_rows))).alias("term"),
     )
 
 

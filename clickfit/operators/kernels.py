@@ -52,12 +52,16 @@ def margins(batch: pa.RecordBatch, wv: WeightVector):
 
 
 def score_partition(batches: Iterator[pa.RecordBatch], wv: WeightVector,
-                    keep: list[str]) -> Iterator[pa.RecordBatch]:
-    """Pass ``keep`` columns through and add ``margin``."""
+                    keep: list[str], entry_weights: bool = False) -> Iterator[pa.RecordBatch]:
+    """Pass ``keep`` columns through and add ``margin``, and ``weights`` (one for each entry) if asked for."""
+    names = keep + ["margin"] + (["weights"] if entry_weights else [])
     for batch in batches:
-        z, *_ = margins(batch, wv)
+        z, parent, _, _, w_e = margins(batch, wv)
         cols = [batch.column(c) for c in keep] + [pa.array(z, type=pa.float64())]
-        yield pa.RecordBatch.from_arrays(cols, names=keep + ["margin"])
+        if entry_weights:
+            ends = np.searchsorted(parent, np.arange(batch.num_rows + 1)).astype(np.int32)
+            cols.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(w_e)))
+        yield pa.RecordBatch.from_arrays(cols, names=names)
 
 
 # Partial sums held apart, beyond twice the distinct features, before they are merged.

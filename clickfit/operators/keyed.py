@@ -66,23 +66,37 @@ def keyed_examples(targets: DataFrame, sparse_rows: DataFrame) -> DataFrame:
 
 
 def keyed_report(targets: DataFrame, sparse_rows: DataFrame) -> DataFrame:
-    """Counts of unusable target ids, unusable matrix rows and unmatched ids."""
+    """Counts of unusable target rows and ids, unusable matrix rows and unmatched ids."""
     t = usable_targets(targets).select("row_id", F.lit(True).alias("t_ok"))
-    t_all = targets.select("row_id").distinct()
+    t_all = targets.groupBy("row_id").agg(F.count(F.lit(1)).alias("in_t"))
     m_all = sparse_rows.select("row_id", matrix_row_ok().alias("m_ok"))
     ids = (
-        t_all.withColumn("in_t", F.lit(True))
-        .join(t, "row_id", "left")
+        t_all.join(t, "row_id", "left")
         .join(m_all.withColumn("in_m", F.lit(True)), "row_id", "full_outer")
     )
+    bad_target = F.col("in_t").isNotNull() & F.col("t_ok").isNull()
     return ids.agg(
-        F.count(F.when(F.col("in_t") & F.col("t_ok").isNull(), 1)).cast("bigint").alias("unusable_target_ids"),
+        F.coalesce(F.sum(F.when(bad_target, F.col("in_t"))), F.lit(0)).cast("bigint").alias("unusable_target_rows"),
+        F.count(F.when(bad_target, 1)).cast("bigint").alias("unusable_target_ids"),
         F.count(F.when(F.col("in_m") & ~F.col("m_ok"), 1)).cast("bigint").alias("unusable_matrix_rows"),
         F.count(F.when(F.col("in_t").isNull() | F.col("in_m").isNull(), 1)).cast("bigint").alias("unmatched_ids"),
         F.count(F.when(F.col("t_ok") & F.col("m_ok"), 1)).cast("bigint").alias("usable_rows"),
     )
 
 
+#: Parts of a laid-out table, at least.
+LEAST_PARTS = 512
+
+
+def parts_for(stored: DataFrame) -> int:
+    """Parts in which to lay out a stored table: as many as it has splits, :data:`LEAST_PARTS` at least.
+
+    A split holds at most ``spark.sql.files.maxPartitionBytes``, so parts keep their size however
+    large the table is.
+    """
+    return max(LEAST_PARTS, stored.rdd.getNumPartitions())
+
+
 def copartition(df: DataFrame, partitions: int, key: str = "row_id") -> DataFrame:
     """Hash-partition ``df`` by ``key`` into ``partitions`` parts, sort each part, cache it.
 

@@ -39,9 +39,12 @@ def broadcastable(model, max_features: int | None = None):
 
 
 def score(examples: DataFrame, model, keep: list[str] | None = None,
-          max_features: int | None = None) -> DataFrame:
+          max_features: int | None = None, entry_weights: bool = False) -> DataFrame:
     """Add ``margin = b + sum x*w`` to the ``keep`` columns of an example table.
 
+    With ``entry_weights`` (models that can be broadcast only) ``weights`` gives the
+    weight of each stored entry, in the order of ``indices``.
+
     ``model`` is a :class:`WeightVector` or a ``(feature, weight)`` table
     with the bias at -1.  Indices without a weight count as 0, so unseen
     features never fail a job.
@@ -55,9 +58,11 @@ def score(examples: DataFrame, model, keep: list[str] | None = None,
     bc = wv if isinstance(wv, Broadcast) else spark.sparkContext.broadcast(wv)
     src = examples.select(*dict.fromkeys(keep + ["indices", "vals"]))
     fields = [src.schema[c] for c in keep] + [T.StructField("margin", T.DoubleType(), True)]
+    if entry_weights:
+        fields.append(T.StructField("weights", T.ArrayType(T.DoubleType())))
 
     def run(batches):
-        return kernels.score_partition(batches, bc.value, keep)
+        return kernels.score_partition(batches, bc.value, keep, entry_weights)
 
     return src.mapInArrow(run, T.StructType(fields))
 

@@ -6,18 +6,16 @@ and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfit.operators import keyed, ordinals, shape
-from clickfit.session import new_work_dir
+from clickfit.session import job_log, new_work_dir
 from clickfit.sources import lines as L
 from clickfit.sources.tables import read
 from clickfit.sources.text import read_libsvm_text
 
-log = logging.getLogger("clickfit.ingest")
+log = job_log("clickfit.ingest")
 
 # Total order of line records for numbering: file (UTF-8 bytes), line, id.
 FILE_ORDER = ["file_name", "line_no", "line_id"]
@@ -44,36 +42,31 @@ def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.validation_report(read(spark, base_dir, "svm_lines"))
 
 
-def numbered_examples(lines: DataFrame) -> DataFrame:
-    """Valid examples numbered 0..n-1 in file order, with their ``line_id``.
+def numbered_keys(lines: DataFrame) -> DataFrame:
+    """``(line_id, row_id, label)``: valid lines numbered 0..n-1 in file order.
 
-    Columns: ``line_id, row_id, label, indices, vals``.
+    Only these columns are sorted and checkpointed; the arrays stay out of it.
     """
-    valid = L.examples_from_parsed(L.distinct_parsed(lines), ("file_name", "line_no")).withColumnRenamed(
-        "row_id", "line_id"
-    )
-    return ordinals.number_rows(valid, FILE_ORDER, "row_id").select(
-        "line_id", "row_id", "label", "indices", "vals"
-    )
+    valid = L.examples_from_parsed(L.distinct_parsed(lines), ("file_name", "line_no"))
+    order = valid.select(F.col("row_id").alias("line_id"), "file_name", "line_no", "label")
+    return ordinals.number_rows(order, FILE_ORDER, "row_id").select("line_id", "row_id", "label")
 
 
 def row_ordinals(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(line_id, row_id)``: valid lines numbered in file order without gaps."""
-    valid = L.examples_from_parsed(L.distinct_parsed(read(spark, base_dir, "svm_lines")), ("file_name", "line_no"))
-    order = valid.select(F.col("row_id").alias("line_id"), "file_name", "line_no")
-    return ordinals.number_rows(order, FILE_ORDER, "row_id").select("line_id", "row_id")
+    return numbered_keys(read(spark, base_dir, "svm_lines")).select("line_id", "row_id")
 
 
 def keyed_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A label table and a matrix table sharing the gap-free ``row_id``.
 
-    The numbered rows are checkpointed once (inside the numbering), so
-    both tables come from the same materialised rows.
+    Numbers and labels come from one small checkpointed table.  The arrays are moved
+    once, by ``line_id``, to drop redelivered copies; the numbers join them there.
     """
-    numbered = numbered_examples(lines)
-    labels = numbered.select("row_id", "label")
-    matrix = numbered.select("row_id", "indices", "vals")
-    return labels, matrix
+    keys = numbered_keys(lines)
+    arrays = L.libsvm_examples(lines).select(F.col("row_id").alias("line_id"), "indices", "vals")
+    matrix = arrays.join(keys.select("line_id", "row_id"), "line_id").select("row_id", "indices", "vals")
+    return keys.select("row_id", "label"), matrix
 
 
 def libsvm_keyed_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,19 +125,15 @@ def keyed_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     return shape.shape(keyed_examples(spark, base_dir), fail_when_empty=False)
 
 
-COPARTITION_PARTS = 512
-
-
-def copartitioned_tables(spark: SparkSession, base_dir: str,
-                         partitions: int = COPARTITION_PARTS) -> tuple[DataFrame, DataFrame]:
+def copartitioned_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Usable labels and matrix rows, each hash-laid-out by ``row_id`` and cached."""
-    labels = keyed.copartition(keyed.usable_targets(read(spark, base_dir, "targets")), partitions)
-    matrix = keyed.copartition(keyed.usable_matrix(read(spark, base_dir, "sparse_rows")), partitions)
-    return labels, matrix
+    targets, sparse = read(spark, base_dir, "targets"), read(spark, base_dir, "sparse_rows")
+    parts = keyed.parts_for(sparse)
+    return keyed.copartition(keyed.usable_targets(targets), parts), keyed.copartition(keyed.usable_matrix(sparse), parts)
 
 
 def copartitioned_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed rows from label and matrix tables laid out by ``row_id`` in 512 parts.
+    """Keyed rows from label and matrix tables laid out by ``row_id`` in 512 parts, or more for a large matrix.
 
     Later joins of the two cached tables on ``row_id`` add no exchange
     and no sort.

@@ -202,28 +202,26 @@ def fit_keyed(labels: DataFrame, matrix: DataFrame, cfg: FitConfig, fuse_loss: b
         matrix.unpersist()
 
 
-def _keyed_from_lines(spark: SparkSession, base_dir: str, partitions: int | None):
+def _keyed_from_lines(spark: SparkSession, base_dir: str, laid_out: bool):
     lines = read(spark, base_dir, "svm_lines")
     labels, matrix = ingest.keyed_tables(lines)
-    if partitions:
-        labels = K.copartition(labels, partitions)
-        matrix = K.copartition(matrix, partitions)
-    else:
-        labels, matrix = labels.persist(), matrix.persist()
-    return labels, matrix
+    if laid_out:
+        parts = K.parts_for(lines)
+        return K.copartition(labels, parts), K.copartition(matrix, parts)
+    return labels.persist(), matrix.persist()
 
 
 def train_keyed_gd_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed ridge descent: numbered lines split into label and matrix tables."""
-    labels, matrix = _keyed_from_lines(spark, base_dir, None)
+    labels, matrix = _keyed_from_lines(spark, base_dir, laid_out=False)
     result = fit_keyed(labels, matrix, PRESETS["keyed_gd"], fuse_loss=True)
     _log_run("keyed_gd", result)
     return result.weights(spark)
 
 
 def train_keyed_gd_copartitioned_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed ridge descent with both tables laid out by ``row_id`` in 512 parts once."""
-    labels, matrix = _keyed_from_lines(spark, base_dir, ingest.COPARTITION_PARTS)
+    """Keyed ridge descent with both tables laid out by ``row_id`` once, in 512 parts or more."""
+    labels, matrix = _keyed_from_lines(spark, base_dir, laid_out=True)
     result = fit_keyed(labels, matrix, PRESETS["keyed_gd_copartitioned"], fuse_loss=True, laid_out=True)
     _log_run("keyed_gd_copartitioned", result)
     return result.weights(spark)
@@ -231,7 +229,7 @@ def train_keyed_gd_copartitioned_job(spark: SparkSession, base_dir: str) -> Data
 
 def keyed_learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(iteration, loss, step_ms)`` of the keyed ridge job."""
-    labels, matrix = _keyed_from_lines(spark, base_dir, None)
+    labels, matrix = _keyed_from_lines(spark, base_dir, laid_out=False)
     return fit_keyed(labels, matrix, PRESETS["keyed_gd"]).history_frame(spark)
 
 

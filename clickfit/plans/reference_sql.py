@@ -350,6 +350,7 @@ KEYED_TABLE_REPORT = "WITH" + _KEYED_CTE + """,
 t_ids AS (SELECT DISTINCT row_id FROM targets),
 m_ids AS (SELECT row_id, row_id IN (SELECT row_id FROM usable_matrix) AS ok FROM sparse_rows)
 SELECT
+  (SELECT count(*) FROM targets WHERE row_id NOT IN (SELECT row_id FROM target_ids)) AS unusable_target_rows,
   (SELECT count(*) FROM t_ids WHERE row_id NOT IN (SELECT row_id FROM target_ids)) AS unusable_target_ids,
   (SELECT count(*) FROM m_ids WHERE NOT ok) AS unusable_matrix_rows,
   (SELECT count(*) FROM t_ids WHERE row_id NOT IN (SELECT row_id FROM m_ids))

@@ -46,7 +46,7 @@ def test_keyed_join_and_report(spark):
     rows = keyed_examples(t, m).collect()
     assert [r["row_id"] for r in rows] == [1]
     rep = keyed_report(t, m).first()
-    assert rep["unusable_target_ids"] == 1 and rep["unusable_matrix_rows"] == 1
+    assert rep["unusable_target_rows"] == 2 and rep["unusable_target_ids"] == 1 and rep["unusable_matrix_rows"] == 1
     assert rep["unmatched_ids"] == 2 and rep["usable_rows"] == 1
 
 

@@ -63,3 +63,53 @@ def test_gradient_pass_has_one_shuffle_of_partial_sums(spark, golden):
     top = plan_text(partials).split("InMemoryRelation")[0]
     assert top.count("Exchange hashpartitioning(feature") == 1
     assert "MapInArrow" in top and "Broadcast" not in top
+
+
+def test_rows_are_numbered_without_their_arrays(spark, monkeypatch):
+    from clickfit.operators import ordinals
+    from clickfit.plans import ingest
+
+    sorted_columns, number_rows = [], ordinals.number_rows
+    monkeypatch.setattr(ordinals, "number_rows", lambda df, *a: sorted_columns.extend(df.columns) or number_rows(df, *a))
+    labels, matrix = ingest.keyed_tables(make_lines(spark, ["1 3:1 4:2", "x", "0 2:1", ""], copies=(0,)))
+    assert sorted_columns == ["line_id", "file_name", "line_no", "label"]
+    assert sorted(map(tuple, labels.join(matrix, "row_id").collect())) == [(0, 1.0, [3, 4], [1.0, 2.0]), (1, 0.0, [2], [1.0])]
+
+
+def test_parts_of_a_layout_grow_with_the_table(spark, tmp_path):
+    from clickfit.operators.keyed import LEAST_PARTS, join_laid_out, parts_for
+
+    rows = spark.range(20_000).select(F.col("id").alias("row_id"), F.rand(1).alias("label"))
+    assert parts_for(rows) == LEAST_PARTS
+    rows.coalesce(1).write.parquet(str(tmp_path / "large"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        large = spark.read.parquet(str(tmp_path / "large"))
+        parts = parts_for(large)
+        assert parts > LEAST_PARTS
+        left, right = copartition(large, parts), copartition(large.select("row_id"), parts)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    joined = join_laid_out(left, right)
+    assert joined.rdd.getNumPartitions() == parts
+    assert "Exchange" not in plan_text(joined).split("InMemoryRelation")[0]
+    left.unpersist(), right.unpersist()
+
+
+def test_gradient_terms_do_not_join_a_model_that_fits(spark, golden):
+    from clickfit.operators.gradients import gradient_terms
+    from clickfit.operators.model import LIMIT_SETTING
+
+    weights = spark.createDataFrame([(-1, 0.2), (1, 0.5), (3, 0.1)], "feature int, weight double")
+    terms = gradient_terms(golden, weights, 0.1, 5)
+    assert "Join" not in plan_text(terms)
+    spark.conf.set(LIMIT_SETTING, "1")
+    try:
+        joined = gradient_terms(golden, weights, 0.1, 5)
+        assert "Join" in plan_text(joined)
+        rounded = lambda df: sorted((r.row_id, r.feature, round(r.term, 12)) for r in df.collect())
+        assert rounded(terms) == rounded(joined)
+    finally:
+        spark.conf.unset(LIMIT_SETTING)
