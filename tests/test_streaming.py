@@ -21,12 +21,18 @@ def test_lines_that_land_out_of_order_count(spark, tmp_path):
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
 
 
-def test_a_write_cut_short_is_written_again(spark, tmp_path):
-    path = str(tmp_path / "batch_id=0")
-    os.makedirs(path)  # what a stopped write leaves
-    for _ in range(2):  # the second time finds the batch complete
-        S._write_once(spark.range(5), path)
-    assert spark.read.parquet(path).count() == 5
+def test_a_write_cut_short_is_written_again_and_counts_once(spark, tmp_path):
+    """A stop may leave an empty folder, or all data files but no mark that the write finished."""
+    path = str(tmp_path)
+    os.makedirs(f"{path}/batch_id=0/attempt=a")
+    S.write_batch(spark.range(5), path, 1)
+    (mark,) = (tmp_path / "batch_id=1").glob("attempt=*/_SUCCESS")
+    mark.unlink()
+    for batch in (0, 1, 1):  # the last time finds the batch complete
+        S.write_batch(spark.range(10), path, batch)
+    found = S.read_batches(spark, path)
+    assert found.columns == ["id", "batch_id"]
+    assert {r.batch_id: r["count"] for r in found.groupBy("batch_id").count().collect()} == {0: 10, 1: 10}
 
 
 def test_only_a_missing_penalty_means_occurrence():
