@@ -203,3 +203,76 @@ def score_models_partition(batches: Iterator[pa.RecordBatch], models: dict[int,
             z = wv.bias + np.bincount(parent, weights=vals * wv.lookup(idx), minlength=batch.num_rows)
             run = pa.array(np.full(batch.num_rows, run_id, dtype=np.int64))
             yield pa.RecordBatch.from_arrays([run, *kept, pa.array(z)], names=["run_id", *keep, "margin"])
+
+
+def _click_variance(z: np.ndarray) -> np.ndarray:
+    """``p * (1 - p)`` of each row, the curvature of its loss in the margin."""
+    p = sigmoid(z)
+    return p * (1 - p)
+
+
+def curvature_product_partition(batches: Iterator[pa.RecordBatch], wv: WeightVector,
+                                direction: WeightVector) -> Iterator[pa.RecordBatch]:
+    """Per feature (bias at -1) the partition's share of the loss's Hessian times ``direction``."""
+    sums, bias = _FeatureSums(None), 0.0
+    for batch in batches:
+        if batch.num_rows:
+            z, parent, idx, vals, _ = margins(batch, wv)
+            along = direction.bias + np.bincount(parent, weights=vals * direction.lookup(idx), minlength=batch.num_rows)
+            along *= _click_variance(z)
+            sums.add(idx, along[parent] * vals)
+            bias += float(along.sum())
+    features, values, _ = sums.result()
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.append(features, BIAS).astype(np.int32)), pa.array(np.append(values, bias))], names=["feature", "value"])
+
+
+# Pairs of stored entries that are multiplied at once.
+PAIRS_AT_ONCE = 1 << 20
+
+
+def curvature_blocks_partition(batches: Iterator[pa.RecordBatch], wv: WeightVector,
+                               common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The partition's share of the Hessian's diagonal, and of its block for ``common`` features and the bias.
+
+    Rows are (``feature``, ``other``, ``value``); on the diagonal both are equal, and the
+    bias is -1.
+    """
+    k, diagonal = len(common) + 1, _FeatureSums(None)
+    block = np.zeros(k * k)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        z, parent, idx, vals, _ = margins(batch, wv)
+        s = _click_variance(z)
+        # Repeated indices add up within a row, and only then are squared.
+        code, inverse = np.unique(parent * (np.int64(1) << 31) + idx, return_inverse=True)
+        x = np.bincount(inverse, weights=vals, minlength=code.size)
+        parent, idx = code >> 31, code & ((1 << 31) - 1)
+        diagonal.add(idx, s[parent] * x * x)
+        at = np.searchsorted(common, idx)
+        held = np.flatnonzero((at < k - 1) & (common[np.minimum(at, k - 2)] == idx)) if k > 1 else np.zeros(0, np.int64)
+        row = np.concatenate([parent[held], np.arange(batch.num_rows)])
+        order = np.argsort(row, kind="stable")
+        row, place = row[order], np.concatenate([at[held], np.full(batch.num_rows, k - 1)])[order]
+        x = np.concatenate([x[held], np.ones(batch.num_rows)])[order]
+        first = np.searchsorted(row, np.arange(batch.num_rows + 1))
+        partners = np.diff(first)[row]
+        ends = np.cumsum(partners)
+        start = 0
+        while start < len(row):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PAIRS_AT_ONCE, "right")))
+            n = partners[start:stop]
+            left = np.repeat(np.arange(start, stop), n)
+            right = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[row[left]]
+            block += np.bincount(place[left] * k + place[right], weights=s[row[left]] * x[left] * x[right], minlength=k * k)
+            start = stop
+    features, values, _ = diagonal.result()
+    names = np.append(common, BIAS)
+    filled = np.flatnonzero(block)
+    filled = filled[(filled // k != filled % k) | (filled == k * k - 1)]  # the diagonal is there already, but for the bias
+    yield pa.RecordBatch.from_arrays([
+        pa.array(np.concatenate([features, names[filled // k]]).astype(np.int32)),
+        pa.array(np.concatenate([features, names[filled % k]]).astype(np.int32)),
+        pa.array(np.concatenate([values, block[filled]])),
+    ], names=["feature", "other", "value"])
