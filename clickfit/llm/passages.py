@@ -91,6 +91,27 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:])
 
 
+def least_places(grams: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive hashes the first place that holds the least one.
+
+    Places share 64 bits with the hashes and so start again after 2^20.  The few
+    windows that hold such a point are judged by places that start again elsewhere.
+    """
+    count = np.arange(len(grams), dtype=np.uint64)
+
+    def places(shift: int) -> np.ndarray:
+        shift = np.uint64(shift)
+        low = sliding_least((grams & ~PLACE_BITS) | ((count + shift) & PLACE_BITS), width)
+        first = count[: len(low)]
+        return (first + ((low - first - shift) & PLACE_BITS)).astype(np.int64)
+
+    found = places(0)
+    if len(grams) > PLACE_BITS:
+        parted = np.flatnonzero((count[: len(found)] & PLACE_BITS) + np.uint64(width - 1) > PLACE_BITS)
+        found[parted] = places(1 << 19)[parted]
+    return found
+
+
 def anchored_runs(s: Symbols, window: int, gram: int) -> Runs:
     """All windows of the texts, in runs of neighbours with the same anchor.
 
@@ -105,14 +126,11 @@ def anchored_runs(s: Symbols, window: int, gram: int) -> Runs:
     owner = np.repeat(np.arange(len(sizes)), sizes)
     at = np.arange(total) + np.repeat(s.edges[:-1] - (np.cumsum(sizes) - sizes), sizes)
     grams = gram_hashes(s.hashes, gram)
-    place = np.arange(len(grams), dtype=np.uint64) & PLACE_BITS
-    least = sliding_least((grams & ~PLACE_BITS) | place, window - gram + 1)[at]
+    chosen = least_places(grams, window - gram + 1)[at]
     new = np.ones(total, bool)
-    new[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
+    new[1:] = (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1])
     begin = np.flatnonzero(new)
-    first = at[begin]
-    chosen = first + ((least[begin] - first.astype(np.uint64)) & PLACE_BITS).astype(np.int64)
-    return Runs(owner[begin], first, np.diff(np.append(begin, total)), grams[chosen].view(np.int64))
+    return Runs(owner[begin], at[begin], np.diff(np.append(begin, total)), grams[chosen[begin]].view(np.int64))
 
 
 def _among(runs: Runs, anchors: pa.Array) -> np.ndarray:
