@@ -1,15 +1,16 @@
 """Byte-level BPE encoding and decoding with a public vocabulary.
 
 Texts are cut into words by the vocabulary's split pattern.  The distinct new
-words of a batch become rows (word, position, token) of an in-process DuckDB
-table; a recursive query joins neighbouring tokens with the merge table and
-contracts each word's leftmost pair of least rank until none is left.  Ordered
-aggregation then gives each word's ids, and the bytes those ids stand for.
+words of a batch go to an in-process DuckDB table; each round of a recursive query unfolds
+them into rows (word, position, pair of tokens), joins these with the merge table
+and contracts each word's leftmost pair of least rank, until none is left.  Ordered
+aggregation then gives the bytes that each word's ids stand for.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 
@@ -30,41 +31,34 @@ SPLIT_PATTERN = (
 )
 
 #: Contracts the leftmost pair of least rank of every word until none is left.
-#: ``k`` holds a pair's merged token and position; ``n`` is the token that follows.
+#: Each round unfolds the words' tokens into rows (word, position, pair) and joins
+#: them with the merge table; ``best`` packs a pair's merged token and position.
 MERGE_WORDS = """
 WITH RECURSIVE s AS (
-  SELECT w, p, t, lead(t) OVER (PARTITION BY w ORDER BY p) AS n, true AS live FROM symbols
+  SELECT w, ts, true AS live FROM symbols
   UNION ALL
-  SELECT w, p,
-         CASE WHEN k = best THEN (k >> 30)::INT ELSE t END AS t,
-         CASE WHEN k = best THEN next_n WHEN next_k = best THEN (next_k >> 30)::INT ELSE n END AS n,
-         best IS NOT NULL AS live
-  FROM (
-    SELECT w, p, t, n, k, lag(k) OVER o AS last_k, lead(k) OVER o AS next_k, lead(n) OVER o AS next_n,
-           min(k) OVER (PARTITION BY w ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS best
-    FROM (
-      SELECT s.w, s.p, s.t, s.n, (m.merged::BIGINT << 30) | s.p AS k
-      FROM s LEFT JOIN merges m ON m.l = s.t AND m.r = s.n
-      WHERE s.live)
-    WINDOW o AS (PARTITION BY w ORDER BY p))
-  WHERE last_k IS DISTINCT FROM best OR best IS NULL
+  SELECT s.w,
+         CASE WHEN best IS NULL THEN ts ELSE ts[:(best & 511) - 1] || [(best >> 9)::INT] || ts[(best & 511) + 2:] END,
+         best IS NOT NULL
+  FROM s LEFT JOIN (
+    SELECT w, min((merged::BIGINT << 9) | p) AS best
+    FROM (SELECT w, unnest(range(1, len(ts))) AS p, unnest(ts[:-2]) AS l, unnest(ts[2:]) AS r FROM s WHERE live)
+    JOIN merges USING (l, r) GROUP BY w) b ON b.w = s.w
+  WHERE live
 )
-SELECT w, list(t ORDER BY p) AS ids, list(v.piece ORDER BY p) AS pieces
-FROM s JOIN vocabulary v ON v.id = s.t
-WHERE NOT s.live GROUP BY w ORDER BY w
+SELECT w, any_value(ts) AS ids, list(v.piece ORDER BY p) AS pieces
+FROM (SELECT w, ts, unnest(range(len(ts))) AS p, unnest(ts) AS t FROM s WHERE NOT live) JOIN vocabulary v ON v.id = t
+GROUP BY w ORDER BY w
 """
 
 #: Words over this many bytes are merged by a heap: a query's steps would grow with their length.
 LONG_WORD = 256
 
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
-
-#: Bytes of text whose new words are merged together: every query has a fixed cost.
-TEXT_AT_ONCE = 4 << 20
+#: Words whose ids a worker remembers; beyond that it forgets those that it used least.
+REMEMBERED = 300_000
 
 #: Words that one query merges at most.
-WORDS_AT_ONCE = 100_000
+WORDS_AT_ONCE = 20_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -73,8 +67,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
 
 
+def vocabulary_digest(ranks: dict[bytes, int]) -> str:
+    """A name for a vocabulary that depends on its tokens and ranks alone."""
+    return hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
+
+
 class Merger:
-    """Merges words under one vocabulary; kept for as long as a Python worker lives."""
+    """Merges words under one vocabulary; kept for as long as a Python worker lives.
+
+    ``words`` gives a word's place in ``ids`` (its token ids) and ``decoded`` (the
+    bytes that these stand for); ``uses`` counts how often it came up.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         import duckdb
@@ -82,105 +85,84 @@ class Merger:
 
         self.ranks = ranks
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.blanks = {c for c in map(chr, range(0x3001)) if regex.match(f"[{BLANK}]", c)}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.pieces = {i: t for t, i in ranks.items()}
         pairs = [
             (left, right, merged)
             for token, merged in ranks.items()
             for cut in range(1, len(token))
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        # No folder for spilling: a worker's own disk is neither shared nor cleared.
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         columns = np.array(pairs, np.int32).reshape(-1, 3).T
-        rows = pa.table(dict(zip("lrm", columns, strict=True)))
+        self._table("merges", pa.table(dict(zip(("l", "r", "merged"), columns, strict=True))))
+        self._table("vocabulary", pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": list(ranks)}))
+        self.words: dict[str, int] = {}
+        self.ids = pa.array([], pa.list_(pa.int32()))
+        self.decoded = pa.array([], pa.binary())
+        self.uses = np.zeros(0, np.int64)
+
+    def _table(self, name: str, rows: pa.Table) -> None:
         self.db.register("rows_in", rows)
-        self.db.execute("CREATE TABLE merges AS SELECT l, r, m AS merged FROM rows_in")
+        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM rows_in")
         self.db.unregister("rows_in")
-        self.db.register("rows_in", pa.table({"id": list(self.pieces), "piece": list(self.pieces.values())}))
-        self.db.execute("CREATE TABLE vocabulary AS SELECT id::INT AS id, piece FROM rows_in")
-        self.db.unregister("rows_in")
-        self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.chunks: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Add the ids (as packed 32-bit numbers) and decoded bytes of new words."""
-        new = sorted(words.difference(self.words))
-        coded = [w.encode() for w in new]
-        for word, raw in zip(new, coded, strict=True):
-            if len(raw) > LONG_WORD:
-                self.words[word] = self._pair(merge_long(raw, self.ranks))
-        short = [(w, raw) for w, raw in zip(new, coded, strict=True) if len(raw) <= LONG_WORD]
-        for at in range(0, len(short), WORDS_AT_ONCE):
-            part = short[at : at + WORDS_AT_ONCE]
-            sizes = np.array([len(raw) for _, raw in part])
-            data = np.frombuffer(b"".join(raw for _, raw in part), np.uint8)
-            place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            rows = {"w": np.repeat(np.arange(len(part), dtype=np.int32), sizes), "p": place.astype(np.int32), "t": self.single[data]}
-            self.db.register("symbols", pa.table(rows))
-            found = self.db.sql(MERGE_WORDS).to_arrow_table().combine_chunks()
-            self.db.unregister("symbols")
-            ids, pieces = found["ids"].combine_chunks(), found["pieces"].combine_chunks()
-            packed = np.asarray(ids.values, np.int32).tobytes()
-            ends = np.asarray(ids.offsets).tolist()
-            parts = pieces.values.to_pylist()
-            for i, (word, _) in enumerate(part):
-                a, b = ends[i], ends[i + 1]
-                self.words[word] = packed[4 * a : 4 * b], b"".join(parts[a:b])
-
-    def _pair(self, ids: list[int]) -> tuple[bytes, bytes]:
-        return np.array(ids, np.int32).tobytes(), b"".join(self.pieces[i] for i in ids)
-
-    def texts(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Packed ids and decoded bytes of each text.
-
-        A space after a visible character always begins a new word, so texts
-        are cut there and each piece is split by the pattern only once.
-        Texts with wider gaps are split as a whole.
-        """
-        if len(self.words) + len(self.chunks) > 2 * REMEMBERED:
-            self.words.clear()
-            self.chunks.clear()
-        parts = [text.split(" ") for text in texts]
-        new = set().union(*(x[1:] for x in parts)).difference(self.chunks)
-        split = {c: self._words(c) for c in new}
-        heads = [self.split(x[0]) for x in parts]
-        self.learn({w for words in split.values() if words for w in words} | {w for words in heads for w in words})
-        for chunk, words in split.items():
-            self.chunks[chunk] = None if words is None else self._joined(words)
-        out = []
-        for text, pieces, head in zip(texts, parts, heads, strict=True):
-            found = [self.chunks[c] for c in pieces[1:]]
-            if None in found or (found and pieces[0][-1:] in self.blanks):
-                words = self.split(text)
-                self.learn(set(words))
-                out.append(self._joined(words))
-            else:
-                found.append(None)
-                found[1:], found[0] = found[:-1], self._joined(head)
-                out.append((b"".join([x[0] for x in found]), b"".join([x[1] for x in found])))
-        return out
-
-    def _words(self, chunk: str) -> list[str] | None:
-        """Words of a chunk with the space before it; None if white space joins the chunk to a neighbour.
-
-        Most chunks are letters, perhaps with one mark after them, and need no pattern.
-        """
-        if chunk.isalpha():
-            return [" " + chunk]
-        if chunk[-1:] in ".,;:!?" and chunk[:-1].isalpha():
-            return [" " + chunk[:-1], chunk[-1]]
-        return None if not chunk or chunk[-1] in self.blanks else self.split(" " + chunk)
-
-    def _joined(self, words: list[str]) -> tuple[bytes, bytes]:
-        if len(words) == 1:
-            return self.words[words[0]]
-        found = [self.words[w] for w in words]
-        return b"".join([x[0] for x in found]), b"".join([x[1] for x in found])
-
-
-def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one word, merged pair by pair from a heap of ranks."""
+
+    def merge(self, words: list[bytes]) -> tuple[pa.Array, pa.Array]:
+        """Ids of each word, and the pieces of text that they stand for."""
+        ends = np.cumsum([0, *map(len, words)]).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(self.single[np.frombuffer(b"".join(words), np.uint8)]))
+        self.db.register("symbols", pa.table({"w": np.arange(len(words), dtype=np.int32), "ts": tokens}))
+        found = self.db.sql(MERGE_WORDS).to_arrow_table().combine_chunks()
+        self.db.unregister("symbols")
+        return found["ids"].combine_chunks().cast(self.ids.type), found["pieces"].combine_chunks()
+
+    def learn(self, new: list[str]) -> None:
+        """Remember the ids and decoded bytes of new words."""
+        coded = {w: w.encode() for w in new}
+        long = [w for w in new if len(coded[w]) > LONG_WORD]
+        short = [w for w in new if len(coded[w]) <= LONG_WORD]
+        found = [(part, *self.merge([coded[w] for w in part])) for at in range(0, len(short), WORDS_AT_ONCE) if (part := short[at : at + WORDS_AT_ONCE])]
+        if long:
+            pieces = [merge_long(coded[w], self.ranks) for w in long]
+            found.append((long, pa.array([[self.ranks[p] for p in x] for x in pieces], self.ids.type), pa.array(pieces, pa.list_(pa.binary()))))
+        for part, ids, pieces in found:
+            self.words.update(zip(part, range(len(self.ids), len(self.ids) + len(part)), strict=True))
+            self.ids = pa.concat_arrays([self.ids, ids])
+            self.decoded = pa.concat_arrays([self.decoded, joined(pieces.flatten(), np.asarray(pieces.offsets) - pieces.offsets[0].as_py())])
+        self.uses = np.append(self.uses, np.zeros(len(self.ids) - len(self.uses), np.int64))
+
+    def forget(self) -> None:
+        """Keep the half of the words that came up most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: REMEMBERED // 2])
+        names = np.fromiter(self.words, object, len(self.words))  # in the order of their places
+        self.words = dict(zip(names[kept].tolist(), range(len(kept)), strict=True))
+        self.ids, self.decoded, self.uses = self.ids.take(pa.array(kept)), self.decoded.take(pa.array(kept)), self.uses[kept]
+
+    def texts(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
+        """Token ids of each text, and the bytes that they decode to."""
+        if len(self.words) > REMEMBERED:
+            self.forget()
+        words, ends = [], [0]
+        for text in texts:
+            words += self.split(text)
+            ends.append(len(words))
+        self.learn(sorted(set(words).difference(self.words)))
+        places = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        self.uses += np.bincount(places, minlength=len(self.uses))
+        ids, ends = self.ids.take(pa.array(places)), np.array(ends)
+        return pa.ListArray.from_arrays(pa.array(np.asarray(ids.offsets)[ends]), ids.values), joined(self.decoded.take(pa.array(places)), ends)
+
+
+def joined(pieces: pa.Array, ends: np.ndarray) -> pa.Array:
+    """One string of bytes for each run of ``pieces``; ``ends`` has the runs' borders, from 0."""
+    pieces = pa.concat_arrays([pieces])  # from offset 0
+    _, offsets, data = pieces.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[ends] if len(pieces) else np.zeros(len(ends), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(np.ascontiguousarray(offsets)), data or pa.py_buffer(b"")])
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The pieces of one word, merged pair by pair from a heap of ranks."""
     pieces: list[bytes | None] = [word[i : i + 1] for i in range(len(word))]
     after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
     heap = [(r, i, 2) for i in range(len(word) - 1) if (r := ranks.get(word[i : i + 2])) is not None]
@@ -197,10 +179,18 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         for a, b in ((before[i], i), (i, k)):
             if a >= 0 and b < len(word) and (r := ranks.get(pieces[a] + pieces[b])) is not None:
                 heapq.heappush(heap, (r, a, len(pieces[a]) + len(pieces[b])))
-    return [ranks[p] for p in pieces if p is not None]
+    return [p for p in pieces if p is not None]
+
 
+_MERGERS: dict[str, Merger] = {}
 
-_MERGERS: dict[int, Merger] = {}
+
+def merger(ranks: dict[bytes, int], name: str) -> Merger:
+    """This worker's merger of the vocabulary called ``name``, the last one that it used."""
+    if name not in _MERGERS:
+        _MERGERS.clear()
+        _MERGERS[name] = Merger(ranks)
+    return _MERGERS[name]
 
 
 def encode_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,17 +203,14 @@ def encode_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
     """
     packed = docs.sparkSession.sparkContext.broadcast(ranks)  # of the vocabulary's size
 
+    name = vocabulary_digest(ranks)
+
     def kernel(batch: pa.RecordBatch) -> dict:
-        if packed.value is not None and id(packed.value) not in _MERGERS:
-            _MERGERS.clear()
-            _MERGERS[id(packed.value)] = Merger(packed.value)
-        pairs = _MERGERS[id(packed.value)].texts(batch.column(1).to_pylist())
-        ends = np.cumsum([0, *(len(a) // 4 for a, _ in pairs)]).astype(np.int32)
-        ids = pa.array(np.frombuffer(b"".join(a for a, _ in pairs), np.int32))
-        return {id_col: batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends), ids), "decoded": [b for _, b in pairs]}
+        ids, decoded = merger(packed.value, name).texts(batch.column(1).to_pylist())
+        return {id_col: batch.column(0), "ids": ids, "decoded": decoded}
 
     schema = T.StructType([id_field(docs, id_col), T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
-    return map_batches(id_and_text(docs, id_col, text_col), kernel, schema, most=TEXT_AT_ONCE)
+    return map_batches(id_and_text(docs, id_col, text_col), kernel, schema)
 
 
 def vocabulary_path() -> str:
