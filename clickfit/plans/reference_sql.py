@@ -346,6 +346,21 @@ LOSS_BY_LANDING_DAY = "WITH" + _examples_cte("svm_lines") + "," + _model_cte(103
 SELECT CAST(landed_at AS DATE) AS landed_date, count(*) AS n_rows, avg({_LOSS_EXPR}) AS mean_logloss
 FROM scored GROUP BY CAST(landed_at AS DATE)"""
 
+DRIFT_ALARMS = "WITH" + _examples_cte("svm_lines") + "," + _model_cte(103) + "," + _scored("examples") + """,
+gaps AS (
+  SELECT file_name, row_id, row_number() OVER place AS n_seen,
+         sum(label - 1 / (1 + exp(-margin)) - 0.05) OVER place AS up,
+         sum(1 / (1 + exp(-margin)) - label - 0.05) OVER place AS down
+  FROM scored WINDOW place AS (PARTITION BY file_name ORDER BY landed_at, line_no, row_id ROWS UNBOUNDED PRECEDING)
+), sums AS (
+  SELECT file_name, row_id, n_seen,
+         up - least(0, min(up) OVER place) AS up, down - least(0, min(down) OVER place) AS down
+  FROM gaps WINDOW place AS (PARTITION BY file_name ORDER BY n_seen ROWS UNBOUNDED PRECEDING)
+)
+SELECT file_name, arg_min(row_id, n_seen) AS line_id, min(n_seen) AS n_seen,
+       arg_min(CASE WHEN up > 10 THEN 'up' ELSE 'down' END, n_seen) AS direction
+FROM sums WHERE up > 10 OR down > 10 GROUP BY file_name"""
+
 KEYED_TABLE_REPORT = "WITH" + _KEYED_CTE + """,
 t_ids AS (SELECT DISTINCT row_id FROM targets),
 m_ids AS (SELECT row_id, row_id IN (SELECT row_id FROM usable_matrix) AS ok FROM sparse_rows)
