@@ -13,6 +13,7 @@ import base64
 import hashlib
 import heapq
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +56,10 @@ GROUP BY w ORDER BY w
 LONG_WORD = 256
 
 #: Words whose ids a worker remembers; beyond that it forgets those that it used least.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 #: Words that one query merges at most.
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 5_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -80,7 +81,6 @@ class Merger:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        import duckdb
         import regex
 
         self.ranks = ranks
@@ -92,44 +92,53 @@ class Merger:
             for cut in range(1, len(token))
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
         ]
-        # No folder for spilling: a worker's own disk is neither shared nor cleared.
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         columns = np.array(pairs, np.int32).reshape(-1, 3).T
-        self._table("merges", pa.table(dict(zip(("l", "r", "merged"), columns, strict=True))))
-        self._table("vocabulary", pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": list(ranks)}))
+        self.tables = {
+            "merges": pa.table(dict(zip(("l", "r", "merged"), columns, strict=True))),
+            "vocabulary": pa.table({"id": pa.array(ranks.values(), pa.int32()), "piece": list(ranks)}),
+        }
         self.words: dict[str, int] = {}
         self.ids = pa.array([], pa.list_(pa.int32()))
         self.decoded = pa.array([], pa.binary())
         self.uses = np.zeros(0, np.int64)
 
-    def _table(self, name: str, rows: pa.Table) -> None:
-        self.db.register("rows_in", rows)
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM rows_in")
-        self.db.unregister("rows_in")
+    def merge(self, words: list[bytes]) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Ids of each word, and the pieces of text that they stand for, for :data:`WORDS_AT_ONCE` words at a time.
 
-    def merge(self, words: list[bytes]) -> tuple[pa.Array, pa.Array]:
-        """Ids of each word, and the pieces of text that they stand for."""
-        ends = np.cumsum([0, *map(len, words)]).astype(np.int32)
-        tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(self.single[np.frombuffer(b"".join(words), np.uint8)]))
-        self.db.register("symbols", pa.table({"w": np.arange(len(words), dtype=np.int32), "ts": tokens}))
-        found = self.db.sql(MERGE_WORDS).to_arrow_table().combine_chunks()
-        self.db.unregister("symbols")
-        return found["ids"].combine_chunks().cast(self.ids.type), found["pieces"].combine_chunks()
+        The database lives for this call only: an open one holds on to memory that the
+        worker's other tasks need.
+        """
+        import duckdb
+
+        # No folder for spilling: a worker's own disk is neither shared nor cleared.
+        with duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""}) as db:
+            for name, rows in self.tables.items():
+                db.register("rows_in", rows)
+                db.execute(f"CREATE TABLE {name} AS SELECT * FROM rows_in")
+            for at in range(0, len(words), WORDS_AT_ONCE):
+                part = words[at : at + WORDS_AT_ONCE]
+                ends = np.cumsum([0, *map(len, part)]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(self.single[np.frombuffer(b"".join(part), np.uint8)]))
+                db.register("symbols", pa.table({"w": np.arange(len(part), dtype=np.int32), "ts": tokens}))
+                found = db.sql(MERGE_WORDS).to_arrow_table().combine_chunks()
+                yield found["ids"].combine_chunks().cast(self.ids.type), found["pieces"].combine_chunks()
 
     def learn(self, new: list[str]) -> None:
         """Remember the ids and decoded bytes of new words."""
         coded = {w: w.encode() for w in new}
         long = [w for w in new if len(coded[w]) > LONG_WORD]
         short = [w for w in new if len(coded[w]) <= LONG_WORD]
-        found = [(part, *self.merge([coded[w] for w in part])) for at in range(0, len(short), WORDS_AT_ONCE) if (part := short[at : at + WORDS_AT_ONCE])]
+        found = list(self.merge([coded[w] for w in short])) if short else []
         if long:
             pieces = [merge_long(coded[w], self.ranks) for w in long]
-            found.append((long, pa.array([[self.ranks[p] for p in x] for x in pieces], self.ids.type), pa.array(pieces, pa.list_(pa.binary()))))
-        for part, ids, pieces in found:
-            self.words.update(zip(part, range(len(self.ids), len(self.ids) + len(part)), strict=True))
+            found.append((pa.array([[self.ranks[p] for p in x] for x in pieces], self.ids.type), pa.array(pieces, pa.list_(pa.binary()))))
+        self.words.update(zip(short + long, range(len(self.ids), len(self.ids) + len(new)), strict=True))
+        for ids, pieces in found:
             self.ids = pa.concat_arrays([self.ids, ids])
             self.decoded = pa.concat_arrays([self.decoded, joined(pieces.flatten(), np.asarray(pieces.offsets) - pieces.offsets[0].as_py())])
         self.uses = np.append(self.uses, np.zeros(len(self.ids) - len(self.uses), np.int64))
+        del found
+        pa.default_memory_pool().release_unused()
 
     def forget(self) -> None:
         """Keep the half of the words that came up most."""
