@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfit.operators import keyed, ordinals, shape
-from clickfit.session import job_log, new_work_dir
+from clickfit.session import ensure_checkpoint_dir, job_log, new_work_dir
 from clickfit.sources import lines as L
 from clickfit.sources.tables import read
 from clickfit.sources.text import read_libsvm_text
@@ -42,19 +42,25 @@ def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.validation_report(read(spark, base_dir, "svm_lines"))
 
 
-def numbered_keys(lines: DataFrame) -> DataFrame:
-    """``(line_id, row_id, label)``: valid lines numbered 0..n-1 in file order.
+def parsed_once(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The distinct parsed lines, checkpointed: everything that is made from them shares one parse."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    return L.distinct_parsed(lines, extra).checkpoint()
+
+
+def numbered_keys(parsed: DataFrame) -> DataFrame:
+    """``(line_id, row_id, label)``: valid ones of the distinct parsed lines, numbered 0..n-1 in file order.
 
     Only these columns are sorted and checkpointed; the arrays stay out of it.
     """
-    valid = L.examples_from_parsed(L.distinct_parsed(lines), ("file_name", "line_no"))
+    valid = L.examples_from_parsed(parsed, ("file_name", "line_no"))
     order = valid.select(F.col("row_id").alias("line_id"), "file_name", "line_no", "label")
     return ordinals.number_rows(order, FILE_ORDER, "row_id").select("line_id", "row_id", "label")
 
 
 def row_ordinals(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(line_id, row_id)``: valid lines numbered in file order without gaps."""
-    return numbered_keys(read(spark, base_dir, "svm_lines")).select("line_id", "row_id")
+    return numbered_keys(L.distinct_parsed(read(spark, base_dir, "svm_lines"))).select("line_id", "row_id")
 
 
 def keyed_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,8 +69,13 @@ def keyed_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Numbers and labels come from one small checkpointed table.  The arrays are moved
     once, by ``line_id``, to drop redelivered copies; the numbers join them there.
     """
-    keys = numbered_keys(lines)
-    arrays = L.libsvm_examples(lines).select(F.col("row_id").alias("line_id"), "indices", "vals")
+    return keyed_from_parsed(parsed_once(lines))
+
+
+def keyed_from_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tables of :func:`keyed_tables` from what :func:`parsed_once` returned."""
+    keys = numbered_keys(parsed)
+    arrays = L.examples_from_parsed(parsed).select(F.col("row_id").alias("line_id"), "indices", "vals")
     matrix = arrays.join(keys.select("line_id", "row_id"), "line_id").select("row_id", "indices", "vals")
     return keys.select("row_id", "label"), matrix
 

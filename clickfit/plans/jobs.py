@@ -31,6 +31,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickfit.operators import blocks as B
 from clickfit.operators import keyed as K
 from clickfit.operators import scoring
 from clickfit.operators.gradients import check_penalty
@@ -44,9 +45,11 @@ from clickfit.plans.training import (
     FitResult,
     TrainState,
     fit,
+    fit_together,
     mean_loss_of,
+    mean_losses,
 )
-from clickfit.session import durable, job_log, new_work_dir
+from clickfit.session import ensure_checkpoint_dir, job_log, new_work_dir
 from clickfit.sources import lines as L
 from clickfit.sources.tables import read
 from clickfit.sources.text import read_libsvm_text
@@ -67,30 +70,28 @@ PRESETS: dict[str, FitConfig] = {
 
 @contextmanager
 def training_rows(lines: DataFrame, quarantine_dir: str | None = None,
-                  extra: tuple[str, ...] = ()) -> Iterator[DataFrame]:
+                  extra: tuple[str, ...] = (), cached: bool = True) -> Iterator[DataFrame]:
     """Valid examples of a line table, checkpointed and cached for the ``with`` block.
 
+    Jobs that read them only once or twice, to pack them say, need no cache.
+
     Invalid lines are written aside, never fatal.  Lines are parsed once, so the
     quarantine and the examples come from one pass over the text.  ``extra`` line
     columns are carried along.
     """
-    parsed = L.parse_lines(lines).select(
-        "line_id", "file_name", "line_no", "status", "reason", "label", "indices", "vals",
-        F.when(F.col("status") == L.INVALID, F.col("value")).alias("value"), *extra,
-    )
+    parsed = ingest.parsed_once(lines, extra)
     if quarantine_dir is not None:
-        parsed = parsed.persist()
         (parsed.filter(F.col("status") == L.INVALID)
          .select("line_id", "file_name", "line_no", "value", "reason")
-         .dropDuplicates(["line_id"])
          .write.parquet(quarantine_dir))
-    rows = durable(L.examples_from_parsed(parsed, extra).dropDuplicates(["row_id"]))
-    if quarantine_dir is not None:
-        parsed.unpersist()
+    rows = L.examples_from_parsed(parsed, extra)
+    if cached:
+        rows = rows.persist()
     try:
         yield rows
     finally:
-        rows.unpersist()
+        if cached:
+            rows.unpersist()
 
 
 def _log_run(name: str, result: FitResult) -> None:
@@ -107,7 +108,8 @@ def run_line_job(spark: SparkSession, lines: DataFrame, cfg: FitConfig, name: st
     inside the next gradient pass (see :func:`fit`).
     """
     work_dir = work_dir or new_work_dir(spark, f"job-{name}")
-    with training_rows(lines, f"{work_dir}/quarantine") as rows:
+    full = cfg.batch_size is None and cfg.fraction is None
+    with training_rows(lines, f"{work_dir}/quarantine", cached=not full) as rows:
         result = fit(rows, cfg, cache=False, fuse_loss=fuse_loss)
     _log_run(name, result)
     return result
@@ -196,7 +198,7 @@ def fit_keyed(labels: DataFrame, matrix: DataFrame, cfg: FitConfig, fuse_loss: b
     joined = K.join_laid_out(labels, matrix) if laid_out else labels.join(matrix, "row_id", "inner")
     joined = joined.select("row_id", "label", "indices", "vals")
     try:
-        return fit(joined, cfg, cache=False, fuse_loss=fuse_loss)
+        return fit(joined, cfg, cache=False, fuse_loss=fuse_loss, pack=False)
     finally:
         labels.unpersist()
         matrix.unpersist()
@@ -331,8 +333,8 @@ def fit_resume(spark: SparkSession, base_dir: str, run_id: int = 106, more_steps
 
 def holdout_learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(iteration, train_loss, holdout_loss)`` of the full-batch descent job."""
-    with (training_rows(read(spark, base_dir, "svm_lines")) as train,
-          training_rows(read(spark, base_dir, "holdout_lines")) as holdout):
+    with (training_rows(read(spark, base_dir, "svm_lines"), cached=False) as train,
+          training_rows(read(spark, base_dir, "holdout_lines"), cached=False) as holdout):
         result = fit(train, PRESETS["gd"], cache=False, holdout=holdout)
     rows = [(int(h["iteration"]), float(h["loss"]), float(h["holdout_loss"])) for h in result.history]
     return spark.createDataFrame(rows, "iteration int, train_loss double, holdout_loss double")
@@ -341,22 +343,58 @@ def holdout_learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def grid_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train every ``fit_runs`` configuration; final training and held-out loss of each.
 
-    The training and held-out examples are cached once for all runs.
+    Full-batch runs share the passes over the rows; mini-batch runs train one after the
+    other.  All models are judged together.
     """
     runs = [r.asDict() for r in read(spark, base_dir, "fit_runs").orderBy("run_id").collect()]
-    out = []
+    configs = {run["run_id"]: config_from_run(run) for run in runs}
+    valid = {run: replace(cfg, eval_every=0) for run, cfg in configs.items() if cfg is not None}
+    losses = {}
     with (training_rows(read(spark, base_dir, "svm_lines")) as train,
-          training_rows(read(spark, base_dir, "holdout_lines")) as holdout):
-        for run in runs:
-            cfg = config_from_run(run)
-            if cfg is None:
-                out.append((run["run_id"], False, None, None))
-                continue
-            model = fit(train, replace(cfg, eval_every=0), cache=False).model()
-            out.append((run["run_id"], True, mean_loss_of(model, train)[0], mean_loss_of(model, holdout)[0]))
+          training_rows(read(spark, base_dir, "holdout_lines"), cached=False) as holdout,
+          B.packed(train) as blocks, B.packed(holdout) as held):
+        full = [run for run, cfg in valid.items() if cfg.batch_size is None]
+        listed = B.feature_counts(blocks).select("feature").checkpoint()
+        features = _known_features(listed)
+        if features is None:
+            full = []
+        models = {run: state.vector() for run, state in
+                  zip(full, fit_together(blocks, features, [(valid[run], None) for run in full]), strict=True)} if full else {}
+        for run in valid:
+            if run not in models:
+                models[run] = fit(train, valid[run], cache=False, features=listed).model()
+        for group in _held_together(models, broadcast_limit(spark)):
+            if isinstance(models[group[0]], DataFrame):
+                found = [(mean_loss_of(models[group[0]], train)[0], mean_loss_of(models[group[0]], holdout)[0])]
+            else:
+                vectors = [models[run] for run in group]
+                found = [(a[0], b[0]) for a, b in zip(mean_losses(vectors, blocks), mean_losses(vectors, held), strict=True)]
+            losses |= dict(zip(group, found, strict=True))
+    out = [(run["run_id"], run["run_id"] in losses, *losses.get(run["run_id"], (None, None))) for run in runs]
     return spark.createDataFrame(out, "run_id bigint, valid boolean, train_loss double, holdout_loss double")
 
 
+def _known_features(listed: DataFrame) -> np.ndarray | None:
+    """The listed features in order, or None where a model of them has to be a table."""
+    if listed.count() > broadcast_limit(listed.sparkSession):
+        return None
+    return np.sort(listed.toArrow()["feature"].to_numpy())
+
+
+def _held_together(models: dict, limit: int) -> Iterator[list]:
+    """Keys of ``models`` in groups with at most ``limit`` weights; a model kept as a table is alone."""
+    group, room = [], limit
+    for key, model in models.items():
+        size = limit if isinstance(model, DataFrame) else model.size
+        if group and (size > room or isinstance(model, DataFrame) or isinstance(models[group[0]], DataFrame)):
+            yield group
+            group, room = [], limit
+        group.append(key)
+        room -= size
+    if group:
+        yield group
+
+
 PENALTIES_TRIED = (0.0001, 0.001, 0.01, 0.1)
 FOLDS = 5
 
@@ -559,7 +597,7 @@ def learned_click_model(spark: SparkSession, base_dir: str) -> DataFrame:
     Held-out labels are never read for training; features unseen in
     training weigh 0.
     """
-    with training_rows(read(spark, base_dir, "svm_lines")) as rows:
+    with training_rows(read(spark, base_dir, "svm_lines"), cached=False) as rows:
         result = fit(rows, LEARN_CONFIG, cache=False)
     holdout = ingest.training_examples(spark, base_dir, "holdout_lines")
     return scoring.predict(holdout, result.model(), keep=["row_id"]).select("row_id", _clip_probability())

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickfit.operators import blocks as B
 from clickfit.operators import kernels
 from clickfit.operators.gradients import check_penalty, gradient_partials, gradient_terms_summed
 from clickfit.operators.model import BIAS, ModelTooLarge, WeightVector, broadcast_limit
@@ -280,19 +281,63 @@ def apply_update(state: TrainState, g: np.ndarray, g_b: float, cfg: FitConfig) -
     state.b = state.b - cfg.learning_rate * u_b
 
 
-def mean_losses(models: list[WeightVector], examples: DataFrame) -> list[tuple[float, int]]:
-    """Full-data mean log loss (no penalty) and row count under each model, in one scan."""
+def packed_gradient(state: TrainState, packed: DataFrame, cfg: FitConfig, max_index: int | None):
+    """What :func:`step_gradient` returns, from all rows of packed examples whose features ``state`` has."""
+    per_entry = cfg.l2 if cfg.penalty == "occurrence" else 0.0
+    sums, rest = B.gradients(packed, state.features, [(state.w, state.b, per_entry, None)])
+    g, n = sums[0], int(rest[B.ROW_SUM][0])
+    if cfg.penalty == "ridge" and cfg.l2:
+        g = g + np.where(state.features <= (-1 if max_index is None else max_index), cfg.l2 * state.w, 0.0)
+    return state, g / n, float(rest[B.BIAS_SUM][0]) / n, float(rest[B.LOSS_SUM][0]), n
+
+
+#: Models whose gradients one pass computes, at most.
+MODELS_PER_PASS = 32
+
+
+def fit_together(packed: DataFrame, features: np.ndarray, runs: list[tuple[FitConfig, int | None]]) -> list[TrainState]:
+    """Full-batch runs side by side: each pass over the packed examples serves a step of all of them.
+
+    ``features`` are those of the examples.  A run is its settings and the part of the
+    examples that it leaves out, or None.  Every run starts from weights 0.
+    """
+    runs = [(cfg.checked(), left_out) for cfg, left_out in runs]
+    states = [TrainState.zeros(features, cfg.init_bias) for cfg, _ in runs]
+    at_once = max(1, min(MODELS_PER_PASS, broadcast_limit(packed.sparkSession) // max(features.size, 1)))
+    for t in range(max((cfg.steps for cfg, _ in runs), default=0)):
+        going = [i for i, (cfg, _) in enumerate(runs) if t < cfg.steps]
+        for group in (going[i:i + at_once] for i in range(0, len(going), at_once)):
+            sums, rest = B.gradients(packed, features, [
+                (states[i].w, states[i].b, runs[i][0].l2 if runs[i][0].penalty == "occurrence" else 0.0, runs[i][1]) for i in group])
+            for place, i in enumerate(group):
+                cfg, n = runs[i][0], rest[B.ROW_SUM][place]
+                if not n:
+                    raise ValueError("no valid example: the training input has no usable row")
+                # Features without an entry weigh 0, so the ridge penalty may count them all.
+                g = sums[place] + (cfg.l2 * states[i].w if cfg.penalty == "ridge" else 0.0)
+                apply_update(states[i], g / n, float(rest[B.BIAS_SUM][place] / n), cfg)
+        log.info("step %d of %d runs", t + 1, len(going))
+    return states
+
+
+def mean_losses(models: list[WeightVector], examples: DataFrame, parts: list[int] | None = None) -> list[tuple[float, int]]:
+    """Full-data mean log loss (no penalty) and row count under each model, in one scan.
+
+    With ``parts`` (packed examples only) each model is judged on its part.
+    """
     spark = examples.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(models)
     try:
-        parts = examples.select("label", "indices", "vals").mapInArrow(
-            lambda it: kernels.loss_partition(it, bc.value),
-            "model int, loss_sum double, rows long",
-        ).groupBy("model").agg(F.sum("loss_sum").alias("s"), F.sum("rows").alias("n")).collect()
+        if B.is_packed(examples):
+            rows, kernel = examples, lambda it: B.loss_partition(it, bc.value, parts)
+        else:
+            rows, kernel = examples.select("label", "indices", "vals"), lambda it: kernels.loss_partition(it, bc.value)
+        sums = rows.mapInArrow(kernel, "model int, loss_sum double, rows long").groupBy("model").agg(
+            F.sum("loss_sum").alias("s"), F.sum("rows").alias("n")).collect()
     finally:
         bc.destroy()
-    found = {p["model"]: (p["s"] / p["n"], int(p["n"])) for p in parts if p["n"]}
+    found = {p["model"]: (p["s"] / p["n"], int(p["n"])) for p in sums if p["n"]}
     return [found.get(i, (float("nan"), 0)) for i in range(len(models))]
 
 
@@ -351,7 +396,8 @@ def _task_limit(spark: SparkSession, entries: int) -> int:
 def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | DataFrame | None = None,
         cache: bool = True, eval_examples: DataFrame | None = None,
         on_step: Callable[[TrainState | DataFrame, dict], None] | None = None,
-        holdout: DataFrame | None = None, fuse_loss: bool = False) -> FitResult:
+        holdout: DataFrame | None = None, fuse_loss: bool = False, pack: bool = True,
+        features: DataFrame | None = None) -> FitResult:
     """Train logistic regression on ``examples`` and return the model and its curve.
 
     ``examples`` has ``row_id, label, indices, vals``.  With ``cache``
@@ -370,6 +416,13 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | DataFrame | N
     Repeatable mini-batches of up to ``STEPS_PER_SCAN`` steps are drawn in one
     scan, and the losses after these steps computed in one more.
 
+    Full-batch runs pass over every row in every step, so the rows are packed into blocks
+    first (see ``operators.blocks``); ``pack=False`` runs the plan of ``examples`` anew in
+    each step.
+
+    ``features`` are the distinct features of ``examples``, where the caller has found them
+    already for several runs.
+
     Input partitions are merged (without a shuffle) to the number of tasks that
     the stored entries call for.  A model with more weights than
     ``cfg.max_features`` is trained as a table (see ``table_training``).
@@ -378,24 +431,35 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | DataFrame | N
     data = prepare(examples, cache)
     cached_rows = data if cache else None
     try:
-        return _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss)
+        if pack and cfg.batch_size is None and cfg.fraction is None and cfg.strategy == "partial":
+            with B.packed(data) as packed:
+                if holdout is None:
+                    return _fit(data, cfg, init, eval_examples, on_step, None, fuse_loss, packed)
+                with B.packed(holdout) as held:
+                    return _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss, packed, held)
+        return _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss, features=features)
     finally:
         if cached_rows is not None:
             cached_rows.unpersist()
 
 
-def _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss) -> FitResult:
+def _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss, packed=None, packed_holdout=None,
+         features=None) -> FitResult:
     spark = data.sparkSession
-    shape = data.agg(F.count(F.lit(1)).alias("n"), F.max(F.array_max("indices")).alias("top"),
-                     F.sum(F.size("indices")).alias("entries")).first()
-    n, max_index, entries = int(shape["n"]), shape["top"], int(shape["entries"] or 0)
+    if packed is not None:
+        n, max_index, entries = B.shape(packed)
+    else:
+        shape = data.agg(F.count(F.lit(1)).alias("n"), F.max(F.array_max("indices")).alias("top"),
+                         F.sum(F.size("indices")).alias("entries")).first()
+        n, max_index, entries = int(shape["n"]), shape["top"], int(shape["entries"] or 0)
     if n == 0:
         raise ValueError("no valid example: the training input has no usable row")
     tasks = _task_limit(spark, entries)
     data = data.coalesce(tasks)
     # Features of the data, kept as a small table of its own so that no cache is needed later.
     ensure_checkpoint_dir(spark)
-    features = distinct_features(data).checkpoint()
+    if features is None:
+        features = (distinct_features(data) if packed is None else B.feature_counts(packed).select("feature")).checkpoint()
     limit = cfg.max_features if cfg.max_features is not None else broadcast_limit(spark)
     full = cfg.batch_size is None and cfg.fraction is None
     requested = rate = None
@@ -404,7 +468,7 @@ def _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss) -> FitResu
         rate = float(cfg.fraction) if cfg.fraction is not None else requested / n
         if cfg.batch_size is not None and requested == n:
             full = True       # the whole table, each row once
-    evaluate_on = eval_examples if eval_examples is not None else data
+    evaluate_on = eval_examples if eval_examples is not None else data if packed is None else packed
     fused = fuse_loss and full and eval_examples is None and cfg.eval_every == 1
     history: list[dict] = []
     state = init if init is not None else TrainState.zeros([], cfg.init_bias)
@@ -419,6 +483,11 @@ def _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss) -> FitResu
     if isinstance(state, DataFrame) or (max_index is not None and max_index >= limit and features.count() > limit):
         return as_table(state)
     state = replace(state)
+    if packed is not None and cfg.steps:
+        wider = state.widen(features.toArrow()["feature"].to_numpy())
+        if wider.features.size > limit:
+            return as_table(state)
+        state = replace(wider)
     drawn, drawn_from = None, 0
     waiting: list[tuple[dict, WeightVector]] = []   # steps whose loss is still to be computed
 
@@ -447,9 +516,12 @@ def _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss) -> FitResu
             else:
                 batch, denom = engine_batch(data, rate), requested
             try:
-                state, g, g_b, loss_sum, rows = step_gradient(
-                    state, batch, cfg, denom, max_index, with_loss=fused and bool(history)
-                )
+                if packed is not None:
+                    state, g, g_b, loss_sum, rows = packed_gradient(state, packed, cfg, max_index)
+                else:
+                    state, g, g_b, loss_sum, rows = step_gradient(
+                        state, batch, cfg, denom, max_index, with_loss=fused and bool(history)
+                    )
             except ModelTooLarge:
                 if waiting:
                     settle()
@@ -466,7 +538,7 @@ def _fit(data, cfg, init, eval_examples, on_step, holdout, fuse_loss) -> FitResu
                 if full or len(waiting) == STEPS_PER_SCAN or held + state.features.size > limit:
                     settle()
             if holdout is not None:
-                row["holdout_loss"] = mean_loss_of(state, holdout)[0]
+                row["holdout_loss"] = mean_loss_of(state, holdout if packed_holdout is None else packed_holdout)[0]
             history.append(row)
             if on_step is not None:
                 on_step(state, row)
