@@ -8,19 +8,18 @@ entries give all pairs at once: half of (the squared sum minus the sum of square
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from clickfit.operators import blocks as B
 from clickfit.operators import kernels
 from clickfit.operators.model import BIAS, ModelTooLarge, broadcast_limit
 from clickfit.plans.jobs import training_rows
 from clickfit.plans.training import PRIOR_BIAS
-from clickfit.session import job_log, new_work_dir, ship_package
+from clickfit.session import job_log, new_work_dir
 from clickfit.sources.tables import read
 
 log = job_log("clickfit.factor_machine")
@@ -41,35 +40,22 @@ class FactorConfig:
     seed: int = 42
 
 
-#: Sums of a pass that belong to no feature: the bias, and the loss.
-BIAS_SUM, LOSS_SUM = -1, -2
-
-
-def factor_sums(batches: Iterator[pa.RecordBatch], features: np.ndarray, table: np.ndarray, bias: float) -> Iterator[pa.RecordBatch]:
-    """The partition's gradient sums and loss; ``table`` has a row (weight, factors) for each feature.
-
-    Sums are numbered ``place * columns + column`` after the place of a feature in ``features``.
-    """
-    columns, sums, bias_sum, loss = table.shape[1], kernels._FeatureSums(None), 0.0, 0.0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        parent, idx, x = kernels._flat(batch)
-        place, n = np.searchsorted(features, idx), batch.num_rows
-        per_row = lambda v: np.bincount(parent, weights=v, minlength=n)
-        z = bias + per_row(x * table[place, 0])
-        scaled = table[place, 1:] * x[:, None]
-        totals = np.stack([per_row(scaled[:, f]) for f in range(columns - 1)], axis=1) if columns > 1 else np.zeros((n, 0))
-        z += (totals**2).sum(axis=1) / 2 - per_row((scaled**2).sum(axis=1)) / 2
-        y = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
-        rest = kernels.sigmoid(z) - y
-        terms = np.column_stack([np.ones(len(x)), totals[parent] - scaled]) * (rest[parent] * x)[:, None]
-        sums.add((place[:, None] * columns + np.arange(columns)).ravel(), terms.ravel())
-        bias_sum += float(rest.sum())
-        loss += float(kernels.softplus(np.where(y == 0, z, -z)).sum())
-    found, values, _ = sums.result()
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.append(found, [BIAS_SUM, LOSS_SUM]).astype(np.int64)), pa.array(np.append(values, [bias_sum, loss]))], names=["number", "value"])
+def add_factor_gradient(block: B.Block, at: np.ndarray, sums: np.ndarray, rest: dict, shared: tuple[np.ndarray, float]) -> None:
+    """Add a block's gradient sums and loss; the shared table has a row (weight, factors) for each feature."""
+    table, bias = shared
+    own = table[at]
+    z, scaled, totals = block.margins(own[:, 0], bias), [], []
+    for factor in range(1, table.shape[1]):
+        scaled.append(own[:, factor][block.places] * block.vals)
+        totals.append(block.row_sums(scaled[-1]))
+        z += (totals[-1] ** 2 - block.row_sums(scaled[-1] ** 2)) / 2
+    gap = kernels.sigmoid(z) - block.labels
+    each = np.repeat(gap, block.sizes) * block.vals
+    sums[0, at] += block.feature_sums(each)
+    for factor, (x, total) in enumerate(zip(scaled, totals, strict=True), 1):
+        sums[factor, at] += block.feature_sums(each * (np.repeat(total, block.sizes) - x))
+    rest[B.BIAS_SUM][0] += gap.sum()
+    rest[B.LOSS_SUM][0] += block.losses(z)
 
 
 def first_factors(features: np.ndarray, cfg: FactorConfig) -> np.ndarray:
@@ -81,15 +67,19 @@ def first_factors(features: np.ndarray, cfg: FactorConfig) -> np.ndarray:
 def fit_factor_machine(rows: DataFrame, cfg: FactorConfig = FactorConfig()) -> tuple[np.ndarray, np.ndarray, float, list[float]]:
     """Features, their table (weight, factors), the bias, and the mean loss after each step.
 
-    ``rows`` (cached by the caller) has ``label, indices, vals``.  The penalty counts once for
-    each stored entry.  The model has to fit the session's broadcast limit.
+    ``rows`` has ``label, indices, vals``; they are packed once for all steps.  The penalty
+    counts once for each stored entry.  The model has to fit the session's broadcast limit.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    counts = rows.select(F.explode("indices").alias("feature")).groupBy("feature").count()
+    with B.packed(rows) as blocks:
+        return _fit(blocks, cfg)
+
+
+def _fit(blocks: DataFrame, cfg: FactorConfig) -> tuple[np.ndarray, np.ndarray, float, list[float]]:
+    spark = blocks.sparkSession
+    counts = B.feature_counts(blocks)
     if counts.count() * (cfg.factors + 1) > broadcast_limit(spark):
         raise ModelTooLarge(f"more parameters than the broadcast limit {broadcast_limit(spark)}")
-    held, n = counts.orderBy("feature").toArrow(), rows.count()
+    held, n = counts.orderBy("feature").toArrow(), B.shape(blocks)[0]
     if not n:
         raise ValueError("no valid example: the training input has no usable row")
     features, entries = held["feature"].to_numpy().astype(np.int64), held["count"].to_numpy()
@@ -97,15 +87,8 @@ def fit_factor_machine(rows: DataFrame, cfg: FactorConfig = FactorConfig()) -> t
     penalty = np.append(np.repeat(cfg.l2 * entries, table.shape[1]), 0.0)  # none for the bias
 
     def sums() -> tuple[np.ndarray, float]:
-        shared = spark.sparkContext.broadcast((features, table, bias))
-        parts = rows.select("label", "indices", "vals").mapInArrow(lambda it: factor_sums(it, *shared.value), "number long, value double")
-        found = parts.groupBy("number").agg(F.sum("value").alias("value")).toArrow()
-        shared.destroy()
-        number, value = found["number"].to_numpy(), found["value"].to_numpy()
-        out = np.zeros(table.size + 1)
-        out[number[number >= 0]] = value[number >= 0]
-        out[-1] = value[number == BIAS_SUM].sum()
-        return out, float(value[number == LOSS_SUM].sum()) / n
+        found, rest = B.feature_sums(blocks, features, table.shape[1], add_factor_gradient, (table, bias))
+        return np.append(found.T.ravel(), rest[B.BIAS_SUM][0]), float(rest[B.LOSS_SUM][0]) / n
 
     m = v = np.zeros(table.size + 1)
     losses: list[float] = []
@@ -131,7 +114,7 @@ def train_factor_machine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ``model`` in a new folder under the session's checkpoint folder.
     """
     work_dir = new_work_dir(spark, "job-factor-machine")
-    with training_rows(read(spark, base_dir, "svm_lines"), f"{work_dir}/quarantine") as rows:
+    with training_rows(read(spark, base_dir, "svm_lines"), f"{work_dir}/quarantine", cached=False) as rows:
         features, table, bias, _ = fit_factor_machine(rows)
     model = pa.table({
         "feature": pa.array(np.append(features, BIAS), pa.int32()),
