@@ -416,8 +416,8 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | DataFrame | N
     Repeatable mini-batches of up to ``STEPS_PER_SCAN`` steps are drawn in one
     scan, and the losses after these steps computed in one more.
 
-    Full-batch runs pass over every row in every step, so the rows are packed into blocks
-    first (see ``operators.blocks``); ``pack=False`` runs the plan of ``examples`` anew in
+    Full-batch runs of several steps pass over every row in each, so the rows are packed into
+    blocks first (see ``operators.blocks``); ``pack=False`` runs the plan of ``examples`` anew in
     each step.
 
     ``features`` are the distinct features of ``examples``, where the caller has found them
@@ -431,7 +431,7 @@ def fit(examples: DataFrame, cfg: FitConfig, *, init: TrainState | DataFrame | N
     data = prepare(examples, cache)
     cached_rows = data if cache else None
     try:
-        if pack and cfg.batch_size is None and cfg.fraction is None and cfg.strategy == "partial":
+        if pack and cfg.steps > 1 and cfg.batch_size is None and cfg.fraction is None and cfg.strategy == "partial":
             with B.packed(data) as packed:
                 if holdout is None:
                     return _fit(data, cfg, init, eval_examples, on_step, None, fuse_loss, packed)
