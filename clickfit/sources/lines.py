@@ -126,16 +126,19 @@ def _reason() -> Column:
 
 def line_status(lines: DataFrame) -> DataFrame:
     """The line table with ``status`` (blank, valid or invalid) added."""
-    return parse_lines(lines).drop("reason", "label", "indices", "vals")
+    return _with_parse(lines).drop("reason", "label", "indices", "vals")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``reason``, ``label``, ``indices`` and ``vals`` to a line table.
 
     Nothing is filtered here: blank, valid and invalid lines all stay, so
-    callers can route each set where it belongs.
+    callers can route each set where it belongs.  The parsed columns are inlined from one
+    struct, so that such a filter stays above the parse: the optimizer would otherwise copy
+    the parse of every column it names into it.
     """
-    return _with_parse(lines)
+    parsed = F.struct("status", "reason", "label", "indices", "vals")
+    return _with_parse(lines).select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def examples_from_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -158,7 +161,7 @@ def distinct_parsed(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     would parse each line a second time inside the filter).  The text is
     kept for invalid lines only, so the shuffle carries arrays, not text.
     """
-    parsed = parse_lines(lines).select(
+    parsed = _with_parse(lines).select(
         "line_id", "status", "reason", "label", "indices", "vals",
         F.when(F.col("status") == INVALID, F.col("value")).alias("value"),
         *[c for c in dict.fromkeys(("file_name", "line_no", *extra)) if c != "value"],

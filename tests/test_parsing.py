@@ -114,3 +114,10 @@ def test_partial_sums_stay_as_small_as_the_features():
         sums.add(features, np.ones(features.size))
         assert sum(part[0].size for part in sums.parts) <= 3 * features.size + FOLD_AT
     assert (sums.result()[1] == 100).all() and (sums.result()[2] == 100).all()
+
+
+def test_a_filter_on_the_status_does_not_parse_again(spark):
+    examples = L.examples_from_parsed(L.parse_lines(make_lines(spark, ["1 2:3", "", "broken"])))
+    plan = examples._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
+    assert [tuple(r) for r in examples.collect()] == [(0, 1.0, [2], [3.0])]
