@@ -17,16 +17,23 @@ Grammar of a line, checked as written:
   value from 0 to 2147483647; a value is a number with a finite double.
 
 Indices keep their written order; repeats and explicit zeros are kept.
-Everything runs as Catalyst expressions, so parsing is a narrow map that
-scales with the number of executors.
+Plainly written lines, nearly all of a usual table, are read by Arrow in
+whole batches; all others go through Catalyst expressions that know the
+full grammar.  Either way parsing is a narrow map that scales with the
+number of executors.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickfit.session import ship_package
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType(), True),
@@ -53,15 +60,41 @@ _PAIR = r"[0-9]+:" + _NUMBER
 _NUMBER_TOKEN = rf"^{_NUMBER}$"
 _MAX_INDEX = 2147483647
 
+# Lines whose tokens need no check beyond this pattern: single spaces, a label of one digit, and
+# numbers without sign or exponent that are in range by their length.
+_PLAIN_LINE = r"^[01]( [0-9]{1,9}:[0-9]{1,15}(\.[0-9]{1,15})?)*$"
+
 BLANK, VALID, INVALID = "blank", "valid", "invalid"
 
 _TMP = ("_text", "_label_tok", "_rest", "_leftover", "_idx", "_vals", "_label_num",
         "_shape_ok", "_label_ok", "_index_ok", "_vals_ok")
 
 
+def _read_plain(texts: pa.Array) -> pa.Array:
+    """Label, indices and values of each plainly written line; null for every other text."""
+    plain = pc.fill_null(pc.match_substring_regex(texts, _PLAIN_LINE), False)
+    tokens = pc.split_pattern(pc.replace_substring(texts.filter(plain), ":", " "), " ")
+    sizes = pc.list_value_length(tokens).to_numpy(zero_copy_only=False).astype(np.int64)
+    numbers = pc.cast(pc.list_flatten(tokens), pa.float64()).to_numpy(zero_copy_only=False)
+    is_label = np.zeros(numbers.size, bool)
+    is_label[np.cumsum(sizes) - sizes] = True
+    entries = numbers[~is_label]
+
+    found = plain.to_numpy(zero_copy_only=False)
+    labels, ends = np.zeros(found.size), np.zeros(found.size + 1, np.int32)
+    labels[found] = numbers[is_label]
+    ends[1:][found] = sizes // 2
+    ends = pa.array(np.cumsum(ends, dtype=np.int32))
+    columns = (labels, pa.ListArray.from_arrays(ends, pa.array(entries[::2].astype(np.int32))),
+               pa.ListArray.from_arrays(ends, pa.array(entries[1::2])))
+    return pa.StructArray.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
+                                      names=["label", "indices", "vals"], mask=pc.invert(plain))
+
+
 def _with_parse(lines: DataFrame) -> DataFrame:
     """Add the parse columns in stages, each computed once per line.
 
+    Lines that :func:`_read_plain` has read are null in all later stages.
     The five other ASCII whitespace characters are mapped to spaces with
     ``translate`` and the ends trimmed (no regex), the label is the text
     up to the first space, and three regular expressions do the rest:
@@ -72,9 +105,13 @@ def _with_parse(lines: DataFrame) -> DataFrame:
     would recurse once per token in Java's regex engine and overflow the
     stack on long lines.)
     """
+    ship_package(lines.sparkSession)
     inf = F.lit(float("inf"))
+    read_plain = F.arrow_udf(_read_plain, "label double, indices array<int>, vals array<double>")
+    plain = F.col("_plain").isNotNull()
     staged = (
-        lines.withColumn("_text", F.trim(F.translate("value", _OTHER_WS, " " * len(_OTHER_WS)), F.lit(" ")))
+        lines.withColumn("_plain", read_plain("value"))
+        .withColumn("_text", F.when(~plain, F.trim(F.translate("value", _OTHER_WS, " " * len(_OTHER_WS)), F.lit(" "))))
         .withColumn("_label_tok", F.substring_index("_text", " ", 1))
         .withColumn("_rest", F.expr("substring(_text, length(_label_tok) + 1)"))
         .withColumn("_leftover", F.regexp_replace("_rest", rf" +{_PAIR}(?= |$)", ""))
@@ -97,15 +134,15 @@ def _with_parse(lines: DataFrame) -> DataFrame:
     )
     blank = F.col("value").isNull() | (F.col("_text") == "")
     valid = F.col("_shape_ok") & F.col("_label_ok") & F.col("_index_ok") & F.col("_vals_ok")
-    status = F.when(blank, F.lit(BLANK)).when(valid, F.lit(VALID)).otherwise(F.lit(INVALID))
+    status = F.when(plain, F.lit(VALID)).when(blank, F.lit(BLANK)).when(valid, F.lit(VALID)).otherwise(F.lit(INVALID))
     is_valid = ~blank & valid
     return checks.select(
         *lines.columns,
         status.alias("status"),
         F.when(~blank & ~valid, _reason()).alias("reason"),
-        F.when(is_valid, F.when(F.col("_label_num") == 1.0, 1.0).otherwise(0.0)).alias("label"),
-        F.when(is_valid, F.col("_idx").cast("array<int>")).alias("indices"),
-        F.when(is_valid, F.col("_vals")).alias("vals"),
+        F.when(plain, F.col("_plain.label")).when(is_valid, F.when(F.col("_label_num") == 1.0, 1.0).otherwise(0.0)).alias("label"),
+        F.when(plain, F.col("_plain.indices")).when(is_valid, F.col("_idx").cast("array<int>")).alias("indices"),
+        F.when(plain, F.col("_plain.vals")).when(is_valid, F.col("_vals")).alias("vals"),
     )
 
 
