@@ -68,6 +68,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads; 0 where it reads none."""
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)) for name in df.inputFiles()]
+    return sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint and keep it cached.
 

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickfit.session import ship_package
+from clickfit.session import ship_package, stored_bytes
 
 LINE_SCHEMA = T.StructType(
     [
@@ -64,6 +64,9 @@ _MAX_INDEX = 2147483647
 # numbers without sign or exponent that are in range by their length.
 _PLAIN_LINE = r"^[01]( [0-9]{1,9}:[0-9]{1,15}(\.[0-9]{1,15})?)*$"
 
+# Stored lines (compressed) whose parsed rows make one part; these take some ten times the memory.
+PART_BYTES = 16 << 20
+
 BLANK, VALID, INVALID = "blank", "valid", "invalid"
 
 _TMP = ("_text", "_label_tok", "_rest", "_leftover", "_idx", "_vals", "_label_num",
@@ -197,13 +200,18 @@ def distinct_parsed(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     step: there the optimizer cannot push them under the parse (which
     would parse each line a second time inside the filter).  The text is
     kept for invalid lines only, so the shuffle carries arrays, not text.
+    The parts grow in number with the stored lines, so that their size, and that of the
+    tasks of every later pass, does not depend on the session's number of shuffle partitions.
     """
     parsed = _with_parse(lines).select(
         "line_id", "status", "reason", "label", "indices", "vals",
         F.when(F.col("status") == INVALID, F.col("value")).alias("value"),
         *[c for c in dict.fromkeys(("file_name", "line_no", *extra)) if c != "value"],
     )
-    return parsed.dropDuplicates(["line_id"])
+    parts = -(-stored_bytes(lines) // PART_BYTES)
+    # Without a number, small tables may be merged into fewer parts.
+    more = [parts] if parts > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return parsed.repartition(*more, "line_id").dropDuplicates(["line_id"])
 
 
 def libsvm_examples(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

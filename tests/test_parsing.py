@@ -134,3 +134,12 @@ def test_plain_lines_are_read_in_whole_batches(spark):
     assert L._read_plain(pa.array([], pa.string())).to_pylist() == []
     status = [parsed(spark, [text])[text]["status"] for text in texts]
     assert status == [L.VALID, L.VALID, L.BLANK, L.BLANK, *[L.VALID] * 7]
+
+
+def test_parts_grow_with_the_stored_lines(spark, tmp_path, monkeypatch):
+    make_lines(spark, [f"1 {i}:1" for i in range(200)], copies=(3, 4)).write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    monkeypatch.setattr(L, "PART_BYTES", 256)
+    rows = L.distinct_parsed(lines)
+    assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.count() == 200
