@@ -21,6 +21,21 @@ def test_lines_that_land_out_of_order_count(spark, tmp_path):
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
 
 
+def test_validation_keeps_the_ids_of_lines_once(spark, tmp_path):
+    """Copies in later batches count as records only, and one query alone remembers lines."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    stamp = datetime.datetime(2026, 3, 2)
+    rows = [(0, "a.svm", 0, "1 1:1", stamp), (1, "a.svm", 1, "broken", stamp), (2, "b.svm", 0, "", stamp)]
+    for landed in (rows[:2], rows):
+        spark.createDataFrame(landed, LINE_SCHEMA).write.mode("append").parquet(landing)
+        queries = S.start_validation(S.line_stream(spark, landing), out, str(tmp_path / "progress"), available_now=True)
+        for query in queries:
+            query.awaitTermination()
+        assert sum(len(query.lastProgress["stateOperators"]) for query in queries) == 1
+    assert sorted(map(tuple, S.validation_result(spark, out).collect())) == [("a.svm", 4, 2, 0, 1, 1, 2), ("b.svm", 1, 1, 1, 0, 0, 0)]
+    assert [r.value for r in S.read_batches(spark, f"{out}/quarantine").collect()] == ["broken"]
+
+
 def test_a_write_cut_short_is_written_again_and_counts_once(spark, tmp_path):
     """A stop may leave an empty folder, or all data files but no mark that the write finished."""
     path = str(tmp_path)
