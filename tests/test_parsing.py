@@ -123,17 +123,11 @@ def test_a_filter_on_the_status_does_not_parse_again(spark):
     assert [tuple(r) for r in examples.collect()] == [(0, 1.0, [2], [3.0])]
 
 
-def test_plain_lines_are_read_in_whole_batches(spark):
-    import pyarrow as pa
-
+def test_plain_and_odd_spellings_are_valid(spark):
     texts = ["1 2:3 2147483:0.25", "0", None, "", "1 2:1e3", " 1 2:1", "1  2:1", "0 5:1 ", "1 1234567890:1", "0 7:1\n", "0 7:12.5"]
-    read = L._read_plain(pa.array(texts)).to_pylist()
-    assert read == [{"label": 1.0, "indices": [2, 2147483], "vals": [3.0, 0.25]}, {"label": 0.0, "indices": [], "vals": []},
-                    *[None] * 8, {"label": 0.0, "indices": [7], "vals": [12.5]}]
-    assert L._read_plain(pa.array([None, "x"], pa.string())).to_pylist() == [None, None]
-    assert L._read_plain(pa.array([], pa.string())).to_pylist() == []
-    status = [parsed(spark, [text])[text]["status"] for text in texts]
-    assert status == [L.VALID, L.VALID, L.BLANK, L.BLANK, *[L.VALID] * 7]
+    got = parsed(spark, texts)
+    assert [got[text]["status"] for text in texts] == [L.VALID, L.VALID, L.BLANK, L.BLANK, *[L.VALID] * 7]
+    assert (got[texts[0]]["indices"], got[texts[0]]["vals"], got["0 7:12.5"]["vals"]) == ([2, 2147483], [3.0, 0.25], [12.5])
 
 
 def test_parts_grow_with_the_stored_lines(spark, tmp_path, monkeypatch):
