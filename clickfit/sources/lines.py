@@ -52,6 +52,9 @@ EXAMPLE_SCHEMA = T.StructType(
 _OTHER_WS = "\t\n\x0b\f\r"
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _PAIR = r"[0-9]+:" + _NUMBER
+# Nothing but pairs.  The possessive repeats (++, *+) keep Java's regex engine in a loop: it neither
+# recurses once per token nor goes back over a line.
+_ALL_PAIRS = (r"^(?: ++[0-9]++:[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+(?= |\z))*+\z")
 _NUMBER_TOKEN = rf"^{_NUMBER}$"
 _MAX_INDEX = 2147483647
 
@@ -67,25 +70,26 @@ _TMP = ("_text", "_label_tok", "_rest", "_leftover", "_idx", "_vals", "_label_nu
 def _with_parse(lines: DataFrame) -> DataFrame:
     """Add the parse columns in stages, each computed once per line.
 
-    The five other ASCII whitespace characters are mapped to spaces with
-    ``translate`` and the ends trimmed (no regex), the label is the text
-    up to the first space, and three regular expressions do the rest:
-    one removes every valid ``index:value`` token (whatever is left is
-    malformed) and two pull out the indices and the values, which are
-    cast as whole arrays.  No lambda functions, so every step stays in
-    generated code.  (A single whole-line pattern with a repeated group
-    would recurse once per token in Java's regex engine and overflow the
-    stack on long lines.)
+    The five other ASCII whitespace characters are mapped to spaces where a
+    line has any, and the ends trimmed; the label is the text up to the first
+    space, and three regular expressions do the rest: one checks all
+    ``index:value`` tokens and two pull out the indices and the values, which
+    are cast as whole arrays.  Only lines that fail the check are searched for
+    their malformed token.  No lambda functions, so every step stays in
+    generated code.
     """
     inf = F.lit(float("inf"))
     staged = (
-        lines.withColumn("_text", F.trim(F.translate("value", _OTHER_WS, " " * len(_OTHER_WS)), F.lit(" ")))
+        lines.withColumn("_text", F.trim(
+            F.when(F.col("value").rlike(f"[{_OTHER_WS}]"), F.translate("value", _OTHER_WS, " " * len(_OTHER_WS)))
+            .otherwise(F.col("value")), F.lit(" ")))
         .withColumn("_label_tok", F.substring_index("_text", " ", 1))
         .withColumn("_rest", F.expr("substring(_text, length(_label_tok) + 1)"))
-        .withColumn("_leftover", F.regexp_replace("_rest", rf" +{_PAIR}(?= |$)", ""))
-        .withColumn("_idx", F.regexp_extract_all("_rest", F.lit(r" ([0-9]+):"), F.lit(1))
+        .withColumn("_leftover", F.when(~F.col("_rest").rlike(_ALL_PAIRS),
+                                        F.regexp_replace("_rest", rf" +{_PAIR}(?= |$)", "")).otherwise(""))
+        .withColumn("_idx", F.regexp_extract_all("_rest", F.lit(r" ([0-9]++):"), F.lit(1))
                     .try_cast("array<bigint>"))
-        .withColumn("_vals", F.regexp_extract_all("_rest", F.lit(r":([^ ]+)"), F.lit(1))
+        .withColumn("_vals", F.regexp_extract_all("_rest", F.lit(r":([^ ]++)"), F.lit(1))
                     .try_cast("array<double>"))
         .withColumn("_label_num", F.col("_label_tok").try_cast("double"))
     )
@@ -93,9 +97,8 @@ def _with_parse(lines: DataFrame) -> DataFrame:
         "*",
         (F.col("_label_tok").rlike(_NUMBER_TOKEN) & (F.col("_leftover") == "")).alias("_shape_ok"),
         F.coalesce(F.col("_label_num").isin(0.0, 1.0), F.lit(False)).alias("_label_ok"),
-        # An index of 11 or more significant digits is out of range (and would
-        # not fit the cast); shorter ones are compared as numbers.
-        (~F.col("_rest").rlike(r" 0*[1-9][0-9]{10,}:")
+        # An index too long for the cast is null, and a search for a number that is not there then gives null.
+        (F.array_contains("_idx", F.lit(-1).cast("bigint")).isNotNull()
          & (F.coalesce(F.array_max("_idx"), F.lit(0)) <= F.lit(_MAX_INDEX))).alias("_index_ok"),
         # Values that match the number grammar parse; only overflow (1e400) is not finite.
         (~F.array_contains("_vals", inf) & ~F.array_contains("_vals", -inf)).alias("_vals_ok"),

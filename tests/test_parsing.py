@@ -137,3 +137,15 @@ def test_parts_grow_with_the_stored_lines(spark, tmp_path, monkeypatch):
     rows = L.distinct_parsed(lines)
     assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows.count() == 200
+
+
+def test_only_lines_that_fail_the_check_are_searched_for_bad_tokens(spark):
+    # The lines that end in a separator other than a space, or have an index too long for any integer, are made up.
+    long_index = "1 2:1 123456789012345678901234:1"
+    lines = make_lines(spark, ["1 2:1\u0085", "1 2:1 ", "1 2:1 x", long_index, "1 000000000000000000000000007:1", "0 1:1 2:.5e-3 "])
+    parsed_lines = L.parse_lines(lines)
+    assert "THEN regexp_replace(_rest" in parsed_lines._jdf.queryExecution().optimizedPlan().toString()
+    got = parsed_lines.orderBy("line_id").collect()
+    assert [row["status"] for row in got] == [L.INVALID] * 4 + [L.VALID] * 2
+    assert got[2]["reason"] == "malformed index:value token: x" and got[3]["reason"] == "index outside 0..2147483647"
+    assert got[4]["indices"] == [7] and got[5]["vals"] == [1.0, 0.0005]
