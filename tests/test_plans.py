@@ -113,3 +113,13 @@ def test_gradient_terms_do_not_join_a_model_that_fits(spark, golden):
         assert rounded(terms) == rounded(joined)
     finally:
         spark.conf.unset(LIMIT_SETTING)
+
+
+def test_ranges_of_numbered_rows_grow_with_their_parts(spark):
+    from clickfit.operators.ordinals import number_rows
+
+    rows = spark.range(0, 3000, 1, 6).select((F.col("id") * 7 % 3000).alias("line"))
+    parts = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = number_rows(rows, ["line"], parts=parts)
+    assert numbered.rdd.getNumPartitions() == parts
+    assert numbered.where("row_id = line").count() == 3000
